@@ -2,6 +2,7 @@
 
 from starledger.functions.expressions import (
     NO_PRODUCT_LABEL,
+    amount_sum,
     exact_line_total,
     float_line_total,
     format_money,
@@ -15,7 +16,7 @@ from starledger.functions.expressions import (
 )
 
 __all__ = [
-    "NO_PRODUCT_LABEL", "exact_line_total", "float_line_total", "format_money",
+    "NO_PRODUCT_LABEL", "amount_sum", "exact_line_total", "float_line_total", "format_money",
     "format_percent", "growth_rate", "money_sum", "month_start", "month_start_of",
     "normalize_int", "year_range_filter",
 ]

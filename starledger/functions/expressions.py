@@ -37,6 +37,12 @@ def money_sum(col: Column) -> Column:
     return F.coalesce(F.sum(col).cast("double"), F.lit(0.0))
 
 
+def amount_sum(col: str = "amount") -> Column:
+    """Exact sum of decimal line totals, 0 when the group has no value, so
+    that groups whose lines all lack a total rank as revenue 0."""
+    return F.coalesce(F.sum(col), F.lit(0).cast("decimal(38,8)")).alias(col)
+
+
 def month_start(ts: Column) -> Column:
     """First day of the month of a timestamp or date, as a DATE."""
     return F.trunc(F.to_date(ts), "month")

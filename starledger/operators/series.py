@@ -72,7 +72,7 @@ def trend_fit(filled: DataFrame, by: Sequence[str] = (), value: str = "revenue",
         F.coalesce(F.regr_intercept(y, x), F.avg(y)).alias("intercept"),
         F.count(F.lit(1)).alias("n"),
         F.max(month).alias("last_month"),
-    )
+    ).where(F.col("n") > 0)
 
 
 def growth_fit(filled: DataFrame, by: Sequence[str] = (), value: str = "revenue",
@@ -86,7 +86,7 @@ def growth_fit(filled: DataFrame, by: Sequence[str] = (), value: str = "revenue"
         F.max(month).alias("last_month"),
         F.max_by(F.col(value).cast("double"), F.col(month)).alias("last_revenue"),
         F.count(F.lit(1)).alias("n"),
-    )
+    ).where(F.col("n") > 0)
 
 
 def _future(fit: DataFrame, horizon: int) -> DataFrame:

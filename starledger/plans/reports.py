@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.expressions import (
     NO_PRODUCT_LABEL,
+    amount_sum,
     format_money,
     format_percent,
     money_sum,
@@ -49,9 +50,9 @@ def monthly_amounts(model: SalesModel, year: int | None = None, categories: Sequ
     if sliced or _filtered(year, categories, products):
         lines = model.slice(year, categories, products)
         return (lines.where(F.col("year_month").isNotNull())
-                     .groupBy("year_month").agg(F.sum("amount").alias("amount")))
+                     .groupBy("year_month").agg(amount_sum()))
     return (model.dated_orders().where(F.col("year_month").isNotNull())
-                 .groupBy("year_month").agg(F.sum("amount").alias("amount")))
+                 .groupBy("year_month").agg(amount_sum()))
 
 
 def amounts_by_product_name(model: SalesModel, year=None, categories=(), products=(),
@@ -60,11 +61,11 @@ def amounts_by_product_name(model: SalesModel, year=None, categories=(), product
     if sliced or _filtered(year, categories, products):
         lines = model.slice(year, categories, products)
         return (lines.where(F.col("product_name").isNotNull())
-                     .groupBy("product_name").agg(F.sum("amount").alias("amount")))
+                     .groupBy("product_name").agg(amount_sum()))
     per_product = model.per_product().join(broadcast_if_small(model.products()),
                                            "product_id", "inner")
     return (per_product.where(F.col("product_name").isNotNull())
-                       .groupBy("product_name").agg(F.sum("amount").alias("amount")))
+                       .groupBy("product_name").agg(amount_sum()))
 
 
 def amounts_by_category(model: SalesModel, year=None, categories=(), products=(),
@@ -73,11 +74,11 @@ def amounts_by_category(model: SalesModel, year=None, categories=(), products=()
     if sliced or _filtered(year, categories, products):
         lines = model.slice(year, categories, products)
         return (lines.where(F.col("category_name").isNotNull())
-                     .groupBy("category_name").agg(F.sum("amount").alias("amount")))
+                     .groupBy("category_name").agg(amount_sum()))
     per_product = model.per_product().join(broadcast_if_small(model.products()),
                                            "product_id", "inner")
     return (per_product.where(F.col("category_name").isNotNull())
-                       .groupBy("category_name").agg(F.sum("amount").alias("amount")))
+                       .groupBy("category_name").agg(amount_sum()))
 
 
 def star_by_customer_year(model: SalesModel) -> DataFrame:
@@ -90,13 +91,13 @@ def star_by_customer_year(model: SalesModel) -> DataFrame:
     products = model.src.product_master.select("product_id")
     known = model.lines().join(broadcast_if_small(products), "product_id", "left_semi")
     per_order = known.groupBy("order_id").agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("lines"),
+        amount_sum(), F.count(F.lit(1)).alias("lines"),
         F.sum("discount").alias("discount_sum"), F.count("discount").alias("discount_n"))
     dated = model.orders().where(F.col("order_date").isNotNull()) \
         .select("order_id", "customer_code", "year")
     per_customer = (per_order.join(dated, "order_id", "inner")
                     .groupBy("year", "customer_code")
-                    .agg(F.sum("amount").alias("amount"), F.sum("lines").alias("lines"),
+                    .agg(amount_sum(), F.sum("lines").alias("lines"),
                          F.sum("discount_sum").alias("discount_sum"),
                          F.sum("discount_n").alias("discount_n")))
     customers = model.src.customer_master.select("customer_code", "company_name")
@@ -107,13 +108,13 @@ def customer_amounts(model: SalesModel) -> DataFrame:
     """``(company_name, amount)`` over the star view; customers sharing a
     company name merge."""
     return star_by_customer_year(model).groupBy("company_name") \
-        .agg(F.sum("amount").alias("amount"))
+        .agg(amount_sum())
 
 
 def _order_attribute_amounts(model: SalesModel, attribute: str) -> DataFrame:
     """Exact amount and line count per value of an order attribute."""
     return (model.dated_orders().groupBy(attribute)
-                 .agg(F.sum("amount").alias("amount"), F.sum("lines").alias("lines")))
+                 .agg(amount_sum(), F.sum("lines").alias("lines")))
 
 
 # -- revenue breakdowns ---------------------------------------------------------------------------
@@ -205,7 +206,7 @@ def category_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category revenue shares for every year at once."""
     view = SalesModel.open(spark, source_dir).view()
     amounts = (view.where(F.col("year").isNotNull() & F.col("category_name").isNotNull())
-                   .groupBy("year", "category_name").agg(F.sum("amount").alias("amount")))
+                   .groupBy("year", "category_name").agg(amount_sum()))
     return with_share(amounts, "amount", partition_by=["year"]) \
         .select(F.col("year").cast("int"), "category_name", _revenue(), "share")
 
@@ -225,11 +226,18 @@ def top_products(spark: SparkSession, source_dir: str, n: int = 10, year: int |
                    "product_name", n)
 
 
+def top_products_latest_year(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` best-selling product names of the latest year: the
+    dashboard's bar chart with its default filters."""
+    model = SalesModel.open(spark, source_dir)
+    return _ranked(amounts_by_product_name(model, sliced=True), "product_name", n)
+
+
 def top_products_by_year(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` best-selling product names of every year, in one pass."""
     view = SalesModel.open(spark, source_dir).view()
     amounts = (view.where(F.col("year").isNotNull() & F.col("product_name").isNotNull())
-                   .groupBy("year", "product_name").agg(F.sum("amount").alias("amount")))
+                   .groupBy("year", "product_name").agg(amount_sum()))
     ranked = _ranked(amounts, "product_name", n, partition_by=["year"])
     return ranked.select(F.col("year").cast("int"), "rank", "product_name", "revenue")
 
@@ -339,7 +347,7 @@ def _kpis(model: SalesModel, lines: DataFrame, by: Sequence[str] = ()) -> DataFr
                                       .alias("_amount"), F.lit(None).cast("long").alias("_valued"),
                                       "_customers", F.lit(None).cast("string").alias("_top"))
     named = lines.where(F.col("product_name").isNotNull()) \
-        .groupBy(*by, "product_name").agg(F.sum("amount").alias("amount"))
+        .groupBy(*by, "product_name").agg(amount_sum())
     best = best_name(named, "amount", "product_name", by)
     part_top = best.select(*by, F.lit(None).cast(base.schema["_amount"].dataType).alias("_amount"),
                            F.lit(None).cast("long").alias("_valued"),
@@ -389,7 +397,7 @@ def kpi_report_of(star: DataFrame) -> DataFrame:
     totals = star.agg(
         F.sum("amount").alias("_amount"),
         F.try_divide(F.sum("discount_sum").cast("double"), F.sum("discount_n")).alias("_disc"))
-    companies = star.groupBy("company_name").agg(F.sum("amount").alias("amount"))
+    companies = star.groupBy("company_name").agg(amount_sum())
     best = best_name(companies, "amount", "company_name")
     rows = totals.unionByName(best.select(F.lit(None).cast(totals.schema["_amount"].dataType)
                                           .alias("_amount"),
