@@ -76,6 +76,11 @@ class SourceTables:
                                             self._required.get(name))
         return self._cache[name]
 
+    def override(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (conformed to the declared schema) as table ``name``,
+        for instance a table read back from a CSV dump."""
+        self._cache[name] = conform(df, SOURCE_SCHEMAS[name], self._required.get(name), name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_SCHEMAS:
             return self.table(name)
