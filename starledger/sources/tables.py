@@ -85,3 +85,13 @@ class SourceTables:
         if name in SOURCE_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
+
+
+def preview_source_rows(spark: SparkSession, source_dir: str, table: str = "order_headers",
+                        n: int = 10) -> DataFrame:
+    """Connection check: up to ``n`` rows of a source table, all columns
+    unchanged, in no particular order. The limit is pushed to the scan, so
+    only the first file splits are read."""
+    if n < 0:
+        raise ValueError("n must be non-negative")
+    return read_source(spark, source_dir, table).limit(n)
