@@ -72,12 +72,15 @@ def year_range_filter(ts: Column, year: int) -> Column:
 def format_money(amount: Column) -> Column:
     """``1,234.50 $``: rounded half-up to the cent, comma thousands
     separators, a point and two decimals, a space and a dollar sign."""
-    return F.concat(F.format_number(F.round(amount, 2), 2), F.lit(" $"))
+    return F.when(amount.isNotNull(),
+                  F.concat(F.format_number(F.round(amount, 2), 2), F.lit(" $")))
 
 
 def format_percent(value: Column) -> Column:
-    """``5.62 %``: two decimals, a space and a percent sign."""
-    return F.concat(F.format_string("%.2f", F.round(value, 2)), F.lit(" %"))
+    """``5.62 %``: two decimals, a space and a percent sign; NULL stays
+    NULL."""
+    text = F.concat(F.format_string("%.2f", F.round(value, 2)), F.lit(" %"))
+    return F.when(value.isNotNull(), text)
 
 
 def growth_rate(current: Column, previous: Column) -> Column:

@@ -184,11 +184,12 @@ class LineHeaderJoin:
 
 
 def run_line_stream(spark: SparkSession, streams: list[DataFrame], root: str,
-                    checkpoint: str | None = None) -> LineHeaderJoin:
+                    checkpoint: str | None = None, job: LineHeaderJoin | None = None
+                    ) -> LineHeaderJoin:
     """Process everything available on ``streams`` (an availableNow
     trigger), then write the unmatched lines. Resumes from ``checkpoint``
     (default: ``root/_checkpoint``) when run again."""
-    job = LineHeaderJoin(spark, root.rstrip("/"))
+    job = job or LineHeaderJoin(spark, root.rstrip("/"))
     union = streams[0]
     for other in streams[1:]:
         union = union.unionByName(other)
