@@ -1,11 +1,19 @@
 """Dimension lookups.
 
 Lookups are many-to-one equi-joins from a fact-sized input to a
-dimension. A dimension is broadcast only after a bounded row count shows
-it is small; a larger one is joined by shuffle, where adaptive execution
-splits the partitions of hot keys (one product or customer may carry a
-large share of all lines). Aggregating queries avoid the problem
-altogether by aggregating lines to the dimension's grain before the join.
+dimension. They carry no broadcast hint by default: the planner
+broadcasts a side only when its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
+re-decides from the actual shuffle sizes
+(``spark.sql.adaptive.autoBroadcastJoinThreshold``). A larger dimension
+is joined by sort-merge, where adaptive execution splits the partitions
+of hot keys (one product or customer may carry a large share of all
+lines). Aggregating queries avoid hot keys altogether by aggregating
+lines to the dimension's grain before the join.
+
+``broadcast_if_small`` forces a broadcast behind an explicit, bounded row
+count, for callers who know a side is small but whose size estimate is
+poor (for instance the output of an aggregation).
 """
 
 from __future__ import annotations
@@ -28,11 +36,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column,
-           how: str = "left", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           how: str = "left", max_broadcast_rows: int | None = None) -> DataFrame:
     """Join ``fact`` to ``dim`` (left by default: a miss gives NULLs and
     keeps the fact row). Project ``dim`` to its key and the wanted
-    attributes first, so no column names clash."""
-    return fact.join(broadcast_if_small(dim, max_broadcast_rows), on, how)
+    attributes first, so no column names clash. With
+    ``max_broadcast_rows`` the dimension is broadcast when a bounded count
+    shows it has at most that many rows; otherwise the planner decides
+    from its size estimate."""
+    if max_broadcast_rows is not None:
+        dim = broadcast_if_small(dim, max_broadcast_rows)
+    return fact.join(dim, on, how)
 
 
 def first_key_per_id(dim: DataFrame, natural: str, key: str) -> DataFrame:

@@ -24,7 +24,7 @@ from starledger.plans.star import DIMENSION_COLUMNS, StarBuilder, build_fact_ord
     resolve_order_keys
 from starledger.plans.unify import UNIFIED_DIMENSIONS, UnifiedBuilder
 from starledger.schemas import BACK_OFFICE_TABLES, SOURCE_A_TABLES, SOURCE_SCHEMAS
-from starledger.session import default_output_dir
+from starledger.session import default_output_dir, run_concurrently
 from starledger.sources.csv import csv_scan, csv_sink
 from starledger.sources.tables import SourceTables, read_source
 from starledger.sources.warehouse import manifest, warehouse_scan, warehouse_write
@@ -56,8 +56,8 @@ def build_warehouse(spark: SparkSession, src: SourceTables, warehouse_dir: str)
     """Write the six dimensions, then the fact keyed on the dimensions as
     written, and return the manifest of the seven tables."""
     star = StarBuilder(src)
-    for name in DIMENSION_COLUMNS:
-        warehouse_write(star.dim(name), warehouse_dir, name)
+    dims = {name: star.dim(name) for name in DIMENSION_COLUMNS}
+    run_concurrently([lambda n=n: warehouse_write(dims[n], warehouse_dir, n) for n in dims])
     dims = {name: warehouse_scan(spark, warehouse_dir, name) for name in DIMENSION_COLUMNS}
     keys = resolve_order_keys(src.order_headers, dims["dim_time"], dims["dim_customer"],
                               dims["dim_employee"], dims["dim_shipper"])
@@ -109,17 +109,17 @@ def snapshot_tables(spark: SparkSession, source_dir: str, dump_dir: str,
     """Dump each table whole to ``dump_dir/<name>`` as CSV (spaces in names
     become ``_``), replacing an earlier dump. A failing table is reported
     with its error and the others continue."""
-    rows = []
-    for table in tables:
+    def dump(table: str) -> tuple:
         name = table.replace(" ", "_")
         try:
             df = _read_any(spark, source_dir, table)
             path = f"{dump_dir.rstrip('/')}/{name}"
             csv_sink(df, path)
-            written = csv_scan(spark, path, df.schema).count()
-            rows.append((name, written, None))
+            return name, csv_scan(spark, path, df.schema).count(), None
         except Exception as error:  # reported in the manifest, the others still run
-            rows.append((name, None, f"{type(error).__name__}: {error}"))
+            return name, None, f"{type(error).__name__}: {error}"
+
+    rows = run_concurrently([lambda t=t: dump(t) for t in tables])
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
@@ -159,8 +159,8 @@ def merge_backoffice(spark: SparkSession, source_dir: str, warehouse_dir: str |
     for name in BACK_OFFICE_TABLES:
         src.override(name, csv_scan(spark, f"{dumps.rstrip('/')}/{name}", SOURCE_SCHEMAS[name]))
     builder = UnifiedBuilder(src)
-    for name in UNIFIED_DIMENSIONS:
-        warehouse_write(builder.dim(name), target, name)
+    dims = {name: builder.dim(name) for name in UNIFIED_DIMENSIONS}
+    run_concurrently([lambda n=n: warehouse_write(dims[n], target, n) for n in dims])
     written = UnifiedBuilder(src, {n: warehouse_scan(spark, target, n) for n in UNIFIED_DIMENSIONS})
     warehouse_write(written.fact(), target, "unified_fact")
     return manifest(spark, target, (*UNIFIED_DIMENSIONS, "unified_fact"))

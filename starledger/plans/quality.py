@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators.joins import broadcast_if_small
 from starledger.plans.views import SalesModel
 
 LOOKUPS = ("order", "date", "customer", "employee", "shipper", "product", "category")
@@ -45,12 +44,12 @@ def unmatched_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     grouped = orders.groupBy("_has_order", "_no_date", "customer_code", "employee_id",
                              "ship_via").agg(F.sum("amount").alias("amount"),
                                              F.sum("lines").alias("lines"))
-    grouped = grouped.join(broadcast_if_small(_flag(src.customer_master, "customer_code", "_c")),
+    grouped = grouped.join(_flag(src.customer_master, "customer_code", "_c"),
                            "customer_code", "left")
-    grouped = grouped.join(broadcast_if_small(_flag(src.staff, "employee_id", "_e")),
+    grouped = grouped.join(_flag(src.staff, "employee_id", "_e"),
                            "employee_id", "left")
-    grouped = grouped.join(broadcast_if_small(_flag(
-        src.carriers.select(F.col("shipper_id").alias("ship_via")), "ship_via", "_s")),
+    grouped = grouped.join(_flag(
+        src.carriers.select(F.col("shipper_id").alias("ship_via")), "ship_via", "_s"),
         "ship_via", "left")
     has_order = F.coalesce(F.col("_has_order"), F.lit(False))
     order_side = _misses(grouped, {
@@ -62,8 +61,8 @@ def unmatched_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     })
     products = src.product_master.select("product_id", "category_id", F.lit(True).alias("_p"))
     categories = _flag(src.product_categories, "category_id", "_k")
-    per_product = model.per_product().join(broadcast_if_small(products), "product_id", "left")
-    per_product = per_product.join(broadcast_if_small(categories), "category_id", "left")
+    per_product = model.per_product().join(products, "product_id", "left")
+    per_product = per_product.join(categories, "category_id", "left")
     product_side = _misses(per_product, {
         "product": F.col("_p").isNull(),
         "category": F.col("_p").isNotNull() & F.col("_k").isNull(),

@@ -23,7 +23,6 @@ from starledger.functions.expressions import (
     format_percent,
     money_sum,
 )
-from starledger.operators.joins import broadcast_if_small
 from starledger.operators.ranking import best_name, top_k, with_share
 from starledger.plans.views import SalesModel
 
@@ -62,7 +61,7 @@ def amounts_by_product_name(model: SalesModel, year=None, categories=(), product
         lines = model.slice(year, categories, products)
         return (lines.where(F.col("product_name").isNotNull())
                      .groupBy("product_name").agg(amount_sum()))
-    per_product = model.per_product().join(broadcast_if_small(model.products()),
+    per_product = model.per_product().join(model.products(),
                                            "product_id", "inner")
     return (per_product.where(F.col("product_name").isNotNull())
                        .groupBy("product_name").agg(amount_sum()))
@@ -75,7 +74,7 @@ def amounts_by_category(model: SalesModel, year=None, categories=(), products=()
         lines = model.slice(year, categories, products)
         return (lines.where(F.col("category_name").isNotNull())
                      .groupBy("category_name").agg(amount_sum()))
-    per_product = model.per_product().join(broadcast_if_small(model.products()),
+    per_product = model.per_product().join(model.products(),
                                            "product_id", "inner")
     return (per_product.where(F.col("category_name").isNotNull())
                        .groupBy("category_name").agg(amount_sum()))
@@ -89,7 +88,7 @@ def star_by_customer_year(model: SalesModel) -> DataFrame:
     aggregated per order, joined to dated orders one to one, aggregated per
     customer and year, and only then joined to the customers."""
     products = model.src.product_master.select("product_id")
-    known = model.lines().join(broadcast_if_small(products), "product_id", "left_semi")
+    known = model.lines().join(products, "product_id", "left_semi")
     per_order = known.groupBy("order_id").agg(
         amount_sum(), F.count(F.lit(1)).alias("lines"),
         F.sum("discount").alias("discount_sum"), F.count("discount").alias("discount_n"))
@@ -101,7 +100,7 @@ def star_by_customer_year(model: SalesModel) -> DataFrame:
                          F.sum("discount_sum").alias("discount_sum"),
                          F.sum("discount_n").alias("discount_n")))
     customers = model.src.customer_master.select("customer_code", "company_name")
-    return per_customer.join(broadcast_if_small(customers), "customer_code", "inner")
+    return per_customer.join(customers, "customer_code", "inner")
 
 
 def customer_amounts(model: SalesModel) -> DataFrame:
@@ -162,7 +161,7 @@ def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     model = SalesModel.open(spark, source_dir)
     per_code = _order_attribute_amounts(model, "customer_code")
     customers = model.src.customer_master.select("customer_code", "country")
-    joined = per_code.join(broadcast_if_small(customers), "customer_code", "inner")
+    joined = per_code.join(customers, "customer_code", "inner")
     return (joined.where(F.col("country").isNotNull())
                   .groupBy("country").agg(_sum_revenue()))
 
@@ -172,7 +171,7 @@ def revenue_by_employee(spark: SparkSession, source_dir: str) -> DataFrame:
     model = SalesModel.open(spark, source_dir)
     per_employee = _order_attribute_amounts(model, "employee_id")
     staff = model.src.staff.select("employee_id", "last_name", "first_name")
-    return (per_employee.join(broadcast_if_small(staff), "employee_id", "inner")
+    return (per_employee.join(staff, "employee_id", "inner")
                         .select("employee_id", "last_name", "first_name", _revenue()))
 
 
@@ -182,7 +181,7 @@ def revenue_by_shipper(spark: SparkSession, source_dir: str) -> DataFrame:
     per_shipper = _order_attribute_amounts(model, "ship_via") \
         .withColumnRenamed("ship_via", "shipper_id")
     carriers = model.src.carriers.select("shipper_id", "company_name")
-    return (per_shipper.join(broadcast_if_small(carriers), "shipper_id", "inner")
+    return (per_shipper.join(carriers, "shipper_id", "inner")
                        .select("shipper_id", "company_name",
                                F.col("lines").cast("long").alias("lines"), _revenue()))
 
@@ -286,7 +285,7 @@ def known_customer_codes(model: SalesModel, lines: DataFrame, by: Sequence[str]
     codes = lines.where(F.col("customer_code").isNotNull()) \
         .select(*by, "customer_code").distinct()
     customers = model.src.customer_master.select("customer_code")
-    return codes.join(broadcast_if_small(customers), "customer_code", "left_semi")
+    return codes.join(customers, "customer_code", "left_semi")
 
 
 def unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,7 +301,7 @@ def approx_unique_customers(spark: SparkSession, source_dir: str, rsd: float = 0
     deviation by default): one pass, no distinct shuffle."""
     model = SalesModel.open(spark, source_dir)
     customers = model.src.customer_master.select("customer_code")
-    orders = model.dated_orders().join(broadcast_if_small(customers), "customer_code",
+    orders = model.dated_orders().join(customers, "customer_code",
                                        "left_semi")
     return orders.agg(F.approx_count_distinct("customer_code", rsd).cast("long")
                       .alias("approx_unique_customers"))
@@ -316,7 +315,7 @@ def approx_unique_customers_by_month(spark: SparkSession, source_dir: str, rsd:
     customers = model.src.customer_master.select("customer_code") \
         .withColumn("_known", F.lit(True))
     orders = model.dated_orders().where(F.col("year_month").isNotNull())
-    flagged = orders.join(broadcast_if_small(customers), "customer_code", "left")
+    flagged = orders.join(customers, "customer_code", "left")
     known_code = F.when(F.col("_known"), F.col("customer_code"))
     return flagged.groupBy("year_month").agg(
         F.approx_count_distinct(known_code, rsd).cast("long").alias("approx_customers"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.expressions import NO_PRODUCT_LABEL, float_line_total, month_start
-from starledger.operators.joins import broadcast_if_small, first_key_per_id, lookup
+from starledger.operators.joins import first_key_per_id, lookup
 from starledger.operators.keys import dense_keys
 from starledger.operators.ranking import best_name, top_k
 from starledger.operators.series import validate_horizon, validate_method
@@ -332,11 +332,11 @@ def unified_top_products(spark: SparkSession, source_dir: str, n: int = 10) -> D
     src = SourceTables(spark, source_dir)
     model = SalesModel(src)
     a = (model.per_product()
-         .join(broadcast_if_small(src.product_master.select("product_id", "product_name")),
+         .join(src.product_master.select("product_id", "product_name"),
                "product_id", "inner")
          .select("product_name", F.col("amount").cast("double").alias("revenue")))
     b = (back_office_lines(src).groupBy("product_id").agg(F.sum("line_total").alias("revenue"))
-         .join(broadcast_if_small(_b_product_names(src)), "product_id", "inner")
+         .join(_b_product_names(src), "product_id", "inner")
          .select("product_name", "revenue"))
     named = a.unionByName(b).where(F.col("product_name").isNotNull()) \
         .groupBy("product_name").agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
@@ -350,14 +350,14 @@ def unified_lines_by_year(src: SourceTables) -> DataFrame:
     model = SalesModel(src)
     known_a = src.customer_master.select("customer_code").withColumn("_known", F.lit(True))
     a = model.view().where(F.col("year").isNotNull())
-    a = a.join(broadcast_if_small(known_a), "customer_code", "left").select(
+    a = a.join(known_a, "customer_code", "left").select(
         "year", F.when(F.col("_known"), F.concat(F.lit("A:"), "customer_code")).alias("customer"),
         "product_name", "line_total")
     known_b = src.bo_customers.select(F.col("id").alias("customer_id")).distinct() \
         .withColumn("_known", F.lit(True))
     orders = src.bo_orders.select("order_id", "customer_id", F.year("order_date").alias("year"))
     b = back_office_lines(src).join(orders, "order_id", "inner").where(F.col("year").isNotNull())
-    b = b.join(broadcast_if_small(known_b), "customer_id", "left")
+    b = b.join(known_b, "customer_id", "left")
     b = lookup(b, _b_product_names(src), "product_id").select(
         "year", F.when(F.col("_known"), F.concat(F.lit("B:"), F.col("customer_id").cast("string")))
         .alias("customer"), "product_name", "line_total")

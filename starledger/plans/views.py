@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.expressions import exact_line_total, month_start, year_range_filter
-from starledger.operators.joins import broadcast_if_small, lookup
+from starledger.operators.joins import lookup
 from starledger.sources.tables import SourceTables
 
 SALES_VIEW_COLUMNS = ["order_id", "product_id", "customer_code", "product_name",
@@ -129,8 +129,8 @@ class SalesModel:
         customers = self.src.customer_master.select("customer_code", "company_name")
         products = self.src.product_master.select("product_id", "product_name")
         joined = self.lines().join(orders, "order_id", "inner")
-        joined = joined.join(broadcast_if_small(customers), "customer_code", "inner")
-        return joined.join(broadcast_if_small(products), "product_id", "inner")
+        joined = joined.join(customers, "customer_code", "inner")
+        return joined.join(products, "product_id", "inner")
 
 
 # -- queries ---------------------------------------------------------------------------------

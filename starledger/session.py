@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +66,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = configured or f"{warehouse_root(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def run_concurrently(tasks: Iterable[Callable[[], object]], max_workers: int = 8) -> list:
+    """Run independent Spark actions from several driver threads so that
+    their jobs share the cluster instead of queueing one after another
+    (small tables otherwise leave most executors idle). Results come back
+    in task order; the first failure is raised."""
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [future.result() for future in futures]

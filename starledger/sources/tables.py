@@ -48,10 +48,17 @@ def conform(df: DataFrame, schema: T.StructType, required: Iterable[str] | None
 
 def read_source(spark: SparkSession, source_dir: str, name: str,
                 required: Iterable[str] | None = None) -> DataFrame:
-    """Read one source table with its declared schema."""
+    """Read one source table with its declared schema.
+
+    Without ``required`` the declared schema is handed to the reader, so
+    no job runs to infer it. With ``required`` the file's own schema is
+    read first and the listed columns must be present in it (a declared
+    column that is absent from the files would otherwise read as NULL)."""
     schema = SOURCE_SCHEMAS[name]
-    raw = spark.read.parquet(table_path(source_dir, name))
-    return conform(raw, schema, required, name)
+    path = table_path(source_dir, name)
+    if required is None:
+        return spark.read.schema(schema).parquet(path)
+    return conform(spark.read.parquet(path), schema, required, name)
 
 
 class SourceTables:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starledger.session import run_concurrently
+
 MANIFEST_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                                 T.StructField("row_count", T.LongType())])
 
@@ -37,8 +39,9 @@ def warehouse_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
 def manifest(spark: SparkSession, root: str, names: Iterable[str]) -> DataFrame:
     """``(table_name, row_count)`` of written tables, counted by reading
     them back (Parquet counts come from file footers)."""
-    rows = [(name, warehouse_scan(spark, root, name).count()) for name in names]
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+    names = list(names)
+    counts = run_concurrently([lambda n=n: warehouse_scan(spark, root, n).count() for n in names])
+    return spark.createDataFrame(list(zip(names, counts)), MANIFEST_SCHEMA)
 
 
 def is_missing_path(error: AnalysisException) -> bool:
