@@ -129,7 +129,7 @@ def snapshot_backoffice_tables(spark: SparkSession, source_dir: str,
     """Discover the back-office tables and dump each one to its own CSV
     folder; returns ``(table_name, row_count, error)`` per table."""
     found = list(tables) if tables is not None else discover_tables(spark, source_dir, "bo_")
-    target = dump_dir or default_output_dir(spark, source_dir, "backoffice_dump")
+    target = dump_dir or default_output_dir(spark, source_dir, "backoffice_snapshot")
     return snapshot_tables(spark, source_dir, target, found)
 
 
@@ -149,7 +149,7 @@ def merge_backoffice(spark: SparkSession, source_dir: str, warehouse_dir: str |
     dumps and source A, and replace them in the warehouse. Returns each
     written table's row count as read back."""
     target = _warehouse_dir(spark, source_dir, warehouse_dir)
-    dumps = dump_dir or default_output_dir(spark, source_dir, "backoffice_dump")
+    dumps = dump_dir or default_output_dir(spark, source_dir, "merge_dump")
     snapshot = snapshot_tables(spark, source_dir, dumps, BACK_OFFICE_TABLES).collect()
     failed = [r for r in snapshot if r.error is not None]
     if failed:
@@ -191,7 +191,7 @@ def publish_report_assets(spark: SparkSession, source_dir: str, warehouse_dir: s
     lines as ``metric = value`` text, revenue per year and the ten best
     products, all over the inner star view, and returns the KPI lines.
     With ``refresh`` the warehouse is first rebuilt from ``source_dir``."""
-    target = _warehouse_dir(spark, source_dir, warehouse_dir)
+    target = warehouse_dir or default_output_dir(spark, source_dir, "report_warehouse")
     if refresh:
         refresh_warehouse(spark, source_dir, target).collect()
     out = (report_dir or default_output_dir(spark, source_dir, "report")).rstrip("/")

@@ -63,8 +63,8 @@ def build_secondary_fact(bo_order_lines: DataFrame, bo_orders: DataFrame) -> Dat
     return joined.select(
         "order_id", F.col("customer_id").alias("customer_key"),
         F.col("product_id").alias("product_key"), F.col("employee_id").alias("employee_key"),
-        F.col("shipper_id").cast("long").alias("shipper_key"), "quantity", "unit_price",
-        "discount", "line_total", "order_date")
+        F.nanvl("shipper_id", F.lit(None)).cast("long").alias("shipper_key"), "quantity",
+        "unit_price", "discount", "line_total", "order_date")
 
 
 def secondary_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,7 +196,8 @@ def build_unified_fact(src: SourceTables, dims: dict[str, DataFrame]) -> DataFra
 
     orders = src.bo_orders.select(
         "order_id", F.col("customer_id").cast("string").alias("_customer"),
-        F.col("employee_id").alias("_employee"), F.col("shipper_id").cast("long").alias("_shipper"),
+        F.col("employee_id").alias("_employee"),
+        F.nanvl("shipper_id", F.lit(None)).cast("long").alias("_shipper"),
         F.to_date("order_date").alias("_date"))
     cust = _b_keys(dims["unified_dim_customer"], "customer_id", "customer_key", "_customer")
     emp = _b_keys(dims["unified_dim_employee"], "employee_id", "employee_key", "_employee")
