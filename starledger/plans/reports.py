@@ -23,6 +23,7 @@ from starledger.functions.expressions import (
     format_percent,
     money_sum,
 )
+from starledger.operators.kpis import headline_figures
 from starledger.operators.ranking import best_name, top_k, with_share
 from starledger.plans.views import SalesModel
 
@@ -330,39 +331,10 @@ def mean_discount_pct(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _kpis(model: SalesModel, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Revenue, mean line value, known customers and top product of
-    ``lines`` per group of ``by`` (one row overall when ``by`` is empty).
-
-    The three parts are computed separately and combined by a final
-    aggregate over their union, which needs no join."""
-    by = list(by)
-    base = lines.groupBy(*by).agg(F.sum("amount").alias("_amount"),
-                                  F.count("amount").alias("_valued"))
-    part_totals = base.select(*by, "_amount", "_valued",
-                              F.lit(None).cast("long").alias("_customers"),
-                              F.lit(None).cast("string").alias("_top"))
-    customers = known_customer_codes(model, lines, by).groupBy(*by) \
-        .agg(F.count(F.lit(1)).alias("_customers"))
-    part_customers = customers.select(*by, F.lit(None).cast(base.schema["_amount"].dataType)
-                                      .alias("_amount"), F.lit(None).cast("long").alias("_valued"),
-                                      "_customers", F.lit(None).cast("string").alias("_top"))
-    named = lines.where(F.col("product_name").isNotNull()) \
-        .groupBy(*by, "product_name").agg(amount_sum())
-    best = best_name(named, "amount", "product_name", by)
-    part_top = best.select(*by, F.lit(None).cast(base.schema["_amount"].dataType).alias("_amount"),
-                           F.lit(None).cast("long").alias("_valued"),
-                           F.lit(None).cast("long").alias("_customers"),
-                           F.col("product_name").alias("_top"))
-    parts = part_totals.unionByName(part_customers).unionByName(part_top)
-    grouped = parts.groupBy(*by) if by else parts.groupBy()
-    combined = grouped.agg(F.sum("_amount").alias("_amount"), F.sum("_valued").alias("_valued"),
-                           F.max("_customers").alias("_customers"), F.max("_top").alias("_top"))
-    return combined.select(
-        *by,
-        F.coalesce(F.col("_amount").cast("double"), F.lit(0.0)).alias("revenue"),
-        F.coalesce(F.try_divide(F.col("_amount").cast("double"), F.col("_valued")),
-                   F.lit(0.0)).alias("avg_line_value"),
-        F.coalesce("_customers", F.lit(0)).cast("long").alias("unique_customers"),
-        F.coalesce("_top", F.lit(NO_PRODUCT_LABEL)).alias("top_product"))
+    ``lines`` per group of ``by`` (one row overall when ``by`` is empty),
+    in a single grouping-sets pass over the lines."""
+    return headline_figures(lines, by, "customer_code", "product_name", "amount",
+                            model.src.customer_master, NO_PRODUCT_LABEL)
 
 
 def sales_kpis(spark: SparkSession, source_dir: str, year: int | None = None,

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from starledger.functions.expressions import NO_PRODUCT_LABEL, float_line_total, month_start
 from starledger.operators.joins import first_key_per_id, lookup
 from starledger.operators.keys import dense_keys
-from starledger.operators.ranking import best_name, top_k
+from starledger.operators.kpis import headline_figures
+from starledger.operators.ranking import top_k
 from starledger.operators.series import validate_horizon, validate_method
 from starledger.plans.star import StarBuilder, build_dim_category, order_dates, with_date_parts
 from starledger.plans.views import SalesModel
@@ -368,30 +369,7 @@ def unified_lines_by_year(src: SourceTables) -> DataFrame:
 def unified_sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures per year over both systems together."""
     lines = unified_lines_by_year(SourceTables(spark, source_dir))
-    base = lines.groupBy("year").agg(
-        F.coalesce(F.sum("line_total"), F.lit(0.0)).alias("revenue"),
-        F.coalesce(F.avg("line_total"), F.lit(0.0)).alias("avg_line_value"))
-    customers = (lines.where(F.col("customer").isNotNull()).select("year", "customer").distinct()
-                 .groupBy("year").agg(F.count(F.lit(1)).alias("unique_customers")))
-    named = lines.where(F.col("product_name").isNotNull()).groupBy("year", "product_name") \
-        .agg(F.coalesce(F.sum("line_total"), F.lit(0.0)).alias("revenue"))
-    best = best_name(named, "revenue", "product_name", ["year"])
-    parts = (base.select("year", "revenue", "avg_line_value",
-                         F.lit(None).cast("long").alias("unique_customers"),
-                         F.lit(None).cast("string").alias("top_product"))
-             .unionByName(customers.select("year", F.lit(None).cast("double").alias("revenue"),
-                                           F.lit(None).cast("double").alias("avg_line_value"),
-                                           "unique_customers",
-                                           F.lit(None).cast("string").alias("top_product")))
-             .unionByName(best.select("year", F.lit(None).cast("double").alias("revenue"),
-                                      F.lit(None).cast("double").alias("avg_line_value"),
-                                      F.lit(None).cast("long").alias("unique_customers"),
-                                      F.col("product_name").alias("top_product"))))
-    out = parts.groupBy("year").agg(F.max("revenue").alias("revenue"),
-                                    F.max("avg_line_value").alias("avg_line_value"),
-                                    F.max("unique_customers").alias("unique_customers"),
-                                    F.max("top_product").alias("top_product"))
-    return out.select(F.col("year").cast("int"), "revenue", "avg_line_value",
-                      F.coalesce("unique_customers", F.lit(0)).cast("long")
-                      .alias("unique_customers"),
-                      F.coalesce("top_product", F.lit(NO_PRODUCT_LABEL)).alias("top_product"))
+    kpis = headline_figures(lines, ["year"], "customer", "product_name", "line_total", None,
+                            NO_PRODUCT_LABEL)
+    return kpis.select(F.col("year").cast("int"), "revenue", "avg_line_value",
+                       "unique_customers", "top_product")
