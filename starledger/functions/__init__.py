@@ -12,11 +12,12 @@ from starledger.functions.expressions import (
     month_start,
     month_start_of,
     normalize_int,
+    parse_order_date,
     year_range_filter,
 )
 
 __all__ = [
     "NO_PRODUCT_LABEL", "amount_sum", "exact_line_total", "float_line_total", "format_money",
     "format_percent", "growth_rate", "money_sum", "month_start", "month_start_of",
-    "normalize_int", "year_range_filter",
+    "normalize_int", "parse_order_date", "year_range_filter",
 ]

@@ -53,6 +53,12 @@ def month_start_of(year: Column, month: Column) -> Column:
     return F.make_date(year, month, F.lit(1))
 
 
+def parse_order_date(col: Column) -> Column:
+    """Text or datetime to a zone-less timestamp; malformed text is an
+    error under ANSI mode (the default)."""
+    return F.to_timestamp_ntz(col.cast("string"))
+
+
 def normalize_int(col: Column) -> Column:
     """Integer from text or numbers that may carry a literal ``.0`` suffix
     (``"1996.0"`` becomes 1996); text that is no integer gives NULL."""

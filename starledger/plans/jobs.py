@@ -104,15 +104,18 @@ def _read_any(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def snapshot_tables(spark: SparkSession, source_dir: str, dump_dir: str,
-                    tables: Sequence[str]) -> DataFrame:
+def snapshot_tables(spark: SparkSession, source_dir: str | None, dump_dir: str,
+                    tables: Sequence[str], read=None) -> DataFrame:
     """Dump each table whole to ``dump_dir/<name>`` as CSV (spaces in names
     become ``_``), replacing an earlier dump. A failing table is reported
-    with its error and the others continue."""
+    with its error and the others continue. ``read`` maps a table name to
+    its DataFrame (default: the Parquet table under ``source_dir``)."""
+    read = read or (lambda table: _read_any(spark, source_dir, table))
+
     def dump(table: str) -> tuple:
         name = table.replace(" ", "_")
         try:
-            df = _read_any(spark, source_dir, table)
+            df = read(table)
             path = f"{dump_dir.rstrip('/')}/{name}"
             csv_sink(df, path)
             return name, csv_scan(spark, path, df.schema).count(), None
@@ -133,6 +136,16 @@ def snapshot_backoffice_tables(spark: SparkSession, source_dir: str,
     return snapshot_tables(spark, source_dir, target, found)
 
 
+def snapshot_jdbc_tables(spark: SparkSession, url: str, dump_dir: str, catalog_query: str,
+                         properties: dict[str, str] | None = None) -> DataFrame:
+    """Discover the user tables of a relational source with a catalog query
+    and dump each one to its own CSV folder, as for Parquet sources."""
+    from starledger.sources.jdbc import jdbc_read_whole, list_jdbc_tables
+    tables = list_jdbc_tables(spark, url, catalog_query, properties)
+    return snapshot_tables(spark, None, dump_dir, tables,
+                           read=lambda table: jdbc_read_whole(spark, url, table, properties))
+
+
 def csv_round_trip(spark: SparkSession, source_dir: str, stage_dir: str | None = None
                    ) -> DataFrame:
     """Stage the back-office orders as CSV and read them back with their

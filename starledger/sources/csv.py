@@ -44,13 +44,19 @@ def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV files written by :func:`csv_sink` with a declared schema.
+    Without one, types are inferred (an extra pass over the files), which
+    is meant for exploring unknown dumps only.
 
     Multi-line records cannot be split inside a file, so each file is read
     by one task; staging folders hold one file per writing task, which
     keeps the read parallel."""
-    raw = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    if schema is None:
+        raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(path)
+        schema = raw.schema
+    else:
+        raw = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
     return raw.select(*[
         F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema])
