@@ -12,6 +12,12 @@ mapped to one envelope and processed together by ``foreachBatch``:
 * per-month revenue of the lines written in the batch is stored as a
   partial aggregate.
 
+The header store is partitioned by micro-batch and by a hash bucket of
+the order key. Lines carry the same bucket; each batch collects the set
+of buckets its lines fall in (at most ``buckets`` numbers) and reads only
+those partitions of the store, so a small batch does not scan the whole
+history.
+
 Every write goes to a folder named after the micro-batch id and replaces
 it. Structured Streaming re-runs an unfinished batch with the same id and
 the same input after a restart, so a stop at any point neither loses nor
@@ -42,6 +48,12 @@ HEADER_FIELDS = [("customer_code", T.StringType()), ("employee_id", T.LongType()
 ENVELOPE_FIELDS = [("source_system", T.StringType()), ("kind", T.StringType()),
                    ("order_id", T.LongType())] + LINE_FIELDS + HEADER_FIELDS
 KEY = ["source_system", "order_id"]
+#: Hash buckets of the header store.
+DEFAULT_BUCKETS = 64
+
+
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int").alias("_bucket")
 
 
 def _envelope(df: DataFrame, source_system: str, kind: str, **cols) -> DataFrame:
@@ -105,6 +117,7 @@ class LineHeaderJoin:
 
     spark: SparkSession
     root: str
+    buckets: int = DEFAULT_BUCKETS
 
     @property
     def output_path(self) -> str:
@@ -128,21 +141,24 @@ class LineHeaderJoin:
         batch = batch.persist()
         try:
             headers = batch.where(F.col("kind") == "header") \
-                .select(*KEY, *[n for n, _ in HEADER_FIELDS])
-            headers.write.mode("overwrite").parquet(self._path("headers", batch_id))
+                .select(*KEY, *[n for n, _ in HEADER_FIELDS], _bucket(self.buckets))
+            (headers.write.mode("overwrite").partitionBy("_bucket")
+                    .parquet(self._path("headers", batch_id)))
             lines = batch.where(F.col("kind") == "line") \
-                .select(*KEY, *[n for n, _ in LINE_FIELDS])
+                .select(*KEY, *[n for n, _ in LINE_FIELDS], _bucket(self.buckets))
             waiting = self._read_or_none(self._path("waiting", batch_id - 1)) \
                 if batch_id > 0 else None
             candidates = lines if waiting is None else lines.unionByName(waiting)
+            needed = [row[0] for row in candidates.select("_bucket").distinct().collect()]
             store = (self.spark.read.parquet(f"{self.root}/headers")
-                     .where(F.col("batch") <= batch_id).drop("batch")
-                     .withColumn("_found", F.lit(True)))
-            joined = candidates.join(store, KEY, "left").persist()
+                     .where((F.col("batch") <= batch_id) & F.col("_bucket").isin(needed))
+                     .drop("batch").withColumn("_found", F.lit(True)))
+            joined = candidates.join(store, [*KEY, "_bucket"], "left").persist()
             try:
-                found = joined.where(F.col("_found").isNotNull()).drop("_found")
+                found = joined.where(F.col("_found").isNotNull()).drop("_found", "_bucket")
                 found.write.mode("overwrite").parquet(self._path("lines", batch_id))
-                (joined.where(F.col("_found").isNull()).select(*KEY, *[n for n, _ in LINE_FIELDS])
+                (joined.where(F.col("_found").isNull())
+                       .select(*KEY, *[n for n, _ in LINE_FIELDS], "_bucket")
                        .write.mode("overwrite").parquet(self._path("waiting", batch_id)))
                 monthly = (found.where(F.col("order_date").isNotNull())
                            .groupBy("source_system",
@@ -168,6 +184,8 @@ class LineHeaderJoin:
         if waiting is None:
             waiting = self._empty([("source_system", T.StringType()), ("order_id", T.LongType())]
                                   + LINE_FIELDS)
+        if "_bucket" in waiting.columns:
+            waiting = waiting.drop("_bucket")
         orphans = waiting.select(*KEY, *[n for n, _ in LINE_FIELDS],
                                  *[F.lit(None).cast(t).alias(n) for n, t in HEADER_FIELDS])
         orphans.write.mode("overwrite").parquet(f"{self.root}/lines/batch=unmatched")
