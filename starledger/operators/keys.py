@@ -60,5 +60,6 @@ def _dense_keys_by_range(df: DataFrame, order: list[Column], key_name: str) -> D
                      .select("_range", "_offset"))
     within = Window.partitionBy("_range").orderBy(*order)
     return (ranged.join(F.broadcast(offsets), "_range")
-                  .withColumn(key_name, (F.col("_offset") + F.row_number().over(within)).cast("long"))
+                  .withColumn(key_name,
+                              (F.col("_offset") + F.row_number().over(within)).cast("long"))
                   .drop("_range", "_offset"))

@@ -112,13 +112,15 @@ def forecast_revenue(spark: SparkSession, source_dir: str, horizon: int = 12,
                      output_dir: str | None = None) -> DataFrame:
     """The dashboard's forecast: validate the parameters, forecast the
     chosen base by the chosen method, export it as CSV (header
-    ``year_month,forecast``) and return the exported rows."""
+    ``year_month,forecast``) to ``output_dir/forecast`` and return the
+    exported rows."""
     S.validate_horizon(horizon)
     S.validate_method(method)
     model = SalesModel.open(spark, source_dir)
     forecast = forecast_of(_base_series(model, base, year, categories, products), horizon,
                            method)
-    target = output_dir or default_output_dir(spark, source_dir, "forecast")
+    root = output_dir or default_output_dir(spark, source_dir, "exports")
+    target = f"{root.rstrip('/')}/forecast"
     csv_sink(forecast.coalesce(1), target)
     return csv_scan(spark, target, FORECAST_SCHEMA)
 

@@ -148,10 +148,12 @@ def snapshot_jdbc_tables(spark: SparkSession, url: str, dump_dir: str, catalog_q
 
 def csv_round_trip(spark: SparkSession, source_dir: str, stage_dir: str | None = None
                    ) -> DataFrame:
-    """Stage the back-office orders as CSV and read them back with their
-    declared schema; the rows read back equal the table exactly."""
+    """Stage the back-office orders as CSV in ``stage_dir/bo_orders`` and
+    read them back with their declared schema; the rows read back equal the
+    table exactly."""
     orders = read_source(spark, source_dir, "bo_orders")
-    target = stage_dir or default_output_dir(spark, source_dir, "staging/bo_orders")
+    root = stage_dir or default_output_dir(spark, source_dir, "staging")
+    target = f"{root.rstrip('/')}/bo_orders"
     csv_sink(orders, target)
     return csv_scan(spark, target, SOURCE_SCHEMAS["bo_orders"])
 
@@ -266,5 +268,5 @@ def sales_dashboard(spark: SparkSession, source_dir: str, year: int | None = Non
                      ("filter_options", filter_options(spark, source_dir))):
         df.write.mode("overwrite").parquet(f"{out}/{name}")
     fc.forecast_revenue(spark, source_dir, horizon, method, base, year, categories, products,
-                        output_dir=f"{out}/forecast").collect()
+                        output_dir=out).collect()
     return rp.sales_kpis(spark, source_dir, year, categories, products)

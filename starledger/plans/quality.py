@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from starledger.plans.views import SalesModel
 
-LOOKUPS = ("order", "date", "customer", "employee", "shipper", "product", "category")
-
-
 def _flag(df: DataFrame, column: str, flag: str) -> DataFrame:
     return df.select(column).distinct().withColumn(flag, F.lit(True))
 

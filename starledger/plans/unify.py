@@ -28,9 +28,6 @@ from starledger.plans.star import StarBuilder, build_dim_category, order_dates,
 from starledger.plans.views import SalesModel
 from starledger.sources.tables import SourceTables
 
-SECONDARY_FACT_COLUMNS = ["order_id", "customer_key", "product_key", "employee_key",
-                          "shipper_key", "quantity", "unit_price", "discount", "line_total",
-                          "order_date"]
 UNION_FACT_COLUMNS = ["time_key", "customer_key", "product_key", "employee_key", "shipper_key",
                       "quantity", "unit_price", "discount", "line_total", "order_id",
                       "order_date"]

@@ -114,14 +114,6 @@ class SalesModel:
             view = view.where(F.col("product_name").isin(list(products)))
         return view
 
-    def lines_for(self, year: int | None = None, categories: Sequence[str] = (),
-                  products: Sequence[str] = (), sliced: bool = False) -> DataFrame:
-        """The counted lines of a report: the whole view, or a slice when
-        ``sliced`` or any filter is given."""
-        if sliced or year is not None or categories or products:
-            return self.slice(year, categories, products)
-        return self.view()
-
     def star(self) -> DataFrame:
         """The inner star view with the internal ``amount`` column."""
         orders = self.orders().where(F.col("order_date").isNotNull()) \

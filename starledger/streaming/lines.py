@@ -135,7 +135,8 @@ class LineHeaderJoin:
             raise
 
     def _empty(self, fields) -> DataFrame:
-        return self.spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in fields]))
+        schema = T.StructType([T.StructField(n, t) for n, t in fields])
+        return self.spark.createDataFrame([], schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -92,13 +92,14 @@ def test_csv_round_trip_of_odd_extract(spark, data_dir, scratch_dir):
 def test_merge_counts_and_conserves_revenue(spark, data_dir, scratch_dir):
     source = os.path.join(data_dir, "sf0.001")
     counts = dict(jobs.merge_backoffice(spark, source, scratch_dir).collect())
-    read = lambda t: spark.read.parquet(os.path.join(source, f"{t}.parquet"))
-    contacts = read("bo_contacts")
-    assert counts["unified_dim_customer"] == read("customer_master").count() + read("bo_customers").count()
-    assert counts["unified_dim_product"] == read("product_master").count() + read("bo_products").count()
-    assert counts["unified_dim_employee"] == read("staff").count() + contacts.where("list = 'employee'").count()
-    assert counts["unified_dim_shipper"] == read("carriers").count() + contacts.where("list = 'shipper'").count()
-    assert counts["unified_fact"] == read("order_lines").count() + read("bo_order_lines").count()
+    def rows(table, where="true"):
+        return spark.read.parquet(os.path.join(source, f"{table}.parquet")).where(where).count()
+
+    assert counts["unified_dim_customer"] == rows("customer_master") + rows("bo_customers")
+    assert counts["unified_dim_product"] == rows("product_master") + rows("bo_products")
+    assert counts["unified_dim_employee"] == rows("staff") + rows("bo_contacts", "list = 'employee'")
+    assert counts["unified_dim_shipper"] == rows("carriers") + rows("bo_contacts", "list = 'shipper'")
+    assert counts["unified_fact"] == rows("order_lines") + rows("bo_order_lines")
     fact = warehouse_scan(spark, scratch_dir, "unified_fact")
     total = fact.agg(F.sum("line_total")).first()[0]
     a = reports.total_revenue(spark, source).first().revenue
@@ -144,7 +145,8 @@ def test_fact_with_fallback(spark, data_dir, scratch_dir):
 def test_dashboard_side_outputs(spark, data_dir, scratch_dir):
     source = os.path.join(data_dir, "sf0.001")
     kpis = jobs.sales_dashboard(spark, source, output_dir=scratch_dir).collect()
-    assert [tuple(r) for r in kpis] == [tuple(r) for r in reports.sales_kpis(spark, source).collect()]
+    expected = reports.sales_kpis(spark, source).collect()
+    assert [tuple(r) for r in kpis] == [tuple(r) for r in expected]
     shares = spark.read.parquet(os.path.join(scratch_dir, "category_share"))
     _same(shares, reports.category_share(spark, source, year=None, categories=["x"])
           .limit(0).unionByName(shares))

@@ -40,7 +40,8 @@ def test_jdbc_discovery_and_dump(spark, data_dir, scratch_dir):
     source = os.path.join(data_dir, "sf0.001")
     for table in ("bo_contacts", "order lines"):
         name = "order_lines" if table == "order lines" else table
-        df = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(os.path.join(source, f"{name}.parquet"))
+        path = os.path.join(source, f"{name}.parquet")
+        df = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
         if name == "bo_contacts":
             df = df.select("id", "list")   # Derby stores text as CLOB; keep it short
         jdbc_write(df, url, table)
