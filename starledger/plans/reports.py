@@ -302,8 +302,7 @@ def approx_unique_customers(spark: SparkSession, source_dir: str, rsd: float = 0
     deviation by default): one pass, no distinct shuffle."""
     model = SalesModel.open(spark, source_dir)
     customers = model.src.customer_master.select("customer_code")
-    orders = model.dated_orders().join(customers, "customer_code",
-                                       "left_semi")
+    orders = model.dated_orders().join(customers, "customer_code", "left_semi")
     return orders.agg(F.approx_count_distinct("customer_code", rsd).cast("long")
                       .alias("approx_unique_customers"))
 
@@ -354,6 +353,8 @@ def kpis_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
                        "unique_customers", "top_product")
 
 
+#: Labels of the static report's three lines, in report order: total
+#: revenue, best customer, mean discount.
 KPI_METRICS = ("CA total", "Meilleur client", "Remise moyenne")
 
 
@@ -379,6 +380,7 @@ def kpi_report_of(star: DataFrame) -> DataFrame:
                    F.max("company_name").alias("_best"))
     total_text = format_money(F.coalesce(F.col("_amount"), F.lit(0).cast("decimal(38,8)")))
     discount_text = format_percent(F.col("_disc") * F.lit(100.0))
+
     def line(position: int, value: F.Column) -> F.Column:
         return F.struct(F.lit(position).alias("position"),
                         F.lit(KPI_METRICS[position - 1]).alias("metric"),
