@@ -152,3 +152,25 @@ def test_dashboard_side_outputs(spark, data_dir, scratch_dir):
           .limit(0).unionByName(shares))
     top = spark.read.parquet(os.path.join(scratch_dir, "top_products"))
     assert top.count() <= 10
+
+
+def test_dashboard_over_the_loaded_warehouse(spark, data_dir, scratch_dir):
+    from starledger.plans.warehouse_views import warehouse_revenue_by_month, warehouse_sales_kpis
+    source = os.path.join(data_dir, "sf0.001")
+    with pytest.raises(FileNotFoundError):
+        warehouse_sales_kpis(spark, scratch_dir)
+    jobs.refresh_warehouse(spark, source, scratch_dir).collect()
+    base = warehouse_sales_kpis(spark, scratch_dir).first()
+    assert base.revenue == pytest.approx(reports.sales_kpis(spark, source).first().revenue)
+    jobs.merge_backoffice(spark, source, scratch_dir).collect()
+    by_year = {r.year: r for r in unify.unified_sales_kpis(spark, source).collect()}
+    got = warehouse_sales_kpis(spark, scratch_dir).first()
+    want = by_year[max(by_year)]
+    assert (got.unique_customers, got.top_product) == (want.unique_customers, want.top_product)
+    assert got.revenue == pytest.approx(want.revenue)
+    monthly = {r.year_month: r.revenue for r in warehouse_revenue_by_month(spark, scratch_dir)
+               .collect()}
+    expected = {r.year_month: r.revenue for r in unify.unified_revenue_by_month(spark, source)
+                .collect()}
+    assert monthly.keys() == expected.keys()
+    assert all(monthly[m] == pytest.approx(expected[m]) for m in expected)
