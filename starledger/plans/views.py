@@ -17,11 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.expressions import exact_line_total, month_start, year_range_filter
 from starledger.operators.joins import lookup
+from starledger.operators.keys import dense_keys
 from starledger.sources.tables import SourceTables
 
 SALES_VIEW_COLUMNS = ["order_id", "product_id", "customer_code", "product_name",
@@ -167,20 +168,24 @@ def latest_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
     """Years, category names and product names offered by the dashboard's
-    filters, each with its rank within its field."""
+    filters, each with its rank within its field. Each field is numbered
+    on its own with dense keys, so the product names (which grow with the
+    catalogue) are never ranked in a single task once they are many."""
     model = SalesModel.open(spark, source_dir)
     years = (model.dated_orders().where(F.col("year").isNotNull())
-             .select(F.lit("year").alias("field"), F.col("year").cast("string").alias("value"),
-                     F.col("year").cast("long").alias("_num")).distinct())
+             .select(F.col("year").cast("long").alias("_num")).distinct())
     sold = model.per_product().select("product_id")
     named = sold.join(model.products(), "product_id", "inner")
-    categories = (named.where(F.col("category_name").isNotNull())
-                  .select(F.lit("category").alias("field"), F.col("category_name").alias("value"),
-                          F.lit(None).cast("long").alias("_num")).distinct())
-    names = (named.where(F.col("product_name").isNotNull())
-             .select(F.lit("product").alias("field"), F.col("product_name").alias("value"),
-                     F.lit(None).cast("long").alias("_num")).distinct())
-    options = years.unionByName(categories).unionByName(names)
-    window = Window.partitionBy("field").orderBy("_num", "value")
-    return options.select("field", "value",
-                          F.row_number().over(window).cast("int").alias("position"))
+    categories = named.where(F.col("category_name").isNotNull()) \
+        .select(F.col("category_name").alias("value")).distinct()
+    names = named.where(F.col("product_name").isNotNull()) \
+        .select(F.col("product_name").alias("value")).distinct()
+
+    def ranked(df: DataFrame, field: str, order: str) -> DataFrame:
+        keyed = dense_keys(df, [order], "position")
+        value = F.col("_num").cast("string") if order == "_num" else F.col("value")
+        return keyed.select(F.lit(field).alias("field"), value.alias("value"),
+                            F.col("position").cast("int").alias("position"))
+
+    return ranked(years, "year", "_num").unionByName(ranked(categories, "category", "value")) \
+        .unionByName(ranked(names, "product", "value"))
