@@ -38,12 +38,17 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def dense_keys(df: DataFrame, order_by: Sequence[str | Column], key_name: str,
-               local_limit: int = DEFAULT_LOCAL_LIMIT) -> DataFrame:
+               local_limit: int = DEFAULT_LOCAL_LIMIT, bounded: bool = False) -> DataFrame:
     """Add ``key_name`` = position 1..N of each row in ``order_by`` order
     (ascending, NULLs first, strings in binary order). Rows tying on
-    ``order_by`` get consecutive keys in an unspecified order."""
+    ``order_by`` get consecutive keys in an unspecified order.
+
+    ``bounded`` declares the input small by nature (a calendar of order
+    dates, the categories, the carriers), which skips the row-count check;
+    otherwise a bounded count decides between the single window and the
+    distributed numbering."""
     order = _as_cols(order_by)
-    if has_at_most(df, local_limit):
+    if bounded or has_at_most(df, local_limit):
         window = Window.orderBy(*order)
         return df.withColumn(key_name, F.row_number().over(window).cast("long"))
     return _dense_keys_by_range(df, order, key_name)

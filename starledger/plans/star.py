@@ -50,20 +50,23 @@ def build_dim_product(product_master: DataFrame) -> DataFrame:
 
 
 def build_dim_employee(staff: DataFrame) -> DataFrame:
+    """Staff, carriers, categories and order dates are small by nature (a
+    calendar has a few thousand days), so these dimensions are numbered
+    with one window without counting first."""
     members = staff.select("employee_id", "last_name", "first_name", "title")
-    return dense_keys(members, ["employee_id"], "employee_key") \
+    return dense_keys(members, ["employee_id"], "employee_key", bounded=True) \
         .select(*DIMENSION_COLUMNS["dim_employee"])
 
 
 def build_dim_shipper(carriers: DataFrame) -> DataFrame:
     members = carriers.select("shipper_id", "company_name", "phone")
-    return dense_keys(members, ["shipper_id"], "shipper_key") \
+    return dense_keys(members, ["shipper_id"], "shipper_key", bounded=True) \
         .select(*DIMENSION_COLUMNS["dim_shipper"])
 
 
 def build_dim_category(categories: DataFrame) -> DataFrame:
     members = categories.select("category_id", "category_name")
-    return dense_keys(members, ["category_id"], "category_key") \
+    return dense_keys(members, ["category_id"], "category_key", bounded=True) \
         .select(*DIMENSION_COLUMNS["dim_category"])
 
 
@@ -81,7 +84,7 @@ def with_date_parts(dates: DataFrame) -> DataFrame:
 def build_dim_time(order_headers: DataFrame) -> DataFrame:
     """Each date with an order (not a full calendar), keyed in date order.
     Orders without lines still contribute their date."""
-    keyed = dense_keys(order_dates(order_headers), ["date"], "time_key")
+    keyed = dense_keys(order_dates(order_headers), ["date"], "time_key", bounded=True)
     return with_date_parts(keyed).select(*DIMENSION_COLUMNS["dim_time"])
 
 

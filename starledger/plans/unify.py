@@ -120,7 +120,7 @@ def build_unified_dim_employee(src: SourceTables) -> DataFrame:
         F.lit("B").alias("source_system"), F.col("id").alias("employee_id"), "last_name",
         "first_name", F.col("job_title").alias("title"))
     keyed = dense_keys(a.unionByName(b), ["source_system", "employee_id", "last_name",
-                                          "first_name", "title"], "employee_key")
+                                          "first_name", "title"], "employee_key", bounded=True)
     return keyed.select("employee_key", "source_system", "employee_id", "last_name",
                         "first_name", "title")
 
@@ -131,7 +131,7 @@ def build_unified_dim_shipper(src: SourceTables) -> DataFrame:
         F.lit("B").alias("source_system"), F.col("id").alias("shipper_id"),
         F.col("company").alias("company_name"))
     keyed = dense_keys(a.unionByName(b), ["source_system", "shipper_id", "company_name"],
-                       "shipper_key")
+                       "shipper_key", bounded=True)
     return keyed.select("shipper_key", "source_system", "shipper_id", "company_name")
 
 
@@ -148,7 +148,8 @@ def build_unified_dim_category(src: SourceTables) -> DataFrame:
     ordered = a.select(F.lit(0).alias("_src"), "category_id", "category_name").unionByName(
         b_names.select(F.lit(1).alias("_src"), F.lit(None).cast("long").alias("category_id"),
                        "category_name"))
-    keyed = dense_keys(ordered, ["_src", "category_id", "category_name"], "category_key")
+    keyed = dense_keys(ordered, ["_src", "category_id", "category_name"], "category_key",
+                       bounded=True)
     return (keyed.groupBy("category_name").agg(F.min("category_key").alias("category_key"))
                  .select("category_key", "category_name"))
 
@@ -160,7 +161,7 @@ def build_unified_dim_time(src: SourceTables) -> DataFrame:
     b = order_dates(src.bo_orders).join(a, "date", "left_anti")
     ordered = a.select(F.lit(0).alias("_src"), "date") \
         .unionByName(b.select(F.lit(1).alias("_src"), "date"))
-    keyed = dense_keys(ordered, ["_src", "date"], "time_key")
+    keyed = dense_keys(ordered, ["_src", "date"], "time_key", bounded=True)
     return with_date_parts(keyed).select("time_key", "date", "year", "month", "day")
 
 
