@@ -78,6 +78,15 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str |
     return build_warehouse(spark, src, _warehouse_dir(spark, source_dir, warehouse_dir))
 
 
+def refresh_warehouse_from(spark: SparkSession, src: SourceTables, warehouse_dir: str
+                           ) -> DataFrame:
+    """Full refresh from any source (for instance ``jdbc_source_tables``):
+    every source A table is read and checked before anything is written."""
+    for name in SOURCE_A_TABLES:
+        src.table(name)
+    return build_warehouse(spark, src, warehouse_dir)
+
+
 # -- back office -----------------------------------------------------------------------------
 
 MANIFEST_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),

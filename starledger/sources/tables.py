@@ -8,7 +8,7 @@ every column to its declared type.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +62,9 @@ def read_source(spark: SparkSession, source_dir: str, name: str,
 
 
 class SourceTables:
-    """Lazy, declared-schema handles on the tables of one source folder.
+    """Lazy, declared-schema handles on the tables of one source folder
+    (or of any other source, through ``loader``, which maps a table name to
+    a DataFrame that is then checked and cast to the declared schema).
 
     ``src.order_lines`` reads ``order_lines.parquet`` the first time it is
     used and returns the same DataFrame afterwards. Reading is cheap (only
@@ -71,16 +73,22 @@ class SourceTables:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str,
-                 required: dict[str, Iterable[str]] | None = None):
+                 required: dict[str, Iterable[str]] | None = None,
+                 loader: Callable[[str], DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self._required = required or {}
+        self._loader = loader
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_source(self.spark, self.source_dir, name,
-                                            self._required.get(name))
+            if self._loader is not None:
+                self._cache[name] = conform(self._loader(name), SOURCE_SCHEMAS[name],
+                                            self._required.get(name), name)
+            else:
+                self._cache[name] = read_source(self.spark, self.source_dir, name,
+                                                self._required.get(name))
         return self._cache[name]
 
     def override(self, name: str, df: DataFrame) -> None:

@@ -57,3 +57,28 @@ def test_jdbc_discovery_and_dump(spark, data_dir, scratch_dir):
     assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
     dumped = csv_scan(spark, os.path.join(scratch_dir, "order_lines"))
     assert dumped.count() == lines.count()
+
+
+def test_refresh_from_a_relational_source(spark, data_dir, scratch_dir):
+    from starledger.plans.jobs import REQUIRED_COLUMNS, STAR_TABLES, refresh_warehouse, \
+        refresh_warehouse_from
+    from starledger.schemas import SOURCE_A_TABLES
+    from starledger.sources.jdbc import jdbc_source_tables
+    from starledger.sources.warehouse import warehouse_scan
+
+    url = "jdbc:derby:memory:starledger_test_refresh;create=true"
+    source = os.path.join(data_dir, "sf0.001")
+    for name in SOURCE_A_TABLES:
+        df = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(
+            os.path.join(source, f"{name}.parquet"))
+        jdbc_write(df, url, name.replace("_", " "))   # names with spaces, as in the source ERP
+    src = jdbc_source_tables(spark, url, {n: n.replace("_", " ") for n in SOURCE_A_TABLES},
+                             required=REQUIRED_COLUMNS, num_partitions=3)
+    from_db = dict(refresh_warehouse_from(spark, src, os.path.join(scratch_dir, "db")).collect())
+    from_files = dict(refresh_warehouse(spark, source, os.path.join(scratch_dir, "files"))
+                      .collect())
+    assert from_db == from_files
+    for name in STAR_TABLES:
+        a = warehouse_scan(spark, os.path.join(scratch_dir, "db"), name)
+        b = warehouse_scan(spark, os.path.join(scratch_dir, "files"), name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
