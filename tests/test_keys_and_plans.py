@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starledger.operators.keys import dense_keys
@@ -47,3 +49,33 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     source = os.path.join(data_dir, "sf0.001")
     plan = _plan(reports.revenue_by_month(spark, source))
     assert "freight" not in plan and "ship_city" not in plan
+
+
+def test_kpis_by_year_scan_the_lines_once(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    plan = _plan(reports.kpis_by_year(spark, source))
+    scans = [line for line in plan.split("\n")
+             if "FileScan parquet" in line and "order_lines.parquet" in line]
+    assert len(scans) == 1
+
+
+def test_size_checked_broadcast(spark):
+    from starledger.operators.joins import broadcast_if_small, lookup
+    small = spark.range(5).withColumnRenamed("id", "k")
+    fact = spark.range(100).select((F.col("id") % 7).alias("k"))
+    joined = lookup(fact, small.withColumn("hit", F.lit(True)), "k", max_broadcast_rows=10)
+    assert "BroadcastHashJoin" in _plan(joined)
+    assert joined.where("hit").count() == sum(1 for i in range(100) if i % 7 < 5)
+    assert broadcast_if_small(small, 3) is small
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=-50, max_value=50)), min_size=1,
+                max_size=60), st.integers(min_value=1, max_value=6))
+def test_dense_keys_are_positions_under_any_partitioning(spark, values, parts):
+    df = spark.createDataFrame([(v,) for v in values], "k int").repartition(parts)
+    expected = sorted(values, key=lambda v: (v is not None, v if v is not None else 0))
+    for limit in (1_000_000, 2):
+        rows = dense_keys(df, ["k"], "key", local_limit=limit).orderBy("key").collect()
+        assert [r.key for r in rows] == list(range(1, len(values) + 1))
+        assert [r.k for r in rows] == expected
