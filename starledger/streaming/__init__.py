@@ -1,0 +1 @@
+"""Structured Streaming loads of order lines joined to their headers."""

@@ -220,6 +220,21 @@ def run_line_stream(spark: SparkSession, streams: list[DataFrame], root: str,
     return job
 
 
+def start_line_stream(spark: SparkSession, streams: list[DataFrame], root: str,
+                      processing_time: str = "1 minute", checkpoint: str | None = None):
+    """Run the join continuously with a processing-time trigger and return
+    the running query and its state. Call ``job.finish()`` once the input
+    is known to be complete to write the lines whose header never came."""
+    job = LineHeaderJoin(spark, root.rstrip("/"))
+    union = streams[0]
+    for other in streams[1:]:
+        union = union.unionByName(other)
+    query = (union.writeStream.foreachBatch(job.process)
+             .option("checkpointLocation", checkpoint or f"{job.root}/_checkpoint")
+             .trigger(processingTime=processing_time).start())
+    return query, job
+
+
 # -- queries ----------------------------------------------------------------------------------
 
 ENRICHED_COLUMNS = ["order_id", "product_id", "customer_code", "employee_id", "ship_via",
