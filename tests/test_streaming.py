@@ -85,3 +85,15 @@ def test_unified_line_stream(spark, split_source, tmp_path):
         F.lit("B").alias("source_system"), "order_id", F.col("product_key").alias("product_id"),
         "order_date", "line_total")
     _same(got, a.unionByName(b))
+
+
+def test_continuous_trigger(spark, split_source, tmp_path):
+    source, split = split_source
+    query, job = S.start_line_stream(spark, list(S.source_a_envelopes(spark, split, max_files=1)),
+                                     str(tmp_path / "c"), processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    job.finish()
+    _same(job.lines().select(*S.ENRICHED_COLUMNS), _expected_enriched(spark, source))
