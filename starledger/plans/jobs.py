@@ -27,7 +27,8 @@ from starledger.schemas import BACK_OFFICE_TABLES, SOURCE_A_TABLES, SOURCE_SCHEM
 from starledger.session import default_output_dir, run_concurrently
 from starledger.sources.csv import csv_scan, csv_sink
 from starledger.sources.tables import SourceTables, read_source
-from starledger.sources.warehouse import manifest, warehouse_scan, warehouse_write
+from starledger.sources.warehouse import FACT_PARTITION, manifest, warehouse_scan, \
+    warehouse_write, with_order_year
 
 STAR_TABLES = ("dim_customer", "dim_product", "dim_employee", "dim_shipper", "dim_category",
                "dim_time", "fact_order")
@@ -62,7 +63,8 @@ def build_warehouse(spark: SparkSession, src: SourceTables, warehouse_dir: str)
     keys = resolve_order_keys(src.order_headers, dims["dim_time"], dims["dim_customer"],
                               dims["dim_employee"], dims["dim_shipper"])
     fact = build_fact_order(src.order_lines, keys, dims["dim_product"])
-    warehouse_write(fact, warehouse_dir, "fact_order")
+    warehouse_write(with_order_year(fact, dims["dim_time"]), warehouse_dir, "fact_order",
+                    partition_by=[FACT_PARTITION])
     return manifest(spark, warehouse_dir, STAR_TABLES)
 
 
@@ -186,7 +188,8 @@ def merge_backoffice(spark: SparkSession, source_dir: str, warehouse_dir: str |
     dims = {name: builder.dim(name) for name in UNIFIED_DIMENSIONS}
     run_concurrently([lambda n=n: warehouse_write(dims[n], target, n) for n in dims])
     written = UnifiedBuilder(src, {n: warehouse_scan(spark, target, n) for n in UNIFIED_DIMENSIONS})
-    warehouse_write(written.fact(), target, "unified_fact")
+    fact = with_order_year(written.fact(), written.dim("unified_dim_time"))
+    warehouse_write(fact, target, "unified_fact", partition_by=[FACT_PARTITION])
     return manifest(spark, target, (*UNIFIED_DIMENSIONS, "unified_fact"))
 
 

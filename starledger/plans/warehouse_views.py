@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from starledger.functions.expressions import NO_PRODUCT_LABEL, month_start_of
 from starledger.operators.kpis import headline_figures
-from starledger.sources.warehouse import ensure_line_total, is_missing_path, table_location
+from starledger.sources.warehouse import FACT_PARTITION, ensure_line_total, is_missing_path, \
+    table_location
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -32,8 +33,9 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 def warehouse_sales_view(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Every stored fact row with product name, category name, date parts
     and month; rows whose keys match nothing keep NULLs. Uses the unified
-    star when present, the source A star otherwise; empty when neither
-    fact has been written."""
+    star when present, the source A star otherwise; raises when neither
+    fact has been written. ``order_year`` is the fact's partition column
+    when it has one (the order's year otherwise)."""
     unified = _read(spark, table_location(warehouse_dir, "unified_fact"))
     if unified is not None:
         fact = ensure_line_total(unified)
@@ -54,9 +56,11 @@ def warehouse_sales_view(spark: SparkSession, warehouse_dir: str) -> DataFrame:
         time = spark.read.parquet(table_location(warehouse_dir, "dim_time"))
     time = time.select("time_key", "date", "year", "month",
                        month_start_of(F.col("year"), F.col("month")).alias("year_month"))
+    partition = F.col(FACT_PARTITION) if FACT_PARTITION in fact.columns else F.col("year")
     view = fact.join(products, "product_key", "left").join(time, "time_key", "left")
     return view.select("customer_key", "product_key", "product_name", "category_name", "date",
                        "year", "month", "year_month",
+                       partition.cast("int").alias(FACT_PARTITION),
                        F.col("quantity").cast("double").alias("quantity"),
                        F.col("unit_price").cast("double").alias("unit_price"),
                        F.col("discount").cast("double").alias("discount"),
@@ -66,12 +70,16 @@ def warehouse_sales_view(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def warehouse_slice(view: DataFrame, year: int | None = None, categories: Sequence[str] = (),
                     products: Sequence[str] = ()) -> DataFrame:
     """The dashboard's filter over a warehouse view: one year (the latest
-    by default), then the category and product lists when non-empty."""
+    by default), then the category and product lists when non-empty. The
+    year is matched on the fact's partition column, so only that year's
+    folder is read. The latest year is looked up first: the maximum of a
+    partition column needs no data column, only the file listing and
+    footers, and the single number it returns lets the main query prune."""
     if year is None:
-        latest = view.agg(F.max("year").alias("year"))
-        view = view.join(F.broadcast(latest), "year", "left_semi")
-    else:
-        view = view.where(F.col("year") == int(year))
+        year = view.agg(F.max(FACT_PARTITION)).first()[0]
+        if year is None:
+            return view.limit(0)
+    view = view.where(F.col(FACT_PARTITION) == int(year))
     if categories:
         view = view.where(F.col("category_name").isin(list(categories)))
     if products:

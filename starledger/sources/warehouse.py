@@ -24,13 +24,30 @@ def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def warehouse_write(df: DataFrame, root: str, name: str) -> str:
-    """Write one table, replacing an earlier version; returns its path."""
+def warehouse_write(df: DataFrame, root: str, name: str,
+                    partition_by: Sequence[str] = ()) -> str:
+    """Write one table, replacing an earlier version; returns its path.
+    With ``partition_by`` the files are laid out in one folder per value,
+    so filters on those columns skip whole folders when read."""
     path = table_location(root, name)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
+#: Partition column of the stored facts: the calendar year of the order.
+FACT_PARTITION = "order_year"
+
+
+def with_order_year(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Add the order's year (from the time dimension) as the partition
+    column of a stored fact; undated rows get NULL."""
+    years = dim_time.select("time_key", F.col("year").alias(FACT_PARTITION))
+    return fact.join(years, "time_key", "left")
+
+
 def warehouse_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table back."""
     return spark.read.parquet(table_location(root, name))
@@ -89,6 +106,7 @@ FACT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
 def load_fact_with_fallback(spark: SparkSession, unified_path: str, base_path: str
                             ) -> DataFrame:
     """The fact a report should use: the unified fact when it has been
-    written, otherwise the source A fact, otherwise an empty fact."""
+    written, otherwise the source A fact, otherwise an empty fact. Only the
+    fact's own columns are returned (not the storage partition column)."""
     fact = ensure_line_total(scan_first_available(spark, [unified_path, base_path], FACT_SCHEMA))
     return fact.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA])

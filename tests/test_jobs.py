@@ -174,3 +174,15 @@ def test_dashboard_over_the_loaded_warehouse(spark, data_dir, scratch_dir):
                 .collect()}
     assert monthly.keys() == expected.keys()
     assert all(monthly[m] == pytest.approx(expected[m]) for m in expected)
+
+
+def test_stored_fact_is_pruned_by_year(spark, data_dir, scratch_dir):
+    from starledger.plans.warehouse_views import warehouse_sales_kpis
+    source = os.path.join(data_dir, "sf0.001")
+    jobs.refresh_warehouse(spark, source, scratch_dir).collect()
+    assert any(name.startswith("order_year=")
+               for name in os.listdir(os.path.join(scratch_dir, "fact_order")))
+    for year in (None, 2021):
+        df = warehouse_sales_kpis(spark, scratch_dir, year=year)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "(order_year" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
