@@ -186,3 +186,13 @@ def test_stored_fact_is_pruned_by_year(spark, data_dir, scratch_dir):
         df = warehouse_sales_kpis(spark, scratch_dir, year=year)
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "(order_year" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_command_line(spark, data_dir, scratch_dir, capsys):
+    from starledger.__main__ import main
+    source = os.path.join(data_dir, "sf0.001")
+    assert main(["refresh", "--source", source, "--warehouse", scratch_dir]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert int(printed["fact_order"]) == spark.read.parquet(
+        os.path.join(source, "order_lines.parquet")).count()
+    assert main(["snapshot", "--source", source, "--dump", os.path.join(scratch_dir, "d")]) == 0
