@@ -1,7 +1,13 @@
 """Reusable DataFrame operators."""
 
 from starledger.operators.columns import conform_names, project_columns, project_existing
-from starledger.operators.joins import broadcast_if_small, first_key_per_id, lookup
+from starledger.operators.joins import (
+    broadcast_if_small,
+    first_key_per_id,
+    hot_keys,
+    lookup,
+    salted_join,
+)
 from starledger.operators.keys import dense_keys, has_at_most
 from starledger.operators.kpis import headline_figures
 from starledger.operators.ranking import best_name, top_k, with_share
@@ -20,6 +26,6 @@ __all__ = [
     "conform_names", "project_columns", "project_existing",
     "best_name", "broadcast_if_small", "dense_keys", "fill_month_gaps", "first_key_per_id",
     "forecast_growth", "forecast_linear", "growth_fit", "has_at_most", "headline_figures",
-    "lookup", "top_k",
+    "hot_keys", "lookup", "salted_join", "top_k",
     "trend_fit", "validate_horizon", "validate_method", "with_growth", "with_share",
 ]

@@ -48,6 +48,41 @@ def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column,
     return fact.join(dim, on, how)
 
 
+def hot_keys(fact: DataFrame, key: str, min_share: float) -> DataFrame:
+    """Keys holding at least ``min_share`` of ``fact``'s rows. Counting
+    combines map-side, and at most ``1 / min_share`` keys qualify, so the
+    result is small enough to broadcast whatever the input size. The row
+    total is fetched first as a single number."""
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must be in (0, 1]")
+    threshold = fact.count() * min_share
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") >= F.lit(threshold)).select(key)
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame, salts: int = 16,
+                how: str = "left") -> DataFrame:
+    """Equi-join on ``key`` that splits the rows of hot keys over ``salts``
+    tasks. Fact rows of a hot key get a salt from a hash of the whole row
+    (deterministic, so a recomputed task sends each row to the same place);
+    the dimension's rows for hot keys are copied once per salt; every other
+    key keeps salt 0. ``hot`` lists the hot keys (see :func:`hot_keys`) and
+    must be small. For sessions without adaptive skew handling, or when
+    the skew must be split regardless of shuffle statistics."""
+    flagged = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
+    salted_fact = (fact.join(flagged, key, "left")
+                   .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts)))
+                               .otherwise(F.lit(0)).cast("int"))
+                   .drop("_hot"))
+    all_salts = F.sequence(F.lit(0), F.lit(salts - 1))
+    salted_dim = (dim.join(flagged, key, "left")
+                  .withColumn("_salt", F.explode(F.when(F.col("_hot"), all_salts)
+                                                 .otherwise(F.array(F.lit(0)))))
+                  .drop("_hot"))
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+
+
 def first_key_per_id(dim: DataFrame, natural: str, key: str) -> DataFrame:
     """One row per natural id with its smallest surrogate key, for
     dimensions that may hold copies of a member; joining on it can never

@@ -79,3 +79,17 @@ def test_dense_keys_are_positions_under_any_partitioning(spark, values, parts):
         rows = dense_keys(df, ["k"], "key", local_limit=limit).orderBy("key").collect()
         assert [r.key for r in rows] == list(range(1, len(values) + 1))
         assert [r.k for r in rows] == expected
+
+
+def test_salted_join_equals_plain_join_on_a_hot_key(spark):
+    from starledger.operators.joins import hot_keys, salted_join
+    # one key holds half of the rows, and some rows repeat exactly
+    fact = spark.createDataFrame(
+        [(7 if i % 2 else i % 11, i % 5) for i in range(400)] + [(7, 1)] * 20,
+        "k int, v int")
+    dim = spark.createDataFrame([(k, f"name{k}") for k in range(10)], "k int, name string")
+    hot = hot_keys(fact, "k", 0.3)
+    assert [r.k for r in hot.collect()] == [7]
+    salted = salted_join(fact, dim, "k", hot, salts=8)
+    plain = fact.join(dim, "k", "left")
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
