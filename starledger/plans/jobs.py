@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,8 +28,8 @@ from starledger.schemas import BACK_OFFICE_TABLES, SOURCE_A_TABLES, SOURCE_SCHEM
 from starledger.session import default_output_dir, run_concurrently
 from starledger.sources.csv import csv_scan, csv_sink
 from starledger.sources.tables import SourceTables, read_source
-from starledger.sources.warehouse import FACT_PARTITION, manifest, warehouse_scan, \
-    warehouse_write, with_order_year
+from starledger.sources.warehouse import FACT_PARTITION, is_missing_path, manifest, \
+    warehouse_scan, warehouse_write, with_order_year
 
 STAR_TABLES = ("dim_customer", "dim_product", "dim_employee", "dim_shipper", "dim_category",
                "dim_time", "fact_order")
@@ -101,7 +102,12 @@ def discover_tables(spark: SparkSession, source_dir: str, prefix: str) -> list[s
     ``prefix`` (a table is a ``<name>.parquet`` file or folder). Files are
     listed by Spark; only the distinct table names reach the driver."""
     root = source_dir.rstrip("/")
-    listing = spark.read.format("binaryFile").load(f"{root}/{prefix}*").select("path")
+    try:
+        listing = spark.read.format("binaryFile").load(f"{root}/{prefix}*").select("path")
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return []
+        raise
     pattern = rf".*/({prefix}[^/]+)(/.*)?$"
     names = (listing.select(F.regexp_extract("path", pattern, 1).alias("name"))
              .where(F.col("name") != "").distinct().collect())

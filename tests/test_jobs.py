@@ -196,3 +196,10 @@ def test_command_line(spark, data_dir, scratch_dir, capsys):
     assert int(printed["fact_order"]) == spark.read.parquet(
         os.path.join(source, "order_lines.parquet")).count()
     assert main(["snapshot", "--source", source, "--dump", os.path.join(scratch_dir, "d")]) == 0
+
+
+def test_discovery_without_matching_tables(spark, tmp_path):
+    source = write_sources(spark, str(tmp_path / "src"))
+    assert jobs.discover_tables(spark, source, "nothing_") == []
+    assert jobs.snapshot_backoffice_tables(spark, str(tmp_path / "empty"),
+                                           str(tmp_path / "dump")).count() == 0
