@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.expressions import NO_PRODUCT_LABEL, month_start_of
 from starledger.operators.kpis import headline_figures
+from starledger.operators.ranking import top_k, with_share
 from starledger.sources.warehouse import FACT_PARTITION, ensure_line_total, is_missing_path, \
     table_location
 
@@ -103,3 +104,32 @@ def warehouse_revenue_by_month(spark: SparkSession, warehouse_dir: str) -> DataF
     view = warehouse_sales_view(spark, warehouse_dir)
     return (view.where(F.col("year_month").isNotNull()).groupBy("year_month")
                 .agg(F.coalesce(F.sum("line_total"), F.lit(0.0)).alias("revenue")))
+
+
+def _lines(spark: SparkSession, warehouse_dir: str, year, categories, products,
+           sliced: bool) -> DataFrame:
+    view = warehouse_sales_view(spark, warehouse_dir)
+    if sliced or year is not None or categories or products:
+        return warehouse_slice(view, year, categories, products)
+    return view
+
+
+def warehouse_top_products(spark: SparkSession, warehouse_dir: str, n: int = 10,
+                           year: int | None = None, categories: Sequence[str] = (),
+                           products: Sequence[str] = (), sliced: bool = False) -> DataFrame:
+    """The ``n`` best-selling product names of the loaded fact (all time,
+    or a slice), ties broken by name."""
+    lines = _lines(spark, warehouse_dir, year, categories, products, sliced)
+    named = (lines.where(F.col("product_name").isNotNull()).groupBy("product_name")
+             .agg(F.coalesce(F.sum("line_total"), F.lit(0.0)).alias("revenue")))
+    return top_k(named, "revenue", "product_name", n).select("rank", "product_name", "revenue")
+
+
+def warehouse_category_share(spark: SparkSession, warehouse_dir: str,
+                             year: int | None = None, categories: Sequence[str] = (),
+                             products: Sequence[str] = (), sliced: bool = False) -> DataFrame:
+    """Each category's share of categorised revenue in the loaded fact."""
+    lines = _lines(spark, warehouse_dir, year, categories, products, sliced)
+    amounts = (lines.where(F.col("category_name").isNotNull()).groupBy("category_name")
+               .agg(F.coalesce(F.sum("line_total"), F.lit(0.0)).alias("revenue")))
+    return with_share(amounts, "revenue")

@@ -174,6 +174,12 @@ def test_dashboard_over_the_loaded_warehouse(spark, data_dir, scratch_dir):
                 .collect()}
     assert monthly.keys() == expected.keys()
     assert all(monthly[m] == pytest.approx(expected[m]) for m in expected)
+    from starledger.plans.warehouse_views import warehouse_category_share, warehouse_top_products
+    top = [(r.rank, r.product_name) for r in warehouse_top_products(spark, scratch_dir).collect()]
+    assert top == [(r.rank, r.product_name)
+                   for r in unify.unified_top_products(spark, source).collect()]
+    shares = warehouse_category_share(spark, scratch_dir).collect()
+    assert sum(r.share for r in shares) == pytest.approx(1.0)
 
 
 def test_stored_fact_is_pruned_by_year(spark, data_dir, scratch_dir):
