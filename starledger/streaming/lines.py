@@ -113,11 +113,14 @@ def source_b_envelopes(spark: SparkSession, source_dir: str, max_files: int | No
 @dataclass
 class LineHeaderJoin:
     """The stateful per-batch join. ``root`` holds the header store, the
-    waiting lines, the monthly partial sums and the output table."""
+    waiting lines, the monthly partial sums and the output table. With
+    ``keep_lines`` off only the monthly partial sums are kept (lines whose
+    header never comes have no month, so they never count)."""
 
     spark: SparkSession
     root: str
     buckets: int = DEFAULT_BUCKETS
+    keep_lines: bool = True
 
     @property
     def output_path(self) -> str:
@@ -157,7 +160,8 @@ class LineHeaderJoin:
             joined = candidates.join(store, [*KEY, "_bucket"], "left").persist()
             try:
                 found = joined.where(F.col("_found").isNotNull()).drop("_found", "_bucket")
-                found.write.mode("overwrite").parquet(self._path("lines", batch_id))
+                if self.keep_lines:
+                    found.write.mode("overwrite").parquet(self._path("lines", batch_id))
                 (joined.where(F.col("_found").isNull())
                        .select(*KEY, *[n for n, _ in LINE_FIELDS], "_bucket")
                        .write.mode("overwrite").parquet(self._path("waiting", batch_id)))
@@ -180,6 +184,8 @@ class LineHeaderJoin:
 
     def finish(self) -> None:
         """Write the lines whose header never arrived, header fields NULL."""
+        if not self.keep_lines:
+            return
         last = self.last_batch()
         waiting = self._read_or_none(self._path("waiting", last)) if last is not None else None
         if waiting is None:
@@ -262,8 +268,9 @@ def stream_revenue_by_month(spark: SparkSession, source_dir: str, root: str | No
     count in their own order month. The result adds up the per-batch
     partial sums."""
     lines, headers = source_a_envelopes(spark, source_dir, max_files_per_trigger)
-    job = run_line_stream(spark, [lines, headers],
-                          _stream_root(spark, source_dir, "monthly", root))
+    target = _stream_root(spark, source_dir, "monthly", root).rstrip("/")
+    job = run_line_stream(spark, [lines, headers], target,
+                          job=LineHeaderJoin(spark, target, keep_lines=False))
     return (job.monthly().groupBy("year_month")
                .agg(F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(38,8)"))
                     .cast("double").alias("revenue")))
