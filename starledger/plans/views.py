@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.expressions import exact_line_total, month_start, year_range_filter
-from starledger.operators.joins import lookup
+from starledger.operators.joins import hot_keys, lookup, salted_join
 from starledger.operators.keys import dense_keys
 from starledger.sources.tables import SourceTables
 
@@ -37,12 +37,24 @@ STAR_VIEW_COLUMNS = ["order_id", "product_id", "customer_code", "company_name",
 class SalesModel:
     """Building blocks over the source A tables of one source folder."""
 
-    def __init__(self, src: SourceTables):
+    def __init__(self, src: SourceTables, hot_share: float | None = None):
+        """``hot_share``: when set, row-level joins of lines to orders and
+        products split the keys holding at least that share of the lines
+        over several tasks (salted joins) instead of relying on adaptive
+        skew handling."""
         self.src = src
+        self.hot_share = hot_share
 
     @classmethod
-    def open(cls, spark: SparkSession, source_dir: str) -> "SalesModel":
-        return cls(SourceTables(spark, source_dir))
+    def open(cls, spark: SparkSession, source_dir: str,
+             hot_share: float | None = None) -> "SalesModel":
+        return cls(SourceTables(spark, source_dir), hot_share)
+
+    def _join_lines(self, lines: DataFrame, other: DataFrame, key: str) -> DataFrame:
+        """Left join of line rows to a one-row-per-key side."""
+        if self.hot_share is None:
+            return lookup(lines, other, key)
+        return salted_join(lines, other, key, hot_keys(lines, key, self.hot_share))
 
     # -- inputs ---------------------------------------------------------------------------
 
@@ -91,9 +103,9 @@ class SalesModel:
 
     def view(self) -> DataFrame:
         """The sales view, with the internal ``amount`` column."""
-        widened = self.lines().join(self.orders().drop("employee_id", "ship_via"),
-                                    "order_id", "left")
-        return lookup(widened, self.products(), "product_id")
+        widened = self._join_lines(self.lines(), self.orders().drop("employee_id", "ship_via"),
+                                   "order_id")
+        return self._join_lines(widened, self.products(), "product_id")
 
     def latest_year(self) -> DataFrame:
         """One row: the largest year of an order that has a line."""

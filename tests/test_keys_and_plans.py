@@ -93,3 +93,12 @@ def test_salted_join_equals_plain_join_on_a_hot_key(spark):
     salted = salted_join(fact, dim, "k", hot, salts=8)
     plain = fact.join(dim, "k", "left")
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_salted_sales_view_equals_the_plain_one(spark, data_dir):
+    from starledger.plans.views import SALES_VIEW_COLUMNS, SalesModel
+    source = os.path.join(data_dir, "odd")
+    plain = SalesModel.open(spark, source).view().select(*SALES_VIEW_COLUMNS)
+    salted = SalesModel.open(spark, source, hot_share=0.05).view().select(*SALES_VIEW_COLUMNS)
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    assert "_salt" in _plan(salted)
