@@ -247,9 +247,14 @@ ENRICHED_COLUMNS = ["order_id", "product_id", "customer_code", "employee_id", "s
                     "order_date", "quantity", "unit_price", "discount", "line_total"]
 
 
+#: Layout version of the stream state; a checkpoint written with another
+#: layout is never resumed by mistake, because the default folder differs.
+STATE_LAYOUT = "v1"
+
+
 def _stream_root(spark: SparkSession, source_dir: str, name: str, root: str | None) -> str:
     from starledger.session import default_output_dir
-    return root or default_output_dir(spark, source_dir, f"streams/{name}")
+    return root or default_output_dir(spark, source_dir, f"streams/{STATE_LAYOUT}/{name}")
 
 
 def stream_order_lines_enriched(spark: SparkSession, source_dir: str, root: str | None = None,
