@@ -97,8 +97,10 @@ def test_merge_counts_and_conserves_revenue(spark, data_dir, scratch_dir):
 
     assert counts["unified_dim_customer"] == rows("customer_master") + rows("bo_customers")
     assert counts["unified_dim_product"] == rows("product_master") + rows("bo_products")
-    assert counts["unified_dim_employee"] == rows("staff") + rows("bo_contacts", "list = 'employee'")
-    assert counts["unified_dim_shipper"] == rows("carriers") + rows("bo_contacts", "list = 'shipper'")
+    employees = rows("bo_contacts", "list = 'employee'")
+    shippers = rows("bo_contacts", "list = 'shipper'")
+    assert counts["unified_dim_employee"] == rows("staff") + employees
+    assert counts["unified_dim_shipper"] == rows("carriers") + shippers
     assert counts["unified_fact"] == rows("order_lines") + rows("bo_order_lines")
     fact = warehouse_scan(spark, scratch_dir, "unified_fact")
     total = fact.agg(F.sum("line_total")).first()[0]
