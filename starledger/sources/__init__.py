@@ -1,6 +1,25 @@
 """Readers and writers: declared-schema source tables, CSV staging files,
 JDBC tables and the warehouse's stored tables."""
 
-from starledger.sources.tables import MissingColumnError, SourceTables, conform, read_source
+from starledger.sources.csv import csv_scan, csv_sink
+from starledger.sources.jdbc import jdbc_scan, jdbc_source_tables, jdbc_write, list_jdbc_tables
+from starledger.sources.tables import (
+    MissingColumnError,
+    SourceTables,
+    conform,
+    preview_source_rows,
+    read_source,
+)
+from starledger.sources.warehouse import (
+    load_fact_with_fallback,
+    scan_first_available,
+    warehouse_scan,
+    warehouse_write,
+)
 
-__all__ = ["MissingColumnError", "SourceTables", "conform", "read_source"]
+__all__ = [
+    "MissingColumnError", "SourceTables", "conform", "csv_scan", "csv_sink", "jdbc_scan",
+    "jdbc_source_tables", "jdbc_write", "list_jdbc_tables", "load_fact_with_fallback",
+    "preview_source_rows", "read_source", "scan_first_available", "warehouse_scan",
+    "warehouse_write",
+]
