@@ -7,6 +7,8 @@ import datetime as dt
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starledger.functions.expressions import normalize_int, parse_order_date
@@ -82,3 +84,20 @@ def test_refresh_from_a_relational_source(spark, data_dir, scratch_dir):
         a = warehouse_scan(spark, os.path.join(scratch_dir, "db"), name)
         b = warehouse_scan(spark, os.path.join(scratch_dir, "files"), name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.characters(
+    blacklist_categories=("Cs",), blacklist_characters="\x00\u0001"), max_size=40)),
+    min_size=1, max_size=30))
+def test_csv_staging_round_trip_of_random_text(spark, values):
+    # random text made up for the test: quotes, separators, line breaks, edge spaces
+    import tempfile
+    from pyspark.sql import types as T
+    from starledger.sources.csv import csv_sink
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
+    df = spark.createDataFrame(list(enumerate(values)), schema)
+    path = tempfile.mkdtemp(prefix="run-csv-") + "/t"
+    csv_sink(df.repartition(3), path)
+    back = sorted(tuple(r) for r in csv_scan(spark, path, schema).collect())
+    assert back == sorted(enumerate(values))
