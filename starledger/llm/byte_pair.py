@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -240,3 +241,13 @@ def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vocabulary_path(folder: str | None = None) -> str:
+    """The rank file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token counts and digests of every document."""
+    return token_digests(spark.read.parquet(f"{source_dir}/documents.parquet"), vocabulary_path())

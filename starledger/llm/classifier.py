@@ -199,6 +199,22 @@ def _columns(docs: DataFrame) -> DataFrame:
         for name, kind in kinds.items()))
 
 
+def _probabilities(part: pa.RecordBatch, model: CoTrained | None) -> np.ndarray:
+    """Per text the probability of being good, by both views and by each alone."""
+    distinct, style = _text_view(part.column("text"))
+    empty = np.array([not len(d) for d in distinct], bool)
+    if model is None:
+        return np.repeat(np.where(empty, 0.0, 1.0)[:, None], 3, axis=1)
+    metadata = pd.DataFrame({
+        name: part.column(name).to_pandas() if name in part.schema.names else None
+        for name in ("source", "lang", "n_chars")}, index=range(part.num_rows))
+    logits = np.clip(np.column_stack([
+        _logit(np.hstack([_has_words(distinct, model.words), style]), model.text),
+        _logit(_metadata_view(metadata), model.metadata)]), -20, 20)
+    logits = np.column_stack([_logit(logits, model.combined), logits])
+    return np.where(empty[:, None], 0, 1 / (1 + np.exp(-logits)))
+
+
 def score_quality(docs: DataFrame, model: CoTrained | None) -> DataFrame:
     """doc_id, the probability of being good (``score``), both views' own scores
     and ``kept`` (at least one half) for every row. Null and empty texts score 0
@@ -206,23 +222,10 @@ def score_quality(docs: DataFrame, model: CoTrained | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            for piece in slices(batch, "text"):
-                distinct, style = _text_view(piece.column("text"))
-                empty = np.array([not len(d) for d in distinct], bool)
-                result = np.where(empty, 0.0, 1.0)
-                parts = [result, result]
-                if model is not None:
-                    logits = np.column_stack([
-                        _logit(np.hstack([_has_words(distinct, model.words), style]), model.text),
-                        _logit(_metadata_view(piece.select(["source", "lang", "n_chars"])
-                                              .to_pandas()), model.metadata)])
-                    logits = np.clip(logits, -20, 20)
-                    result = np.where(empty, 0, 1 / (1 + np.exp(-_logit(logits, model.combined))))
-                    parts = [1 / (1 + np.exp(-column)) for column in logits.T]
+            for part in slices(batch, "text"):
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), pa.array(result), *map(pa.array, parts)],
+                    [part.column("doc_id"), *map(pa.array, _probabilities(part, shared.value).T)],
                     names=["doc_id", "score", "text_score", "metadata_score"])
 
     scored = _columns(docs).mapInArrow(
@@ -230,6 +233,18 @@ def score_quality(docs: DataFrame, model: CoTrained | None) -> DataFrame:
     return scored.withColumn("kept", F.col("score") >= 0.5)
 
 
+def keep_good(docs: DataFrame, model: CoTrained | None, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score at least ``least``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(_probabilities(part, shared.value)[:, 0] >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def good_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored labels as one: good is of quality and not toxic."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
