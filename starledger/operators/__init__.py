@@ -2,13 +2,12 @@
 
 from starledger.operators.columns import conform_names, project_columns, project_existing
 from starledger.operators.joins import (
-    broadcast_if_small,
     first_key_per_id,
     hot_keys,
     lookup,
     salted_join,
 )
-from starledger.operators.keys import dense_keys, has_at_most
+from starledger.operators.keys import dense_keys
 from starledger.operators.kpis import headline_figures
 from starledger.operators.ranking import best_name, top_k, with_share
 from starledger.operators.series import (
@@ -24,8 +23,8 @@ from starledger.operators.series import (
 
 __all__ = [
     "conform_names", "project_columns", "project_existing",
-    "best_name", "broadcast_if_small", "dense_keys", "fill_month_gaps", "first_key_per_id",
-    "forecast_growth", "forecast_linear", "growth_fit", "has_at_most", "headline_figures",
+    "best_name", "dense_keys", "fill_month_gaps", "first_key_per_id",
+    "forecast_growth", "forecast_linear", "growth_fit", "headline_figures",
     "hot_keys", "lookup", "salted_join", "top_k",
     "trend_fit", "validate_horizon", "validate_method", "with_growth", "with_share",
 ]

@@ -4,14 +4,13 @@ A dimension key is the position 1..N of a row in the order of its natural
 key, so keys are dense, distinct and do not depend on how the input is
 partitioned or how often the job reruns.
 
-Small inputs are numbered with one ``row_number`` window. A global window
-runs in a single task, so inputs above ``local_limit`` rows take the
-distributed path instead: range-partition on the order columns, checkpoint
-so that both passes below see the same layout (range bounds come from a
-sample and may differ between two executions of the same plan), count rows
-per range, and add each range's running offset to a per-range
-``row_number``. The offsets table has one row per range, a size bounded by
-the number of shuffle partitions, so broadcasting it is safe.
+Inputs that are small by nature (a calendar, the carriers) are numbered with
+one window. All others are range-partitioned on the order columns and
+checkpointed, so that both passes below see the same layout (range bounds come
+from a sample and may differ between two executions of the same plan). The
+rows of each range are counted, and a range's running offset is added to the
+row's position in it. The offsets have one row per range, a size bounded by
+the number of shuffle partitions, so broadcasting them is safe.
 """
 
 from __future__ import annotations
@@ -23,32 +22,20 @@ from pyspark.sql import functions as F
 
 from starledger.session import ensure_checkpoint_dir
 
-#: Rows up to which a single-task window is used.
-DEFAULT_LOCAL_LIMIT = 2_000_000
-
-
 def _as_cols(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Reads at most
-    ``max_rows + 1`` rows, so the check stays cheap on large inputs."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def dense_keys(df: DataFrame, order_by: Sequence[str | Column], key_name: str,
-               local_limit: int = DEFAULT_LOCAL_LIMIT, bounded: bool = False) -> DataFrame:
+               bounded: bool = False) -> DataFrame:
     """Add ``key_name`` = position 1..N of each row in ``order_by`` order
     (ascending, NULLs first, strings in binary order). Rows tying on
     ``order_by`` get consecutive keys in an unspecified order.
 
-    ``bounded`` declares the input small by nature (a calendar of order
-    dates, the categories, the carriers), which skips the row-count check;
-    otherwise a bounded count decides between the single window and the
-    distributed numbering."""
+    ``bounded`` declares that the input does not grow with the orders, so that
+    one task can number it."""
     order = _as_cols(order_by)
-    if bounded or has_at_most(df, local_limit):
+    if bounded:
         window = Window.orderBy(*order)
         return df.withColumn(key_name, F.row_number().over(window).cast("long"))
     return _dense_keys_by_range(df, order, key_name)

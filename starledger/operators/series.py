@@ -37,17 +37,20 @@ def validate_method(method: str) -> str:
 def fill_month_gaps(monthly: DataFrame, by: Sequence[str] = (), month: str = "year_month",
                     value: str = "revenue") -> DataFrame:
     """Every month from each series' own first to last month, with
-    ``period`` = 0, 1, ... and ``value`` 0 for months without data.
-    Series keys must be non-null."""
+    ``period`` = 0, 1, ... and ``value`` 0 for months without data. Each
+    month is followed by the empty months up to the next one, so the input
+    is computed once."""
     by = list(by)
-    bounds = monthly.groupBy(*by).agg(F.min(month).alias("_first"), F.max(month).alias("_last"))
-    grid = bounds.select(
-        *by, F.posexplode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH")))
-              .alias("period", month))
+    series = Window.partitionBy(*by).orderBy(month)
+    upto = F.coalesce(F.add_months(F.lead(month).over(series), -1), F.col(month))
+    first = F.first(month).over(series)
+    spread = monthly.withColumns({"_first": first, "_upto": upto}).withColumn(
+        "_month", F.explode(F.sequence(month, "_upto", F.expr("INTERVAL 1 MONTH"))))
+    period = ((F.year("_month") - F.year("_first")) * 12 + F.month("_month") - F.month("_first"))
     zero = F.lit(0).cast(monthly.schema[value].dataType)
-    return (grid.join(monthly, [*by, month], "left")
-                .select(*by, month, F.col("period").cast("int").alias("period"),
-                        F.coalesce(F.col(value), zero).alias(value)))
+    own = F.when(F.col("_month") == F.col(month), F.col(value))
+    return spread.select(*by, F.col("_month").alias(month), period.cast("int").alias("period"),
+                         F.coalesce(own, zero).alias(value))
 
 
 def with_growth(filled: DataFrame, by: Sequence[str] = (), month: str = "year_month",

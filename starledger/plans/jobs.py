@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from starledger.functions.expressions import exact_line_total
 from starledger.operators.ranking import top_k
-from starledger.plans.reports import KPI_METRICS, kpi_report_of
+from starledger.plans.reports import kpi_report_of
 from starledger.plans.star import DIMENSION_COLUMNS, StarBuilder, build_fact_order, \
     resolve_order_keys
 from starledger.plans.unify import UNIFIED_DIMENSIONS, UnifiedBuilder
@@ -232,7 +232,8 @@ def publish_report_assets(spark: SparkSession, source_dir: str, warehouse_dir: s
     per_customer = star.groupBy("year", "company_name").agg(
         F.sum("amount").alias("amount"), F.sum("discount").alias("discount_sum"),
         F.count("discount").alias("discount_n"))
-    kpis = kpi_report_of(per_customer)
+    kpis = spark.createDataFrame(kpi_report_of(per_customer).collect(),  # three rows
+                                 "position int, metric string, value string")
     (kpis.repartition(1).sortWithinPartitions("position")
          .select(F.concat_ws(" = ", "metric", F.coalesce("value", F.lit(""))).alias("line"))
          .write.mode("overwrite").text(f"{out}/kpis"))
@@ -245,12 +246,7 @@ def publish_report_assets(spark: SparkSession, source_dir: str, warehouse_dir: s
     best = top_k(named, "amount", "product_name", 10) \
         .select("rank", "product_name", F.col("amount").cast("double").alias("revenue"))
     csv_sink(best.coalesce(1), f"{out}/top_products")
-    lines = spark.read.text(f"{out}/kpis")
-    parsed = lines.select(F.split("value", " = ", 2).alias("p"))
-    metric_order = F.array_position(F.array(*[F.lit(m) for m in KPI_METRICS]), F.col("p")[0])
-    return parsed.select(F.col("p")[0].alias("metric"),
-                         F.when(F.col("p")[1] != "", F.col("p")[1]).alias("value"),
-                         metric_order.alias("_pos")).orderBy("_pos").drop("_pos")
+    return kpis.orderBy("position").select("metric", "value")
 
 
 # -- the interactive dashboard ------------------------------------------------------------------

@@ -26,7 +26,10 @@ from starledger.operators.ranking import top_k
 from starledger.operators.series import validate_horizon, validate_method
 from starledger.plans.star import StarBuilder, build_dim_category, order_dates, with_date_parts
 from starledger.plans.views import SalesModel
+from starledger.session import default_output_dir
 from starledger.sources.tables import SourceTables
+from starledger.sources.warehouse import FACT_PARTITION, warehouse_scan, warehouse_write, \
+    with_order_year
 
 UNION_FACT_COLUMNS = ["time_key", "customer_key", "product_key", "employee_key", "shipper_key",
                       "quantity", "unit_price", "discount", "line_total", "order_id",
@@ -252,9 +255,15 @@ unified_dim_time = _unified("unified_dim_time")
 unified_dim_time.__doc__ = "Order dates of both systems; source A keys unchanged."
 
 
-def unified_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One conformed order-line fact over both systems."""
-    return UnifiedBuilder(SourceTables(spark, source_dir)).fact()
+def unified_fact(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+                 ) -> DataFrame:
+    """One conformed order-line fact over both systems, written to the
+    warehouse in place of an earlier one and read back."""
+    target = warehouse_dir or default_output_dir(spark, source_dir, "unified_fact")
+    builder = UnifiedBuilder(SourceTables(spark, source_dir))
+    warehouse_write(with_order_year(builder.fact(), builder.dim("unified_dim_time")), target,
+                    "unified_fact", partition_by=[FACT_PARTITION])
+    return warehouse_scan(spark, target, "unified_fact").drop(FACT_PARTITION)
 
 
 # -- reports over both systems --------------------------------------------------------------
@@ -271,7 +280,7 @@ def revenue_by_source_system(spark: SparkSession, source_dir: str) -> DataFrame:
     b = back_office_lines(src).agg(F.count(F.lit(1)).alias("lines"),
                                    F.coalesce(F.sum("line_total"), F.lit(0.0)).alias("revenue"))
     return a.select(F.lit("A").alias("source_system"), "lines", "revenue").unionByName(
-        b.select(F.lit("B").alias("source_system"), "lines", "revenue"))
+        b.select(F.lit("B").alias("source_system"), "lines", "revenue")).where("lines > 0")
 
 
 def _b_dated_orders(src: SourceTables) -> DataFrame:

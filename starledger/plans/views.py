@@ -181,8 +181,8 @@ def latest_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
     """Years, category names and product names offered by the dashboard's
     filters, each with its rank within its field. Each field is numbered
-    on its own with dense keys, so the product names (which grow with the
-    catalogue) are never ranked in a single task once they are many."""
+    on its own; years and categories are few by nature, product names grow
+    with the catalogue and are ranked by ranges."""
     model = SalesModel.open(spark, source_dir)
     years = (model.dated_orders().where(F.col("year").isNotNull())
              .select(F.col("year").cast("long").alias("_num")).distinct())
@@ -193,11 +193,11 @@ def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
     names = named.where(F.col("product_name").isNotNull()) \
         .select(F.col("product_name").alias("value")).distinct()
 
-    def ranked(df: DataFrame, field: str, order: str) -> DataFrame:
-        keyed = dense_keys(df, [order], "position")
+    def ranked(df: DataFrame, field: str, order: str, bounded: bool = True) -> DataFrame:
+        keyed = dense_keys(df, [order], "position", bounded)
         value = F.col("_num").cast("string") if order == "_num" else F.col("value")
         return keyed.select(F.lit(field).alias("field"), value.alias("value"),
                             F.col("position").cast("int").alias("position"))
 
     return ranked(years, "year", "_num").unionByName(ranked(categories, "category", "value")) \
-        .unionByName(ranked(names, "product", "value"))
+        .unionByName(ranked(names, "product", "value", bounded=False))

@@ -11,6 +11,8 @@ on read. Reads always take a declared schema, never an inferred one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,12 +33,8 @@ _COMMON = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-#: Read marker for a quoted empty field. The reader would otherwise turn
-#: ``""`` into NULL like an unquoted empty field, since both equal the
-#: NULL text; the marker keeps them apart and is mapped back to "".
-EMPTY_MARK = "\u0001empty\u0001"
 WRITE_OPTIONS = {**_COMMON, "lineSep": "\n"}
-READ_OPTIONS = {**_COMMON, "emptyValue": EMPTY_MARK, "multiLine": "true", "mode": "FAILFAST"}
+READ_OPTIONS = {**_COMMON, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -52,11 +50,15 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     Multi-line records cannot be split inside a file, so each file is read
     by one task; staging folders hold one file per writing task, which
     keeps the read parallel."""
+    # The reader would turn a quoted empty field into NULL like an unquoted one.
+    # A text drawn for this read keeps them apart and is mapped back to "".
+    empty = f"\u0001{uuid.uuid4()}"
+    options = {**READ_OPTIONS, "emptyValue": empty}
     if schema is None:
-        raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(path)
+        raw = spark.read.options(**options).option("inferSchema", "true").csv(path)
         schema = raw.schema
     else:
-        raw = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+        raw = spark.read.options(**options).schema(schema).csv(path)
     return raw.select(*[
-        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == empty, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema])

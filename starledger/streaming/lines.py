@@ -29,6 +29,7 @@ keeps the output exact.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -141,9 +142,27 @@ class LineHeaderJoin:
         schema = T.StructType([T.StructField(n, t) for n, t in fields])
         return self.spark.createDataFrame([], schema)
 
+    def _store_schema(self) -> T.StructType:
+        fields = [("source_system", T.StringType()), ("order_id", T.LongType()), *HEADER_FIELDS,
+                  ("batch", T.LongType()), ("_bucket", T.IntegerType())]
+        return T.StructType([T.StructField(n, t) for n, t in fields])
+
+    def _write_unmatched(self, waiting: DataFrame) -> None:
+        """Replace the output's lines without a header."""
+        waiting.select(*KEY, *[n for n, _ in LINE_FIELDS],
+                       *[F.lit(None).cast(t).alias(n) for n, t in HEADER_FIELDS]) \
+            .write.mode("overwrite").parquet(f"{self.root}/lines/batch=unmatched")
+
+    def _no_lines(self) -> DataFrame:
+        return self._empty([("source_system", T.StringType()), ("order_id", T.LongType())]
+                           + LINE_FIELDS)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if self.keep_lines:
+                # Lines given up by an earlier ``finish`` may find their header now.
+                self._write_unmatched(self._no_lines())
             headers = batch.where(F.col("kind") == "header") \
                 .select(*KEY, *[n for n, _ in HEADER_FIELDS], _bucket(self.buckets))
             (headers.write.mode("overwrite").partitionBy("_bucket")
@@ -154,7 +173,8 @@ class LineHeaderJoin:
                 if batch_id > 0 else None
             candidates = lines if waiting is None else lines.unionByName(waiting)
             needed = [row[0] for row in candidates.select("_bucket").distinct().collect()]
-            store = (self.spark.read.parquet(f"{self.root}/headers")
+            # The declared schema also reads a store without any header yet.
+            store = (self.spark.read.schema(self._store_schema()).parquet(f"{self.root}/headers")
                      .where((F.col("batch") <= batch_id) & F.col("_bucket").isin(needed))
                      .drop("batch").withColumn("_found", F.lit(True)))
             joined = candidates.join(store, [*KEY, "_bucket"], "left").persist()
@@ -171,31 +191,24 @@ class LineHeaderJoin:
                            .agg(F.sum("amount").alias("amount"),
                                 F.sum("line_total").alias("line_total")))
                 monthly.write.mode("overwrite").parquet(self._path("monthly", batch_id))
+                self.spark.range(1).write.mode("overwrite").parquet(self._path("done", batch_id))
             finally:
                 joined.unpersist()
         finally:
             batch.unpersist()
 
     def last_batch(self) -> int | None:
-        waiting = self._read_or_none(f"{self.root}/waiting")
-        if waiting is None:
-            return None
-        return waiting.select(F.max("batch")).first()[0]
+        """The newest finished batch; its waiting lines may well be none."""
+        done = self._read_or_none(f"{self.root}/done")
+        return None if done is None else done.select(F.max("batch")).first()[0]
 
     def finish(self) -> None:
         """Write the lines whose header never arrived, header fields NULL."""
         if not self.keep_lines:
             return
         last = self.last_batch()
-        waiting = self._read_or_none(self._path("waiting", last)) if last is not None else None
-        if waiting is None:
-            waiting = self._empty([("source_system", T.StringType()), ("order_id", T.LongType())]
-                                  + LINE_FIELDS)
-        if "_bucket" in waiting.columns:
-            waiting = waiting.drop("_bucket")
-        orphans = waiting.select(*KEY, *[n for n, _ in LINE_FIELDS],
-                                 *[F.lit(None).cast(t).alias(n) for n, t in HEADER_FIELDS])
-        orphans.write.mode("overwrite").parquet(f"{self.root}/lines/batch=unmatched")
+        self._write_unmatched(self._no_lines() if last is None else self.spark.read.schema(
+            self._no_lines().schema).parquet(self._path("waiting", last)))
 
     def lines(self) -> DataFrame:
         return self.spark.read.parquet(self.output_path).drop("batch")
@@ -247,14 +260,11 @@ ENRICHED_COLUMNS = ["order_id", "product_id", "customer_code", "employee_id", "s
                     "order_date", "quantity", "unit_price", "discount", "line_total"]
 
 
-#: Layout version of the stream state; a checkpoint written with another
-#: layout is never resumed by mistake, because the default folder differs.
-STATE_LAYOUT = "v1"
-
-
 def _stream_root(spark: SparkSession, source_dir: str, name: str, root: str | None) -> str:
+    """The folder of a stream's state: a new one for each run, unless the caller
+    names one to resume."""
     from starledger.session import default_output_dir
-    return root or default_output_dir(spark, source_dir, f"streams/{STATE_LAYOUT}/{name}")
+    return root or default_output_dir(spark, source_dir, f"streams/{name}-{uuid.uuid4()}")
 
 
 def stream_order_lines_enriched(spark: SparkSession, source_dir: str, root: str | None = None,

@@ -9,13 +9,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starledger.operators.keys import dense_keys
-from starledger.plans import reports, views
+from starledger.plans import forecast, reports, views
 
 
 def test_range_path_gives_the_same_dense_keys_as_one_window(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("k")).repartition(7)
-    by_window = dense_keys(df, ["k"], "key")
-    by_range = dense_keys(df, ["k"], "key", local_limit=10)
+    by_window = dense_keys(df, ["k"], "key", bounded=True)
+    by_range = dense_keys(df, ["k"], "key")
     expected = [(k, k + 1) for k in range(1000)]
     assert sorted(tuple(r) for r in by_window.collect()) == expected
     assert sorted(tuple(r) for r in by_range.collect()) == expected
@@ -23,7 +23,7 @@ def test_range_path_gives_the_same_dense_keys_as_one_window(spark):
 
 def test_range_path_keeps_ties_dense(spark):
     df = spark.createDataFrame([(v,) for v in "bbaccca"], "k string").repartition(3)
-    keys = sorted(r.key for r in dense_keys(df, ["k"], "key", local_limit=2).collect())
+    keys = sorted(r.key for r in dense_keys(df, ["k"], "key").collect())
     assert keys == list(range(1, 8))
 
 
@@ -59,14 +59,13 @@ def test_kpis_by_year_scan_the_lines_once(spark, data_dir):
     assert len(scans) == 1
 
 
-def test_size_checked_broadcast(spark):
-    from starledger.operators.joins import broadcast_if_small, lookup
-    small = spark.range(5).withColumnRenamed("id", "k")
-    fact = spark.range(100).select((F.col("id") % 7).alias("k"))
-    joined = lookup(fact, small.withColumn("hit", F.lit(True)), "k", max_broadcast_rows=10)
-    assert "BroadcastHashJoin" in _plan(joined)
-    assert joined.where("hit").count() == sum(1 for i in range(100) if i % 7 < 5)
-    assert broadcast_if_small(small, 3) is small
+def test_forecasts_scan_the_lines_once(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    for query in (forecast.forecast_by_product, forecast.forecast_linear):
+        plan = _plan(query(spark, source))
+        scans = [line for line in plan.split("\n")
+                 if "FileScan parquet" in line and "order_lines.parquet" in line]
+        assert len(scans) == 1
 
 
 @settings(max_examples=10, deadline=None)
@@ -75,8 +74,8 @@ def test_size_checked_broadcast(spark):
 def test_dense_keys_are_positions_under_any_partitioning(spark, values, parts):
     df = spark.createDataFrame([(v,) for v in values], "k int").repartition(parts)
     expected = sorted(values, key=lambda v: (v is not None, v if v is not None else 0))
-    for limit in (1_000_000, 2):
-        rows = dense_keys(df, ["k"], "key", local_limit=limit).orderBy("key").collect()
+    for bounded in (True, False):
+        rows = dense_keys(df, ["k"], "key", bounded).orderBy("key").collect()
         assert [r.key for r in rows] == list(range(1, len(values) + 1))
         assert [r.k for r in rows] == expected
 

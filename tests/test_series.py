@@ -1,12 +1,11 @@
-"""Forecast operators on hand-made monthly series, and against a pandas
-model on random series."""
+"""Forecast operators on hand-made monthly series, and against closed
+forms on random series."""
 
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
-import numpy as np
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -65,27 +64,25 @@ def test_horizon_is_validated(bad):
         S.validate_horizon(bad)
 
 
-def _pandas_model(values, horizon):
-    y = np.asarray(values, dtype=float)
-    x = np.arange(len(y))
-    if len(y) > 1:
-        a, b = np.polyfit(x, y, 1)
-    else:
-        a, b = 0.0, y[0]
-    linear = np.maximum(a * np.arange(len(y), len(y) + horizon) + b, 0)
-    pct = pd.Series(y).pct_change().replace([np.inf, -np.inf], 0).fillna(0)
-    g, last, growth = pct.mean(), y[-1], []
-    for _ in range(horizon):
-        last = last * (1 + g)
-        growth.append(max(0.0, last))
-    return list(linear), growth
+def _closed_form(values, horizon):
+    """Both forecasts in exact fractions, from the normal equations of the
+    trend line and from the mean of the monthly growth rates."""
+    n = len(values)
+    mean_at, mean_value = Fraction(n - 1, 2), Fraction(sum(values), n)
+    spread = sum((at - mean_at) ** 2 for at in range(n))
+    slope = sum((at - mean_at) * v for at, v in enumerate(values)) / spread if n > 1 else 0
+    line = [mean_value + slope * (n - 1 + h - mean_at) for h in range(1, horizon + 1)]
+    rates = [Fraction(new - old, old) for old, new in zip(values, values[1:]) if old]
+    factor = 1 + sum(rates, Fraction(0)) / n
+    return ([max(0.0, float(v)) for v in line],
+            [max(0.0, float(values[-1] * factor ** h)) for h in range(1, horizon + 1)])
 
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.integers(min_value=0, max_value=10_000), min_size=1, max_size=30),
        st.integers(min_value=1, max_value=24))
-def test_matches_pandas_model(spark, values, horizon):
-    linear, growth = _pandas_model(values, horizon)
+def test_matches_the_closed_forms(spark, values, horizon):
+    linear, growth = _closed_form(values, horizon)
     assert _forecast(spark, values, "linear", horizon=horizon) == pytest.approx(
         linear, rel=1e-6, abs=1e-4)
     assert _forecast(spark, values, "growth", horizon=horizon) == pytest.approx(

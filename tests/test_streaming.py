@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from starledger.plans import reports
 from starledger.plans.views import SalesModel
+from starledger.schemas import SOURCE_SCHEMAS
 from starledger.streaming import lines as S
+from tests.builders import dec, ts, write_sources
 
 
 @pytest.fixture()
@@ -97,3 +99,58 @@ def test_continuous_trigger(spark, split_source, tmp_path):
         query.stop()
     job.finish()
     _same(job.lines().select(*S.ENRICHED_COLUMNS), _expected_enriched(spark, source))
+
+
+def _order(order_id, day):
+    return {"order_id": order_id, "customer_code": "C1", "order_date": ts(day),
+            "entered_at": ts(day)}
+
+
+def _line(order_id, price):
+    return {"order_id": order_id, "product_id": 1, "unit_price": dec(price), "quantity": 1,
+            "discount": dec("0")}
+
+
+def _add(spark, folder, table, rows):
+    schema = SOURCE_SCHEMAS[table]
+    spark.createDataFrame([tuple(row.get(f.name) for f in schema) for row in rows], schema) \
+        .coalesce(1).write.mode("append").parquet(os.path.join(folder, f"{table}.parquet"))
+
+
+def test_headers_that_come_late_are_joined_once(spark, tmp_path):
+    source, root = str(tmp_path / "src"), str(tmp_path / "state")
+    _add(spark, source, "order_headers", [])
+    _add(spark, source, "order_lines", [_line(1, "10"), _line(2, "20")])
+
+    def load():
+        table = S.stream_order_lines_enriched(spark, source, root)
+        return sorted((r.order_id, r.order_date is not None) for r in table.collect())
+
+    assert load() == [(1, False), (2, False)]
+    _add(spark, source, "order_headers", [_order(1, "2020-01-10")])
+    assert load() == [(1, True), (2, False)]
+    _add(spark, source, "order_headers", [_order(2, "2020-02-10")])
+    assert load() == [(1, True), (2, True)]
+    assert load() == [(1, True), (2, True)]
+
+
+def test_a_given_up_line_never_stands_twice(spark, tmp_path):
+    source, root = str(tmp_path / "src"), str(tmp_path / "state")
+    _add(spark, source, "order_headers", [])
+    _add(spark, source, "order_lines", [_line(1, "10")])
+    S.stream_order_lines_enriched(spark, source, root)
+    _add(spark, source, "order_headers", [_order(1, "2020-01-10")])
+    query, job = S.start_line_stream(spark, list(S.source_a_envelopes(spark, source)), root)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.lines().count() == 1
+
+
+def test_a_replaced_extract_is_read_anew(spark, tmp_path):
+    for price in ("10", "50"):
+        source = write_sources(spark, str(tmp_path / "src"), order_lines=[_line(1, price)],
+                               order_headers=[_order(1, "2020-01-10")])
+        assert [r.revenue for r in S.stream_revenue_by_month(spark, source).collect()] == [
+            float(price)]
