@@ -32,8 +32,8 @@ NO_MERGE = np.iinfo(np.int32).max
 #: Pieces above this many bytes are merged one by one with a heap, whose cost
 #: grows with n log n instead of the square of the length.
 MATRIX_BYTES = 192
-CACHED_PIECES = 300_000
-SLICE_CHARS = 2_000_000
+CACHED_PIECES = 150_000
+SLICE_CHARS = 1_000_000
 
 
 class PairTable:
@@ -74,13 +74,17 @@ class PairTable:
         return ranks
 
 
+def read_ranks(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of every token id."""
+    return {int(rank): base64.b64decode(token)
+            for token, rank in (line.split() for line in rank_file.splitlines() if line)}
+
+
 class BytePairEncoder:
-    """Encodes and decodes with one rank file (lines of base64 token and rank)."""
+    """Encodes with one rank file (lines of base64 token and rank)."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
-        self.ids = {base64.b64decode(token): int(rank)
-                    for token, rank in (line.split() for line in rank_file.splitlines() if line)}
-        self.tokens = {rank: token for token, rank in self.ids.items()}
+        self.ids = {token: rank for rank, token in read_ranks(rank_file).items()}
         self.split = regex.compile(pattern).findall
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], np.int32)
         pairs = np.array([(self.ids[token[:k]], self.ids[token[k:]], rank)
@@ -90,8 +94,8 @@ class BytePairEncoder:
         self.pairs = PairTable(*pairs.T)
         self.cache: dict[str, bytes] = {}
 
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """Packed token ids of each text."""
+    def encode(self, texts: Iterable[str]) -> Iterator[list[bytes]]:
+        """Packed token ids of each text, by slices of about a megabyte of text."""
         for group in _slices(texts):
             cut = [self.split(text) for text in group]
             fresh = set(chain.from_iterable(cut)).difference(self.cache)
@@ -99,11 +103,7 @@ class BytePairEncoder:
                 self.cache = {}
                 fresh = set(chain.from_iterable(cut))
             self._learn(list(fresh))
-            for pieces in cut:
-                yield b"".join(map(self.cache.__getitem__, pieces))
-
-    def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+            yield [b"".join(map(self.cache.__getitem__, pieces)) for pieces in cut]
 
     def _learn(self, pieces: list[str]) -> None:
         encoded = [piece.encode("utf-8") for piece in pieces]
@@ -212,7 +212,8 @@ def encode(docs: DataFrame, rank_path: str, text: str = "text", into: str = "tok
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(ranks.value, pattern)
         for batch in batches:
-            yield pd.Series(list(encoder.encode(batch)), dtype=object)
+            for part in encoder.encode(batch):
+                yield pd.Series(part, dtype=object)
 
     return docs.withColumn(into, encoded(F.coalesce(F.col(f"`{text}`"), F.lit(""))))
 
@@ -225,9 +226,11 @@ def decode(tokens: DataFrame, rank_path: str, ids: str = "token_ids",
 
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(ranks.value, SPLIT_PATTERN)
+        token = read_ranks(ranks.value).__getitem__
         for batch in batches:
-            yield pd.Series([encoder.decode(packed) for packed in batch], dtype=object)
+            for begin in range(0, len(batch), 500):
+                yield pd.Series([b"".join(map(token, np.frombuffer(packed, "<u4").tolist()))
+                                 for packed in batch.iloc[begin:begin + 500]], dtype=object)
 
     return tokens.withColumn(into, decoded(F.coalesce(F.col(f"`{ids}`"), F.lit(b""))))
 
