@@ -92,6 +92,16 @@ def _keys() -> Column:
         for chunk in range(CHUNKS) for at, mask in enumerate(SYMBOL_MASKS)))
 
 
+def _first_slot() -> Column:
+    """The first place in ``_keys`` where entries ``left`` and ``right`` agree, so
+    that a pair that meets under several keys is taken once."""
+    return F.coalesce(*(
+        F.when(F.get("left.signature", F.lit(chunk)).bitwiseXOR(
+            F.get("right.signature", F.lit(chunk))).bitwiseAND(
+            F.lit(_signed(~mask & (1 << 64) - 1))) == 0, chunk * SYMBOLS + at)
+        for chunk in range(CHUNKS) for at, mask in enumerate(SYMBOL_MASKS)))
+
+
 def _may_be_copies(least_percent: int) -> Column:
     """Whether entries ``left`` and ``right`` can be as similar as asked, by
     their sizes, sketches and signatures."""
@@ -153,7 +163,7 @@ def link_copies(docs: DataFrame, least_percent: int = 75) -> DataFrame:
         F.min("doc_id").alias("id"), F.first("signature").alias("signature"),
         F.first("sketch").alias("sketch")).drop("sum", "mixed"))
     described = F.struct("n_shingles", "signature", "sketch")
-    keyed = entries.select("id", F.explode(_keys()).alias("key"))
+    keyed = entries.select("id", F.posexplode(_keys()).alias("slot", "key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n")) \
         .where("n > 1").drop("n")
     met = kept(keyed.join(shared, "key"))
@@ -175,14 +185,14 @@ def link_copies(docs: DataFrame, least_percent: int = 75) -> DataFrame:
     open_ = kept(placed.join(largest, "key").join(entries.select("id", described.alias("entry")),
                                                   "id"))
     others = open_.where("component <> largest").select(
-        "key", F.col("id").alias("a"), F.col("component").alias("group_a"),
+        "key", "slot", F.col("id").alias("a"), F.col("component").alias("group_a"),
         F.col("entry").alias("left"))
     second = kept(
         others.join(open_.select("key", F.col("id").alias("b"), F.col("component").alias("group_b"),
                                  "largest", F.col("entry").alias("right")), "key")
         .where((F.col("group_a") != F.col("group_b"))
                & ((F.col("group_b") == F.col("largest")) | (F.col("a") < F.col("b")))
-               & _may_be_copies(least_percent))
+               & _may_be_copies(least_percent) & (_first_slot() == F.col("slot")))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         .join(first, ["a", "b"], "left_anti"))
     more = confirmed(second, docs, least_percent)
