@@ -263,7 +263,7 @@ def unified_fact(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     builder = UnifiedBuilder(SourceTables(spark, source_dir))
     warehouse_write(with_order_year(builder.fact(), builder.dim("unified_dim_time")), target,
                     "unified_fact", partition_by=[FACT_PARTITION])
-    return warehouse_scan(spark, target, "unified_fact").drop(FACT_PARTITION)
+    return warehouse_scan(spark, target, "unified_fact").select(*UNIFIED_FACT_COLUMNS)
 
 
 # -- reports over both systems --------------------------------------------------------------
