@@ -5,11 +5,12 @@ least 75 percent of what they have together (the Jaccard similarity). The join
 is exact: words are put in one order, rare ones first, and two matching lines
 must share a word among the first few of each. Only lines with such a word in
 common are compared, after filters on their lengths, on the places of the
-common word and on a 64-bit sketch of their words.
+common word and on a 128-bit sketch of their words.
 
 Lines with equal sets are one entry. Every entry is first compared with the
-earliest one that has a rare word in common, which settles large families of
-copies with one comparison a line; the rest are compared with all earlier ones.
+earliest ones that have one of its rarest words in common, which settles large
+families of copies with a few comparisons a line; the rest are compared with all
+earlier ones.
 """
 
 from __future__ import annotations
@@ -26,12 +27,16 @@ from starledger.llm.checkpoints import kept
 from starledger.llm.words import mix, slices, words_of
 
 #: Words are counted in so many classes; the order needs no exact counts.
-CLASSES = 1 << 18
+CLASSES = 1 << 20
+#: So many of an entry's rarest words lead to the earliest entries that have them.
+FIRST_WORDS = 4
+SKETCH_BITS = 128
 
 
 def _distinct_by_group(groups: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (group, word) pairs in order, as two arrays."""
-    pairs = np.unique(groups.astype(np.uint64) << np.uint64(32) | words.astype(np.uint64))
+    pairs = np.sort(groups.astype(np.uint64) << np.uint64(32) | words.astype(np.uint64))
+    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
     return (pairs >> np.uint64(32)).astype(np.int64), pairs.astype(np.uint32)
 
 
@@ -75,9 +80,10 @@ def _packed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words, np.repeat(np.arange(len(column)), np.diff(sizes))
 
 
-def _rarity_order(entries: DataFrame) -> np.ndarray:
+def _rarity_order(entries: DataFrame) -> tuple[np.ndarray, int]:
     """The place of every class of words when ordered by how many entries have
-    them. Tasks count into arrays of fixed size, which are added up in a tree."""
+    them, and how many classes are in one entry at most. Tasks count into arrays
+    of fixed size, which are added up in a tree."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES, np.int64)
@@ -88,60 +94,70 @@ def _rarity_order(entries: DataFrame) -> np.ndarray:
     counts = entries.select("words").mapInArrow(count, "counts binary").rdd.map(
         lambda row: np.frombuffer(row[0], np.int64))
     total = counts.treeReduce(np.add, depth=3) if not entries.isEmpty() else np.zeros(CLASSES)
-    order = np.empty(CLASSES, np.uint64)
+    order = np.empty(CLASSES, np.uint32)
     order[np.argsort(total, kind="stable")] = np.arange(CLASSES)
-    return order
+    return order, int((total <= 1).sum())
 
 
-def _rare_words(entries: DataFrame, order, percent: int) -> DataFrame:
-    """A row (word, n, place, sketch) for each of an entry's rare words that a
-    matching entry may share with it."""
+def _rare_words(entries: DataFrame, order, percent: int, most: int | None = None) -> DataFrame:
+    """A row (word, entry) for each of an entry's rare words that a matching entry
+    may share with it, or for the ``most`` rarest of them. Words that no other
+    entry has are left out."""
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = order.value
+        rank, alone = order.value
         for batch in batches:
-            for begin in range(0, batch.num_rows, 8192):
-                part = batch.slice(begin, 8192)
+            for begin in range(0, batch.num_rows, 4096):
+                part = batch.slice(begin, 4096)
                 words, owner = _packed(part.column("words"))
                 if not len(words):
                     continue
-                # 14 bits for the row, 18 for the rarity and 32 for the word
-                sort = np.sort(owner.astype(np.uint64) << np.uint64(50)
-                               | rank[words % CLASSES] << np.uint64(32) | words)
-                owner = (sort >> np.uint64(50)).astype(np.int64)
+                # 12 bits for the row, 20 for the rarity and 32 for the word
+                sort = np.sort(owner.astype(np.uint64) << np.uint64(52)
+                               | rank[words % CLASSES].astype(np.uint64) << np.uint64(32) | words)
+                owner = (sort >> np.uint64(52)).astype(np.int64)
                 n = np.bincount(owner, minlength=part.num_rows)
                 place = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
-                needed = -(-percent * n // 100)
-                chosen = np.flatnonzero(place <= (n - needed)[owner])
-                bits = np.zeros((part.num_rows, 64), np.uint8)
-                np.add.at(bits, (owner, (sort & np.uint64(63)).astype(np.int64)), 1)
-                sketch = np.packbits(bits & 1, axis=1).view(np.int64).ravel()
+                shared = (sort >> np.uint64(32) & np.uint64(CLASSES - 1)) >= alone
+                wanted = shared & (place <= (n - -(-percent * n // 100))[owner])
+                if most is not None:
+                    own = np.bincount(owner[~shared], minlength=part.num_rows)
+                    wanted &= place - own[owner] < most
+                chosen = np.flatnonzero(wanted)
+                bits = np.bincount(owner * SKETCH_BITS + (sort % np.uint64(SKETCH_BITS)).astype(
+                    np.int64), minlength=part.num_rows * SKETCH_BITS).astype(np.uint8) & 1
+                sketch = np.packbits(bits).view(np.int64).reshape(part.num_rows, 2)
                 rows = owner[chosen]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(sort[chosen].astype(np.uint32).view(np.int32)),
                     part.column("doc_id").take(pa.array(rows)),
                     part.column("line").take(pa.array(rows)),
                     pa.array(n[rows], pa.int32()), pa.array(place[chosen], pa.int32()),
-                    pa.array(sketch[rows])],
-                    names=["word", "doc_id", "line", "n", "place", "sketch"])
+                    pa.array(sketch[rows, 0]), pa.array(sketch[rows, 1])],
+                    names=["word", "doc_id", "line", "n", "place", "low", "high"])
 
     rows = entries.select("doc_id", "line", "words").mapInArrow(
-        prefix, "word int, doc_id long, line int, n int, place int, sketch long")
-    return rows.select("word", F.struct("doc_id", "line", "n", "place", "sketch").alias("entry"))
+        prefix, "word int, doc_id long, line int, n int, place int, low long, high long")
+    return rows.select("word", F.struct("doc_id", "line", "n", "place", "low", "high").alias("entry"))
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
-    """The length, positional and sketch filters for entries with a common word."""
+    """Whether entry ``a`` comes before ``b``, with which it has a word in common,
+    and passes the length, positional and sketch filters."""
+    before = (F.col(f"{a}.doc_id") < F.col(f"{b}.doc_id")) | (
+        (F.col(f"{a}.doc_id") == F.col(f"{b}.doc_id")) & (F.col(f"{a}.line") < F.col(f"{b}.line")))
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
     needed = percent / (100 + percent) * (n_a + n_b)  # words in common
     most = (F.least(f"{a}.place", f"{b}.place") + F.least(
         n_a - F.col(f"{a}.place"), n_b - F.col(f"{b}.place")))
     apart = (100 - percent) / (100 + percent) * (n_a + n_b)
-    decay = F.exp(-apart / 16)
-    spread = F.sqrt(F.greatest(16 * (1 - decay) - apart * decay, F.lit(1.0)))
-    bits = 32 * (1 - F.exp(-apart / 32)) + 5 * spread
-    return ((100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (most + 1e-9 >= needed)
-            & (F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch"))) <= bits))
+    decay = F.exp(-4 / SKETCH_BITS * apart)
+    spread = F.sqrt(F.greatest(SKETCH_BITS / 4 * (1 - decay) - apart * decay, F.lit(1.0)))
+    bits = SKETCH_BITS / 2 * (1 - F.exp(-2 / SKETCH_BITS * apart)) + 5 * spread
+    different = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}")))
+                    for half in ("low", "high"))
+    return (before & (100 * n_a >= percent * n_b) & (100 * n_b >= percent * n_a)
+            & (most + 1e-9 >= needed) & (different <= bits))
 
 
 def _matched(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
@@ -149,12 +165,18 @@ def _matched(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        result = []
-        for a, b in zip(left, right):
-            a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            result.append(100 * shared >= percent * (len(a) + len(b) - shared))
-        return pd.Series(result, dtype=bool)
+        result = np.zeros(len(left), bool)
+        for begin in range(0, len(left), 1024):
+            part = slice(begin, begin + 1024)
+            both = pd.concat([left.iloc[part], right.iloc[part]])
+            sizes = both.map(len).to_numpy() // 4
+            n = len(sizes) // 2
+            pair = np.repeat(np.tile(np.arange(n, dtype=np.uint64), 2), sizes)
+            words = np.sort(pair << np.uint64(32) | np.frombuffer(b"".join(both), np.uint32))
+            twice = words[1:][words[1:] == words[:-1]] >> np.uint64(32)
+            shared = np.bincount(twice.astype(np.int64), minlength=n)
+            result[part] = 100 * shared >= percent * (sizes[:n] + sizes[n:] - shared)
+        return pd.Series(result)
 
     sets = entries.select(F.struct("doc_id", "line").alias("id"), "words")
     return (pairs.join(sets.toDF("earlier", "left"), "earlier")
@@ -175,15 +197,15 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     place = lambda entry: F.struct(f"{entry}.doc_id", f"{entry}.line")
 
     earliest = F.min("entry").over(Window.partitionBy("word")).alias("least")
-    pairs = rare.select("entry", earliest).where(
-        (place("least") < place("entry")) & _may_match("least", "entry", percent))
+    pairs = _rare_words(entries, order, percent, FIRST_WORDS).select("entry", earliest).where(
+        _may_match("least", "entry", percent))
     settled = kept(_matched(pairs.select(place("least").alias("earlier"),
                                          place("entry").alias("later")).distinct(),
                             entries, percent))
     unsettled = _rare_words(entries.join(
         settled.select("id.doc_id", "id.line"), ["doc_id", "line"], "left_anti"), order, percent)
     pairs = unsettled.join(rare.withColumnRenamed("entry", "other"), "word").where(
-        (place("other") < place("entry")) & _may_match("other", "entry", percent))
+        _may_match("other", "entry", percent))
     more = _matched(pairs.select(place("other").alias("earlier"), place("entry").alias("later"))
                     .distinct(), entries, percent)
     matched = settled.union(more).select("id.doc_id", "id.line", F.lit(True).alias("matched"))
