@@ -31,6 +31,8 @@ CLASSES = 1 << 20
 #: So many of an entry's rarest words lead to the earliest entries that have them.
 FIRST_WORDS = 4
 SKETCH_BITS = 128
+#: Bits of the table that tells which entries a join can concern, 2 MB.
+SLOTS = 1 << 24
 
 
 def _distinct_by_group(groups: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,10 +101,38 @@ def _rarity_order(entries: DataFrame) -> tuple[np.ndarray, int]:
     return order, int((total <= 1).sum())
 
 
+def _possibly_in(ids: DataFrame) -> Column:
+    """A condition on doc_id and line that holds for all ``ids`` and for few other
+    entries. It keeps most sets of words out of a join's shuffle. Tasks mark the ids
+    in bit tables of fixed size, which are united in a tree."""
+    slot = F.pmod(F.xxhash64("doc_id", "line"), F.lit(SLOTS)).cast("int")
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(SLOTS, bool)
+        for batch in batches:
+            table[batch.column(0).to_numpy()] = True
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([np.packbits(table).tobytes()], pa.binary())], ["marks"])
+
+    tables = ids.select(slot.alias("slot")).mapInArrow(mark, "marks binary").rdd.map(
+        lambda row: np.frombuffer(row[0], np.uint8))
+    unite = lambda a, b: a | b
+    marks = ids.sparkSession.sparkContext.broadcast(
+        tables.treeAggregate(np.zeros(SLOTS // 8, np.uint8), unite, unite, depth=3))
+
+    @F.pandas_udf("boolean")
+    def marked(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((marks.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+
+    return marked(slot)
+
+
 def _rare_words(entries: DataFrame, order, percent: int, most: int | None = None) -> DataFrame:
     """A row (word, entry) for each of an entry's rare words that a matching entry
     may share with it, or for the ``most`` rarest of them. Words that no other
-    entry has are left out."""
+    entry has are left out. ``open`` is the entry's number of words, or 0 if it is
+    ``settled`` and needs no earlier match."""
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, alone = order.value
@@ -117,6 +147,7 @@ def _rare_words(entries: DataFrame, order, percent: int, most: int | None = None
                                | rank[words % CLASSES].astype(np.uint64) << np.uint64(32) | words)
                 owner = (sort >> np.uint64(52)).astype(np.int64)
                 n = np.bincount(owner, minlength=part.num_rows)
+                settled = part.column("settled").to_numpy(zero_copy_only=False)
                 place = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
                 shared = (sort >> np.uint64(32) & np.uint64(CLASSES - 1)) >= alone
                 wanted = shared & (place <= (n - -(-percent * n // 100))[owner])
@@ -132,17 +163,18 @@ def _rare_words(entries: DataFrame, order, percent: int, most: int | None = None
                     pa.array(sort[chosen].astype(np.uint32).view(np.int32)),
                     part.column("doc_id").take(pa.array(rows)),
                     part.column("line").take(pa.array(rows)),
-                    pa.array(n[rows], pa.int32()), pa.array(place[chosen], pa.int32()),
+                    pa.array(n[rows], pa.int32()), pa.array((n * ~settled)[rows], pa.int32()),
+                    pa.array(place[chosen], pa.int32()),
                     pa.array(sketch[rows, 0]), pa.array(sketch[rows, 1])],
-                    names=["word", "doc_id", "line", "n", "place", "low", "high"])
+                    names=["word", "doc_id", "line", "n", "open", "place", "low", "high"])
 
-    rows = entries.select("doc_id", "line", "words").mapInArrow(
-        prefix, "word int, doc_id long, line int, n int, place int, low long, high long")
-    return rows.select("word", F.struct("doc_id", "line", "n", "place", "low", "high").alias("entry"))
+    rows = entries.select("doc_id", "line", "words", "settled").mapInArrow(
+        prefix, "word int, doc_id long, line int, n int, open int, place int, low long, high long")
+    return rows.select("word", F.struct(*rows.columns[1:]).alias("entry"))
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
-    """Whether entry ``a`` comes before ``b``, with which it has a word in common,
+    """Whether entry ``a`` comes before an open entry ``b``, with which it has a word in common,
     and passes the length, positional and sketch filters."""
     before = (F.col(f"{a}.doc_id") < F.col(f"{b}.doc_id")) | (
         (F.col(f"{a}.doc_id") == F.col(f"{b}.doc_id")) & (F.col(f"{a}.line") < F.col(f"{b}.line")))
@@ -156,7 +188,8 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     bits = SKETCH_BITS / 2 * (1 - F.exp(-2 / SKETCH_BITS * apart)) + 5 * spread
     different = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}")))
                     for half in ("low", "high"))
-    return (before & (100 * n_a >= percent * n_b) & (100 * n_b >= percent * n_a)
+    return (before & (100 * n_a >= percent * n_b)
+            & (100 * F.col(f"{b}.open") >= percent * n_a)
             & (most + 1e-9 >= needed) & (different <= bits))
 
 
@@ -178,7 +211,10 @@ def _matched(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
             result[part] = 100 * shared >= percent * (sizes[:n] + sizes[n:] - shared)
         return pd.Series(result)
 
-    sets = entries.select(F.struct("doc_id", "line").alias("id"), "words")
+    pairs = kept(pairs)
+    concerned = _possibly_in(pairs.select(F.explode(F.array("earlier", "later")).alias("id"))
+                             .select("id.doc_id", "id.line"))
+    sets = entries.where(concerned).select(F.struct("doc_id", "line").alias("id"), "words")
     return (pairs.join(sets.toDF("earlier", "left"), "earlier")
             .join(sets.toDF("later", "right"), "later")
             .where(similar("left", "right")).select(F.col("later").alias("id")).distinct())
@@ -193,22 +229,27 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.min(F.struct("doc_id", "line")).alias("first"), F.first("words").alias("words"))
         .select("sum", "mixed", "first.doc_id", "first.line", "words"))
     order = docs.sparkSession.sparkContext.broadcast(_rarity_order(entries))
-    rare = _rare_words(entries, order, percent)
-    place = lambda entry: F.struct(f"{entry}.doc_id", f"{entry}.line")
-
-    earliest = F.min("entry").over(Window.partitionBy("word")).alias("least")
-    pairs = _rare_words(entries, order, percent, FIRST_WORDS).select("entry", earliest).where(
-        _may_match("least", "entry", percent))
-    settled = kept(_matched(pairs.select(place("least").alias("earlier"),
-                                         place("entry").alias("later")).distinct(),
-                            entries, percent))
-    unsettled = _rare_words(entries.join(
-        settled.select("id.doc_id", "id.line"), ["doc_id", "line"], "left_anti"), order, percent)
-    pairs = unsettled.join(rare.withColumnRenamed("entry", "other"), "word").where(
-        _may_match("other", "entry", percent))
-    more = _matched(pairs.select(place("other").alias("earlier"), place("entry").alias("later"))
-                    .distinct(), entries, percent)
-    matched = settled.union(more).select("id.doc_id", "id.line", F.lit(True).alias("matched"))
+    pair = lambda earlier: (F.struct(f"{earlier}.doc_id", f"{earlier}.line").alias("earlier"),
+                            F.struct("entry.doc_id", "entry.line").alias("later"))
+
+    fresh = entries.withColumn("settled", F.lit(False))
+    first = _rare_words(fresh, order, percent, FIRST_WORDS).select(
+        "entry", F.min("entry").over(Window.partitionBy("word")).alias("least"))
+    settled = kept(_matched(first.where(_may_match("least", "entry", percent)).select(
+        *pair("least")).distinct(), entries, percent).select("id.doc_id", "id.line"))
+
+    in_doubt = _possibly_in(settled)
+    marked = fresh.where(~in_doubt).unionByName(fresh.drop("settled").where(in_doubt).join(
+        settled.withColumn("settled", F.lit(True)), ["doc_id", "line"], "left")
+        .fillna(False, ["settled"]))
+    rare = _rare_words(marked, order, percent)
+    # Both sides are the same rows, so that they are shuffled once.
+    met = rare.alias("b").join(rare.alias("a"), F.col("a.word") == F.col("b.word")).select(
+        F.col("a.entry").alias("other"), F.col("b.entry").alias("entry"))
+    more = _matched(met.where(_may_match("other", "entry", percent)).select(
+        *pair("other")).distinct(), entries, percent).select("id.doc_id", "id.line")
+
+    matched = settled.union(more).withColumn("matched", F.lit(True))
     fate = entries.drop("words").join(matched, ["doc_id", "line"], "left").select(
         "sum", "mixed", F.struct("doc_id", "line").alias("first"), "matched")
     return lines.drop("words").join(fate, ["sum", "mixed"]).where(
