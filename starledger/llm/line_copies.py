@@ -131,7 +131,7 @@ def _possibly_in(ids: DataFrame) -> Column:
 def _rare_words(entries: DataFrame, order, percent: int, most: int | None = None) -> DataFrame:
     """A row (word, entry) for each of an entry's rare words that a matching entry
     may share with it, or for the ``most`` rarest of them. Words that no other
-    entry has are left out. ``open`` is the entry's number of words, or 0 if it is
+    entry has are left out. ``n`` is the entry's number of words, below zero if it is
     ``settled`` and needs no earlier match."""
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,22 +163,22 @@ def _rare_words(entries: DataFrame, order, percent: int, most: int | None = None
                     pa.array(sort[chosen].astype(np.uint32).view(np.int32)),
                     part.column("doc_id").take(pa.array(rows)),
                     part.column("line").take(pa.array(rows)),
-                    pa.array(n[rows], pa.int32()), pa.array((n * ~settled)[rows], pa.int32()),
+                    pa.array(np.where(settled, -n, n)[rows], pa.int32()),
                     pa.array(place[chosen], pa.int32()),
                     pa.array(sketch[rows, 0]), pa.array(sketch[rows, 1])],
-                    names=["word", "doc_id", "line", "n", "open", "place", "low", "high"])
+                    names=["word", "doc_id", "line", "n", "place", "low", "high"])
 
     rows = entries.select("doc_id", "line", "words", "settled").mapInArrow(
-        prefix, "word int, doc_id long, line int, n int, open int, place int, low long, high long")
+        prefix, "word int, doc_id long, line int, n int, place int, low long, high long")
     return rows.select("word", F.struct(*rows.columns[1:]).alias("entry"))
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
-    """Whether entry ``a`` comes before an open entry ``b``, with which it has a word in common,
+    """Whether entry ``a`` comes before an unsettled entry ``b``, with which it has a word in common,
     and passes the length, positional and sketch filters."""
     before = (F.col(f"{a}.doc_id") < F.col(f"{b}.doc_id")) | (
         (F.col(f"{a}.doc_id") == F.col(f"{b}.doc_id")) & (F.col(f"{a}.line") < F.col(f"{b}.line")))
-    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+    n_a, n_b = F.abs(f"{a}.n"), F.col(f"{b}.n")
     needed = percent / (100 + percent) * (n_a + n_b)  # words in common
     most = (F.least(f"{a}.place", f"{b}.place") + F.least(
         n_a - F.col(f"{a}.place"), n_b - F.col(f"{b}.place")))
@@ -188,8 +188,7 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     bits = SKETCH_BITS / 2 * (1 - F.exp(-2 / SKETCH_BITS * apart)) + 5 * spread
     different = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}")))
                     for half in ("low", "high"))
-    return (before & (100 * n_a >= percent * n_b)
-            & (100 * F.col(f"{b}.open") >= percent * n_a)
+    return (before & (100 * n_a >= percent * n_b) & (100 * n_b >= percent * n_a)
             & (most + 1e-9 >= needed) & (different <= bits))
 
 
