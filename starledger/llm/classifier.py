@@ -135,7 +135,7 @@ def _sample(docs: DataFrame, size: int, seed: int) -> pd.DataFrame:
                     [piece.column("doc_id"), piece.column("good"),
                      pa.array([d.tobytes() for d in distinct], pa.binary()),
                      pa.array([row.tobytes() for row in style], pa.binary()),
-                     pa.array([row.tobytes() for row in metadata], pa.binary())],
+                     pa.array([row.tobytes() for row in metadata.astype(np.uint8)], pa.binary())],
                     names=["doc_id", "good", "words", "style", "metadata"])
 
     return part.mapInArrow(features, "doc_id long, good double, words binary, style binary,"
@@ -160,10 +160,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 12_000,
     def views(rows: pd.DataFrame):
         return ([np.frombuffer(w, np.uint64) for w in rows["words"]],
                 np.array([np.frombuffer(s) for s in rows["style"]]).reshape(len(rows), -1),
-                np.array([np.frombuffer(m) for m in rows["metadata"]]).reshape(
-                    len(rows), METADATA_CLASSES))
+                np.frombuffer(b"".join(rows["metadata"]), np.uint8).reshape(
+                    len(rows), METADATA_CLASSES).astype(float))
 
     words, style, metadata = views(sample)
+    del sample
     held = np.arange(len(y)) % 4 == 3
     if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
         held[:] = False
