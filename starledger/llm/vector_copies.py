@@ -2,8 +2,10 @@
 
 Vectors are dealt to the two nearest of a set of centres, so that the shards
 overlap. In each shard every vector is linked to neighbours in different
-directions: from its nearest ones, each that is closer to a chosen neighbour
-than to the vector is pruned. The lists of all shards are united. A greedy
+directions: of all others, nearest first, each that is closer to a chosen
+neighbour than to the vector is pruned. From any vector some neighbour is then
+nearer to any other one, so a walk can enter and leave every group, however
+large. The lists of all shards are united. A greedy
 search then walks from the shard's medoid towards every vector and, once there,
 goes on through everything within range.
 
@@ -28,7 +30,7 @@ from starledger.llm.components import connected_components
 SHARD_ROWS = 2000
 #: At most so many centres, 2 MB at 64 dimensions, go to every task.
 MOST_CENTRES = 4096
-NEIGHBOURS, CANDIDATES, BEAM = 16, 48, 24
+BEAM = 24
 BLOCK_ROWS = 2048
 AUDITED = 256
 
@@ -82,33 +84,40 @@ def _deal(entries: DataFrame, centres: dict, overlap: int) -> DataFrame:
     return entries.mapInPandas(deal, "id long, label long, v array<double>, shard int, home boolean")
 
 
-def _prune(near: np.ndarray, x: np.ndarray) -> list[np.ndarray]:
-    """Of each row's candidates, nearest first, those not closer to an earlier
-    chosen one than to the row's own vector."""
-    rows = np.arange(len(x))
-    to_own = np.einsum("ijk,ik->ij", x[near], x)
-    open_ = near != rows[:, None]
-    chosen = np.zeros(near.shape, bool)
-    for _ in range(NEIGHBOURS):
-        at = open_.argmax(axis=1)
-        left = open_[rows, at]
-        chosen[rows[left], at[left]] = True
-        to_chosen = np.einsum("ijk,ik->ij", x[near], x[near[rows, at]])
-        open_ &= (to_chosen <= to_own) & left[:, None]
-        open_[rows, at] = False
-    return [line[mask] for line, mask in zip(near, chosen)]
+def _prune(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row, neighbour): of all other rows, nearest first, those not closer
+    to an earlier chosen one than to the row's own vector."""
+    near, found = x @ x.T, []
+    for begin in range(0, len(x), 256):
+        rows = np.arange(begin, min(begin + 256, len(x)))
+        to_own = near[rows]
+        open_ = to_own.copy()
+        open_[np.arange(len(rows)), rows] = -np.inf
+        while len(rows):
+            at = open_.argmax(axis=1)
+            left = open_[np.arange(len(rows)), at] > -np.inf
+            if not left.all():
+                rows, at, to_own, open_ = rows[left], at[left], to_own[left], open_[left]
+            found.append((rows, at))
+            open_[near[at] > to_own] = -np.inf
+            open_[np.arange(len(rows)), at] = -np.inf
+    row, neighbour = zip(*found)
+    return np.concatenate(row), np.concatenate(neighbour)
 
 
 def build_graph(shards: DataFrame) -> DataFrame:
-    """The united neighbour lists (id, neighbours) of all shards."""
+    """The united neighbour lists (id, neighbours) of all shards; neighbours have
+    each other in their lists."""
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         ids, found = shard["id"].to_numpy(), []
         for begin in range(0, len(shard), 2 * SHARD_ROWS):  # a bounded part at a time
             part = ids[begin:begin + 2 * SHARD_ROWS]
             x = np.stack(shard["v"].iloc[begin:begin + 2 * SHARD_ROWS].to_list()).astype(np.float32)
-            near = np.argsort(-(x @ x.T), axis=1, kind="stable")[:, :CANDIDATES + 1]
-            found += [(own, part[line]) for own, line in zip(part, _prune(near, x))]
+            row, other = _prune(x)
+            both = np.unique(np.concatenate([row * len(x) + other, other * len(x) + row]))
+            row, other = np.divmod(both, len(x))
+            found += zip(part, np.split(part[other], np.searchsorted(row, np.arange(1, len(x)))))
         return pd.DataFrame(found, columns=["id", "neighbours"])
 
     lists = shards.groupBy("label", "shard").applyInPandas(build, "id long, neighbours array<long>")

@@ -116,6 +116,26 @@ def test_linked_vectors_equal_brute_force(spark, shard_rows):
     assert right >= 0.95 * len(rows)
 
 
+def _linked(spark, x, **settings):
+    """n_links and component_id of made-up vectors of one label, and by brute force."""
+    x = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = [(a, b) for a, b in zip(*np.nonzero(x @ x.T >= 0.93)) if a != b]
+    n_links = np.bincount([a for a, _ in links], minlength=len(x))
+    expected = _components(range(len(x)), links)
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)],
+                                 "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(rows, **settings).collect()}
+    return got, {i: (n_links[i], expected[i]) for i in expected}
+
+
+def test_small_groups_beside_a_large_one(spark):
+    draw = np.random.default_rng(1)
+    large = draw.normal(size=32) + draw.normal(size=(200, 32)) * 0.1
+    pairs = np.repeat(draw.normal(size=(200, 32)), 2, axis=0) + draw.normal(size=(400, 32)) * 0.1
+    got, expected = _linked(spark, draw.permutation(np.vstack([large, pairs])))
+    assert got == expected
+
+
 def test_mixture_meets_its_targets(spark):
     draw = random.Random(8)
     docs = [(i, draw.choice(["a", "b", None, "c"]), "w " * draw.randrange(1, 200))
