@@ -7,7 +7,7 @@ neighbour than to the vector is pruned. From any vector some neighbour is then
 nearer to any other one, so a walk can enter and leave every group, however
 large. The lists of all shards are united. A greedy
 search then walks from the shard's medoid towards every vector and, once there,
-goes on through everything within range.
+goes on from everything within range until nothing new is.
 
 The search finds which vectors belong together. Inside these groups all links
 are then counted exactly, in double precision and in blocks of bounded size.
@@ -30,8 +30,9 @@ from starledger.llm.components import connected_components
 SHARD_ROWS = 2000
 #: At most so many centres, 2 MB at 64 dimensions, go to every task.
 MOST_CENTRES = 4096
-BEAM = 24
 BLOCK_ROWS = 2048
+#: A search compares so many numbers at a time.
+BLOCK_VALUES = 1 << 23
 AUDITED = 256
 
 
@@ -125,59 +126,88 @@ def build_graph(shards: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
 
 
-def _walk(x: np.ndarray, lists: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (row, found) within range, by a search for every row at once."""
-    n = len(x)
+def _steps(starts: np.ndarray, others: np.ndarray, rows: np.ndarray
+           ) -> tuple[np.ndarray, np.ndarray]:
+    """All neighbours of ``rows``, each with its place in ``rows``. Those of row i
+    are ``others[starts[i]:starts[i + 1]]``."""
+    n = starts[rows + 1] - starts[rows]
+    place = np.repeat(np.arange(len(rows)), n)
+    return place, others[np.arange(len(place)) + np.repeat(starts[rows] - np.cumsum(n) + n, n)]
+
+
+def _walk(x: np.ndarray, starts: np.ndarray, others: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Where greedy walks from the medoid towards the rows ``asked`` end."""
     medoid = int((x @ x.mean(axis=0)).argmax())
-    beam = np.full((n, BEAM), medoid)
-    close = np.full((n, BEAM), -2.0, np.float32)
-    close[:, 0] = x @ x[medoid]
-    seen = np.zeros((n, BEAM), bool)
-    active = np.arange(n)
-    while len(active):
-        waiting = np.where(seen[active], -3, close[active])
-        at = waiting.argmax(axis=1)
-        # go on while the nearest unvisited vector is in the beam or within range
-        going = waiting[np.arange(len(active)), at] > -2
-        active, at = active[going], at[going]
-        if not len(active):
-            break
-        seen[active, at] = True
-        step = lists[beam[active, at]]
-        near = np.einsum("ijk,ik->ij", x[np.maximum(step, 0)], x[active])
-        near[step < 0] = -2
-        near[(step[:, :, None] == beam[active][:, None, :]).any(axis=2)] = -2
-        every = np.concatenate([beam[active], step], axis=1)
-        score = np.concatenate([close[active], near], axis=1)
-        done = np.concatenate([seen[active], np.zeros(step.shape, bool)], axis=1)
-        best = np.argpartition(-score, BEAM - 1, axis=1)[:, :BEAM]
-        beam[active] = np.take_along_axis(every, best, 1)
-        close[active] = np.take_along_axis(score, best, 1)
-        seen[active] = np.take_along_axis(done, best, 1)
-    row, place = np.nonzero(close >= least - 1e-5)
-    return row, beam[row, place]
+    at, close = np.full(len(asked), medoid), x[asked] @ x[medoid]
+    going = np.arange(len(asked))
+    while len(going):
+        place, other = _steps(starts, others, at[going])
+        walk = going[place]
+        near = np.einsum("ij,ij->i", x[asked[walk]], x[other])
+        order = np.lexsort((near, walk))
+        best = order[np.diff(walk[order], append=-1) != 0]
+        best = best[near[best] > close[walk[best]]]
+        going = walk[best]
+        at[going], close[going] = other[best], near[best]
+    return at
+
+
+def _within_range(x: np.ndarray, starts: np.ndarray, others: np.ndarray, least: float
+                  ) -> np.ndarray:
+    """Which rows a search for each row finds within range: from where its walk
+    ends it goes on from every vector within range, however many there are."""
+    found = np.zeros((len(x), len(x)), bool)
+    block = BLOCK_VALUES // x.size + 1
+    for begin in range(0, len(x), block):
+        asked = np.arange(begin, min(begin + block, len(x)))
+        hits = found[begin:begin + block]
+        place, other = np.arange(len(asked)), _walk(x, starts, others, asked)
+        seen = np.zeros(hits.shape, bool)
+        while len(place):
+            fresh = np.zeros(hits.shape, bool)
+            fresh[place, other] = True
+            fresh &= ~seen
+            seen |= fresh
+            place, other = np.nonzero(fresh)
+            near = np.einsum("ij,ij->i", x[asked[place]], x[other]) >= least
+            place, other = place[near], other[near]
+            hits[place, other] = True
+            step, other = _steps(starts, others, other)
+            place = place[step]
+    return found
+
+
+def _first_joined(linked: np.ndarray) -> np.ndarray:
+    """For each row the first one that it is linked with, directly or through others."""
+    linked = linked | linked.T
+    first = np.full(len(linked), -1)
+    for row in range(len(linked)):
+        new = np.array([row] if first[row] < 0 else [], int)
+        while len(new):
+            first[new] = row
+            new = np.flatnonzero(linked[new].any(axis=0) & (first < 0))
+    return first
 
 
 def search_graph(shards: DataFrame, graph: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) of cosine ``least`` or more that a search of the graph finds."""
+    """Links (a, b) that join what a search of the graph finds within ``least``.
+    Each vector is linked to the first of its group in the shard, so that there
+    are no more links than vectors."""
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("id", ignore_index=True)
         found = []
         for begin in range(0, len(shard), 2 * SHARD_ROWS):
             part = shard.iloc[begin:begin + 2 * SHARD_ROWS]
-            exact, ids = np.stack(part["v"].to_list()), part["id"].to_numpy()
+            x, ids = np.stack(part["v"].to_list()), part["id"].to_numpy()
             owner = np.repeat(np.arange(len(part)), part["neighbours"].map(len))
             other = np.concatenate(part["neighbours"].to_list()).astype(np.int64)
             at = np.minimum(np.searchsorted(ids, other), len(ids) - 1)
             inside = ids[at] == other
             owner, at = owner[inside], at[inside]
-            place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-            lists = np.full((len(part), 1 + (place.max() if len(place) else 0)), -1)
-            lists[owner, place] = at
-            row, hit = _walk(exact.astype(np.float32), lists, least)
-            true = (row != hit) & (np.einsum("ij,ij->i", exact[row], exact[hit]) >= least)
-            found.append(pd.DataFrame({"a": ids[row[true]], "b": ids[hit[true]]}))
+            starts = np.searchsorted(owner, np.arange(len(part) + 1))
+            first = _first_joined(_within_range(x, starts, at, least))
+            found.append(pd.DataFrame({"a": ids, "b": ids[first]})[first != np.arange(len(part))])
         return pd.concat(found)
 
     return shards.join(graph, "id").groupBy("label", "shard").applyInPandas(search, "a long, b long")

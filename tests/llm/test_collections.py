@@ -136,6 +136,15 @@ def test_small_groups_beside_a_large_one(spark):
     assert got == expected
 
 
+def test_groups_joined_by_weak_links(spark):
+    draw = np.random.default_rng(2)
+    base = np.eye(32)[:2]
+    base[1] = 0.945 * base[0] + math.sqrt(1 - 0.945 ** 2) * base[1]
+    x = np.repeat(base, 40, axis=0) + draw.normal(size=(80, 32)) * 0.005
+    got, expected = _linked(spark, draw.permutation(x))
+    assert got == expected and {component for _, component in got.values()} == {0}
+
+
 def test_mixture_meets_its_targets(spark):
     draw = random.Random(8)
     docs = [(i, draw.choice(["a", "b", None, "c"]), "w " * draw.randrange(1, 200))
