@@ -11,8 +11,9 @@ goes on from everything within range until nothing new is.
 
 The search finds which vectors belong together. Inside these groups all links
 are then counted exactly, in double precision and in blocks of bounded size.
-An audit compares a sample of vectors with all others; as long as it finds too
-few of their links, the search is repeated with more overlap.
+An audit compares a sample of vectors with all others, those in small groups
+apart from those in large ones. As long as too few of their links are found, the
+search is repeated with more overlap; at last all vectors are compared.
 """
 
 from __future__ import annotations
@@ -33,7 +34,9 @@ MOST_CENTRES = 4096
 BLOCK_ROWS = 2048
 #: A search compares so many numbers at a time.
 BLOCK_VALUES = 1 << 23
-AUDITED = 256
+#: Vectors compared with all others, of small and of large groups each.
+AUDITED = 1024
+SMALL_GROUP = 8
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -213,16 +216,34 @@ def search_graph(shards: DataFrame, graph: DataFrame, least: float) -> DataFrame
     return shards.join(graph, "id").groupBy("label", "shard").applyInPandas(search, "a long, b long")
 
 
-def count_links(groups: DataFrame, least: float) -> DataFrame:
-    """How many copies each entry (group, id, v, copies) of a group is linked to,
-    its own left out, by comparing the group's blocks of rows with each other."""
-    blocks = groups.groupBy("group").agg(
+def _block_pairs(rows: DataFrame, key: str) -> DataFrame:
+    """The rows (id, ...) of each ``key`` in blocks, once for every pair of blocks
+    (``low``, ``high``) that theirs is in."""
+    blocks = rows.groupBy(key).agg(
         F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    placed = groups.join(blocks, "group").withColumn(
+    placed = rows.join(blocks, key).withColumn(
         "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
+
+def compare_all(entries: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all entries of a label within ``least``, found by
+    comparing each with every other."""
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        x, ids = np.stack(part["v"].to_list()), part["id"].to_numpy()
+        first = _first_joined(x @ x.T >= least)
+        return pd.DataFrame({"a": ids, "b": ids[first]})[first != np.arange(len(part))]
+
+    return _block_pairs(entries, "label").groupBy("label", "low", "high").applyInPandas(
+        compare, "a long, b long")
+
+
+def count_links(groups: DataFrame, least: float) -> DataFrame:
+    """How many copies each entry (group, id, v, copies) of a group is linked to,
+    its own left out, by comparing the group's blocks of rows with each other."""
+
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         x, copies = np.stack(part["v"].to_list()), part["copies"].to_numpy()
         left = np.flatnonzero(part["block"] == part["low"])
@@ -236,18 +257,23 @@ def count_links(groups: DataFrame, least: float) -> DataFrame:
                 total[right] += near.T @ copies[rows]
         return pd.DataFrame({"id": part["id"], "linked": total})
 
-    return (pairs.groupBy("group", "low", "high").applyInPandas(compare, "id long, linked long")
+    return (_block_pairs(groups, "group").groupBy("group", "low", "high").applyInPandas(compare, "id long, linked long")
             .groupBy("id").agg(F.sum("linked").alias("linked")))
 
 
 def audit(entries: DataFrame, groups: DataFrame, least: float) -> float:
-    """The share of a sample's links, found by comparing it with every entry,
-    that lie inside the groups."""
-    total = entries.count()
-    share = int((1 << 30) * min(1.0, AUDITED / max(total, 1)))
-    placed = entries.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-    sample = placed.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 30)) < share) \
-        .limit(4 * AUDITED).select("id", "label", "group", "v").toPandas()
+    """The share of a vector's links that lie inside its group, on average over a
+    sample of vectors with links, which are compared with every entry. Vectors
+    with few links count apart from those with many; the lower share is returned."""
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    placed = kept(entries.join(groups.join(sizes, "component"), "id", "left").select(
+        "id", "label", "v", F.coalesce("component", "id").alias("group"),
+        (F.coalesce("size", F.lit(1)) > SMALL_GROUP).alias("large")))
+    totals = {row["large"]: row["count"] for row in placed.groupBy("large").count().collect()}
+    draw = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 30))
+    share = {large: int((1 << 30) * min(1.0, AUDITED / n)) for large, n in totals.items()}
+    sample = placed.where(draw < F.when(F.col("large"), share.get(True, 0))
+                          .otherwise(share.get(False, 0))).select("label", "group", "v").toPandas()
     if sample.empty:
         return 1.0
     asked = entries.sparkSession.sparkContext.broadcast(
@@ -255,15 +281,20 @@ def audit(entries: DataFrame, groups: DataFrame, least: float) -> float:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         labels, groups, x = asked.value
+        links, found = np.zeros((2, len(x)), np.int64)
         for batch in batches:
             near = (np.stack(batch["v"].to_list()) @ x.T >= least)
             near &= batch["label"].to_numpy()[:, None] == labels
-            inside = near & (batch["group"].to_numpy()[:, None] == groups)
-            yield pd.DataFrame({"links": [int(near.sum())], "found": [int(inside.sum())]})
+            links += near.sum(axis=0)
+            found += (near & (batch["group"].to_numpy()[:, None] == groups)).sum(axis=0)
+        yield pd.DataFrame({"asked": np.arange(len(x)), "links": links, "found": found})
 
-    links, found = placed.select("label", "group", "v").mapInPandas(
-        compare, "links long, found long").agg(F.sum("links"), F.sum("found")).first()
-    return (found - len(sample)) / (links - len(sample)) if links > len(sample) else 1.0
+    counts = placed.select("label", "group", "v").mapInPandas(
+        compare, "asked long, links long, found long").groupBy("asked").agg(
+        F.sum("links").alias("links"), F.sum("found").alias("found")).toPandas()
+    links, found = counts["links"] - 1, counts["found"] - 1  # each is near itself
+    shares = (found / links)[links > 0].groupby(links >= SMALL_GROUP).mean()
+    return float(shares.min()) if len(shares) else 1.0
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.98,
@@ -288,6 +319,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.98,
         groups = connected_components(links)
         if audit(bare, groups, least) >= recall:
             break
+    else:
+        groups = connected_components(compare_all(bare, least))
     grouped = entries.join(groups.withColumnRenamed("component", "group"), "id")
     counted = count_links(grouped.select("group", "id", "v", "copies"), least)
     found = entries.join(groups, "id", "left").join(counted, "id", "left").select(

@@ -12,12 +12,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starledger.llm import vector_copies
 from starledger.llm.classifier import fit_quality, keep_good, score_quality
 from starledger.llm.line_copies import remove_repeated_lines, repeated_lines
 from starledger.llm.mixture import mix_sources
 from starledger.llm.near_copies import link_copies
 from starledger.llm.url_filter import Rule, filter_urls
-from starledger.llm.vector_copies import link_vectors
+from starledger.llm.vector_copies import audit, link_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOC = "doc_id long, text string"
@@ -145,6 +146,22 @@ def test_groups_joined_by_weak_links(spark):
     assert got == expected and {component for _, component in got.values()} == {0}
 
 
+def test_lost_small_groups_are_noticed_and_found(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    x = np.vstack([np.repeat(draw.normal(size=(1, 32)), 100, axis=0),
+                   np.repeat(draw.normal(size=(20, 32)), 2, axis=0)])
+    x += draw.normal(size=x.shape) * 0.05
+    units = x / np.linalg.norm(x, axis=1, keepdims=True)
+    entries = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(units)],
+                                    "id long, label long, v array<double>")
+    large = spark.createDataFrame([(i, 0) for i in range(100)], "id long, component long")
+    assert audit(entries, large, 0.93) == 0
+    monkeypatch.setattr(vector_copies, "search_graph",
+                        lambda *_: spark.createDataFrame([], "a long, b long"))
+    got, expected = _linked(spark, x)
+    assert got == expected
+
+
 def test_mixture_meets_its_targets(spark):
     draw = random.Random(8)
     docs = [(i, draw.choice(["a", "b", None, "c"]), "w " * draw.randrange(1, 200))
