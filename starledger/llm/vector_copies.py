@@ -1,7 +1,7 @@
 """Near-duplicate vectors with a flat graph searched from medoids.
 
 Vectors are dealt to the two nearest of a set of centres, so that the shards
-overlap. In each shard every vector is linked to neighbours in different
+overlap. A shard that is still too large is split by further centres. In each shard every vector is linked to neighbours in different
 directions: of all others, nearest first, each that is closer to a chosen
 neighbour than to the vector is pruned. From any vector some neighbour is then
 nearer to any other one, so a walk can enter and leave every group, however
@@ -56,11 +56,11 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
             .select("vec_id", "label", F.transform("v", lambda x: x / F.col("length")).alias("v")))
 
 
-def _centres(entries: DataFrame, shard_rows: int) -> dict:
-    """For each label, vectors drawn by their ids, one for every ``shard_rows``;
-    dense regions get their share of them."""
+def _centres(entries: DataFrame, shard_rows: int, overlap: int) -> dict:
+    """For each label, vectors drawn by their ids, so many that shards with
+    ``overlap`` have about ``shard_rows``; dense regions get their share of them."""
     total = entries.count()
-    wanted = min(MOST_CENTRES, 1 + 2 * total // shard_rows)
+    wanted = min(MOST_CENTRES, 1 + overlap * total // shard_rows)
     share = int((1 << 30) * min(1.0, wanted / max(total, 1)))
     drawn = entries.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share).limit(2 * MOST_CENTRES)
     centres: dict = {}
@@ -88,6 +88,21 @@ def _deal(entries: DataFrame, centres: dict, overlap: int) -> DataFrame:
     return entries.mapInPandas(deal, "id long, label long, v array<double>, shard int, home boolean")
 
 
+def _parts(x: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows of a shard in parts of bounded size. A larger one is split between
+    two further centres; the third of its rows in the middle goes to both sides."""
+    waiting = [np.arange(len(x))]
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) <= 2 * SHARD_ROWS:
+            yield rows
+            continue
+        one, other = x[np.random.default_rng(len(rows)).choice(rows, 2, replace=False)]
+        across = rows[np.argsort(x[rows] @ (one - other), kind="stable")]
+        third = len(rows) // 3
+        waiting += [np.sort(across[:-third]), np.sort(across[third:])]
+
+
 def _prune(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (row, neighbour): of all other rows, nearest first, those not closer
     to an earlier chosen one than to the row's own vector."""
@@ -114,10 +129,10 @@ def build_graph(shards: DataFrame) -> DataFrame:
     each other in their lists."""
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
-        ids, found = shard["id"].to_numpy(), []
-        for begin in range(0, len(shard), 2 * SHARD_ROWS):  # a bounded part at a time
-            part = ids[begin:begin + 2 * SHARD_ROWS]
-            x = np.stack(shard["v"].iloc[begin:begin + 2 * SHARD_ROWS].to_list()).astype(np.float32)
+        shard = shard.sort_values("id")
+        ids, every, found = shard["id"].to_numpy(), np.stack(shard["v"].to_list()), []
+        for rows in _parts(every):
+            part, x = ids[rows], every[rows].astype(np.float32)
             row, other = _prune(x)
             both = np.unique(np.concatenate([row * len(x) + other, other * len(x) + row]))
             row, other = np.divmod(both, len(x))
@@ -198,11 +213,11 @@ def search_graph(shards: DataFrame, graph: DataFrame, least: float) -> DataFrame
     are no more links than vectors."""
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("id", ignore_index=True)
-        found = []
-        for begin in range(0, len(shard), 2 * SHARD_ROWS):
-            part = shard.iloc[begin:begin + 2 * SHARD_ROWS]
-            x, ids = np.stack(part["v"].to_list()), part["id"].to_numpy()
+        shard = shard.sort_values("id")
+        every, found = np.stack(shard["v"].to_list()), []
+        for rows in _parts(every):  # the same as the graph was built in
+            part, x = shard.iloc[rows], every[rows]
+            ids = part["id"].to_numpy()
             owner = np.repeat(np.arange(len(part)), part["neighbours"].map(len))
             other = np.concatenate(part["neighbours"].to_list()).astype(np.int64)
             at = np.minimum(np.searchsorted(ids, other), len(ids) - 1)
@@ -312,10 +327,11 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.98,
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
         .select("id", "label", "v", "copies"))
     bare = entries.drop("copies")
-    centres = _centres(bare, shard_rows)
+    links = None
     for overlap in (2, 4, 8, 16):
-        shards = kept(_deal(bare, centres, overlap))
-        links = kept(search_graph(shards, build_graph(shards), least))
+        shards = kept(_deal(bare, _centres(bare, shard_rows, overlap), overlap))
+        more = kept(search_graph(shards, build_graph(shards), least))
+        links = more if links is None else links.union(more)
         groups = connected_components(links)
         if audit(bare, groups, least) >= recall:
             break

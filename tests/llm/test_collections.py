@@ -18,7 +18,7 @@ from starledger.llm.line_copies import remove_repeated_lines, repeated_lines
 from starledger.llm.mixture import mix_sources
 from starledger.llm.near_copies import link_copies
 from starledger.llm.url_filter import Rule, filter_urls
-from starledger.llm.vector_copies import audit, link_vectors
+from starledger.llm.vector_copies import audit, build_graph, link_vectors, search_graph
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOC = "doc_id long, text string"
@@ -162,6 +162,16 @@ def test_lost_small_groups_are_noticed_and_found(spark, monkeypatch):
     assert got == expected
 
 
+def test_pairs_in_an_oversized_shard(spark):
+    draw = np.random.default_rng(4)
+    x = np.tile(draw.normal(size=(2500, 32)), (2, 1)) + draw.normal(size=(5000, 32)) * 0.05
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    shard = spark.createDataFrame([(i, 0, 0, v.tolist()) for i, v in enumerate(x)],
+                                  "id long, label long, shard int, v array<double>")
+    links = {(r.b, r.a) for r in search_graph(shard, build_graph(shard), 0.93).collect()}
+    assert len(links & {(i, i + 2500) for i in range(2500)}) >= 0.98 * 2500
+
+
 def test_mixture_meets_its_targets(spark):
     draw = random.Random(8)
     docs = [(i, draw.choice(["a", "b", None, "c"]), "w " * draw.randrange(1, 200))
