@@ -2,7 +2,7 @@
 
 Addresses of one host are generalised into templates: digits become ``#``,
 and at each level of the path a segment that few of its branch's addresses
-share becomes ``*``. A template whose labelled pages are about as good as
+share becomes ``*``, unless it has enough labels to be judged alone. A template whose labelled pages are about as good as
 those of all templates beneath the same parent is merged with them. A page is
 blocked when the smoothed share of good pages in its template is too low.
 """
@@ -58,22 +58,25 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<name:string,verdict:string>")
 
 
-def path_templates(shapes: DataFrame, levels: int, least_share: float) -> DataFrame:
-    """Add ``template`` and ``parent`` to rows (host, shape, pages, ...).
+def path_templates(shapes: DataFrame, levels: int, least_share: float,
+                   least_labelled: float) -> DataFrame:
+    """Add ``template`` and ``parent`` to rows (host, shape, pages, labelled, ...).
 
     From the top of the path down, a segment keeps its name when at least
-    ``least_share`` of the pages in its branch have it and becomes ``*``
-    otherwise. What lies below ``levels`` segments counts as one segment.
+    ``least_share`` of the pages in its branch, or ``least_labelled`` labelled
+    pages, have it and becomes ``*`` otherwise. What lies below ``levels`` segments counts as one segment.
     """
     segments = F.split(F.substr("shape", F.lit(2)), "/", levels)
     tree = shapes.withColumns({"_segments": segments, "template": F.lit(""),
                                "parent": F.lit("")})
     for level in range(levels):
         tree = tree.withColumn("_segment", F.get("_segments", F.lit(level)))
-        branch = tree.groupBy("host", "template", "_segment").agg(F.sum("pages").alias("_n"))
+        branch = tree.groupBy("host", "template", "_segment").agg(
+            F.sum("pages").alias("_n"), F.sum("labelled").alias("_labelled"))
         whole = branch.groupBy("host", "template").agg(F.sum("_n").alias("_all"))
         common = (branch.join(whole, ["host", "template"])
-                  .where((F.col("_n") >= least_share * F.col("_all"))
+                  .where(((F.col("_n") >= least_share * F.col("_all"))
+                          | (F.col("_labelled") >= least_labelled))
                          & F.col("_segment").isNotNull())
                   .select("host", "template", "_segment", F.lit(True).alias("_common")))
         name = F.when(F.col("_common"), F.col("_segment")).otherwise("*")
@@ -120,7 +123,9 @@ def filter_urls(pages: DataFrame, labels: DataFrame, rules: tuple[Rule, ...] = R
 
     Returns page_id, host, path, the fitting rule's name or null, the verdict
     (``allow`` or ``block``), and the template and its purity. Null addresses
-    and ones without a host are pages of the empty host. Repeated rows are
+    and ones without a host are pages of the empty host. A path segment with
+    ``prior_pages`` labelled pages always keeps its name: its own labels then
+    weigh as much as the share over all pages. Repeated rows are
     each judged and counted; a page with several labels is good if all are.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
@@ -131,7 +136,7 @@ def filter_urls(pages: DataFrame, labels: DataFrame, rules: tuple[Rule, ...] = R
     shapes = kept(read.join(one_label, "page_id", "left").groupBy("host", "shape").agg(
         F.count(F.lit(1)).alias("pages"), F.count("good").alias("labelled"),
         F.count_if("good").alias("good")))
-    templates = path_templates(shapes, levels, least_share)
+    templates = path_templates(shapes, levels, least_share, prior_pages)
     judged = templates.select("host", "shape", "template").join(
         judge_templates(templates, least_good, prior_pages, similar), ["host", "template"])
     rule = matching_rule(F.col("host"), F.col("path"), rules)

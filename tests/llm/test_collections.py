@@ -206,6 +206,17 @@ def test_urls_by_rule_and_by_template(spark):
     assert filter_urls(pages.limit(0), labels).count() == 0
 
 
+def test_bad_section_of_a_host_with_many(spark):
+    # made-up addresses in 80 sections of equal size; one is labelled as bad
+    section = lambda i: "s" + chr(97 + i % 80 // 10) + chr(97 + i % 10)
+    pages = spark.createDataFrame([(i, f"http://a.org/{section(i)}/{i}") for i in range(3200)],
+                                  "page_id long, url string")
+    labels = spark.createDataFrame([(i, i % 80 != 7) for i in range(1600)],
+                                   "page_id long, good boolean")
+    blocked = {r.page_id for r in filter_urls(pages, labels, ()).where("verdict = 'block'").collect()}
+    assert blocked == set(range(7, 3200, 80))
+
+
 def test_classifier_on_unseen_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
