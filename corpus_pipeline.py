@@ -40,8 +40,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return docs.join(link_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near-duplicates. Repeated rows of a document
+    share its id, so one row of each id stays."""
+    chosen = docs.join(link_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return chosen.dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group, mix_to_weights
 from starledger.llm import vector_copies
 from starledger.llm.classifier import fit_quality, keep_good, score_quality
 from starledger.llm.line_copies import remove_repeated_lines, repeated_lines
@@ -190,6 +191,17 @@ def test_mixture_meets_its_targets(spark):
     assert mix_sources(frame.limit(0)).count() == 0
 
 
+def test_repeated_rows_count_once_in_the_mix(spark):
+    texts = _families(5, 6, 1, (0,))
+    rows = [(i, text, "a") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, source string")
+    once = keep_one_of_each_group(spark, docs, "")
+    assert sorted(r.doc_id for r in once.collect()) == list(range(6))
+    expected = {r.doc_id: r.copies for r in mix_sources(once).where("copies > 0").collect()}
+    mixed = [r.doc_id for r in mix_to_weights(spark, once, "").collect()]
+    assert {i: mixed.count(i) for i in set(mixed)} == expected
+
+
 def test_urls_by_rule_and_by_template(spark):
     # made-up addresses; those below /spam/ are labelled as bad
     urls = [f"http://Shop.example.org/{'spam' if i % 2 else 'news'}/{i}" for i in range(200)]
