@@ -32,20 +32,28 @@ FACT_COLUMNS = ["time_key", "customer_key", "product_key", "employee_key", "ship
 
 # -- dimensions from source DataFrames -------------------------------------------------------
 
-def build_dim_customer(customer_master: DataFrame) -> DataFrame:
-    """Every customer with six attributes; keys in binary order of the code."""
-    members = customer_master.select(
+def customer_members(customer_master: DataFrame) -> DataFrame:
+    """Every customer with six attributes."""
+    return customer_master.select(
         F.col("customer_code").alias("customer_id"), "company_name", "contact_name",
         "country", "city", "region")
-    return dense_keys(members, ["customer_id"], "customer_key") \
+
+
+def build_dim_customer(customer_master: DataFrame) -> DataFrame:
+    """Customers with keys in binary order of the code."""
+    return dense_keys(customer_members(customer_master), ["customer_id"], "customer_key") \
         .select(*DIMENSION_COLUMNS["dim_customer"])
 
 
-def build_dim_product(product_master: DataFrame) -> DataFrame:
+def product_members(product_master: DataFrame) -> DataFrame:
     """Every product; the list price is kept apart from the line price."""
-    members = product_master.select("product_id", "product_name", "supplier_id", "category_id",
-                                    F.col("unit_price").alias("list_price"))
-    return dense_keys(members, ["product_id"], "product_key") \
+    return product_master.select("product_id", "product_name", "supplier_id", "category_id",
+                                 F.col("unit_price").alias("list_price"))
+
+
+def build_dim_product(product_master: DataFrame) -> DataFrame:
+    """Products with keys in the order of their ids."""
+    return dense_keys(product_members(product_master), ["product_id"], "product_key") \
         .select(*DIMENSION_COLUMNS["dim_product"])
 
 
@@ -142,6 +150,19 @@ class StarBuilder:
             self._dims[name] = builders[name]()
         return self._dims[name]
 
+    def members(self, name: str) -> DataFrame:
+        """The members of a dimension without keys."""
+        s = self.src
+        members = {
+            "dim_customer": lambda: customer_members(s.customer_master),
+            "dim_product": lambda: product_members(s.product_master),
+            "dim_employee": lambda: s.staff,
+            "dim_shipper": lambda: s.carriers,
+            "dim_category": lambda: s.product_categories,
+            "dim_time": lambda: with_date_parts(order_dates(s.order_headers)),
+        }
+        return members[name]().select(*DIMENSION_COLUMNS[name][1:])
+
     def fact(self, keep_order_id: bool = False) -> DataFrame:
         keys = resolve_order_keys(self.src.order_headers, self.dim("dim_time"),
                                   self.dim("dim_customer"), self.dim("dim_employee"),
