@@ -59,11 +59,11 @@ def parse_order_date(col: Column) -> Column:
     return F.to_timestamp_ntz(col.cast("string"))
 
 
-def normalize_int(col: Column) -> Column:
+def normalize_int(col: Column, to: str = "int") -> Column:
     """Integer from text or numbers that may carry a literal ``.0`` suffix
     (``"1996.0"`` becomes 1996); text that is no integer gives NULL."""
     text = F.regexp_replace(col.cast("string"), r"\.0$", "")
-    return text.try_cast("int")
+    return F.when(text.rlike(r"^\s*[+-]?\d+\s*$"), text.try_cast(to))
 
 
 def year_range_filter(ts: Column, year: int) -> Column:

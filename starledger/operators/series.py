@@ -92,6 +92,39 @@ def growth_fit(filled: DataFrame, by: Sequence[str] = (), value: str = "revenue"
     ).where(F.col("n") > 0)
 
 
+def past_forecasts(filled: DataFrame, horizon: int, before: int, by: Sequence[str] = (),
+                   value: str = "revenue") -> DataFrame:
+    """What both forecasts would have said in the past: ``(*by, period, months_ahead,
+    actual, linear, growth)`` for every month of a gap-filled series with at least
+    ``before`` months before it, as far ahead as the series reaches.
+
+    A fit needs only sums over the months so far, so all fits of a series come
+    from one running window instead of a fit for each month."""
+    horizon = validate_horizon(horizon)
+    ordered = Window.partitionBy(*by).orderBy("period")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    y, x = F.col(value), F.col("period")
+    n = (x + 1).cast("double")
+    sum_y = F.sum(y).over(upto).cast("double")
+    sum_xy = F.sum(y * x.cast("decimal(5,0)")).over(upto).cast("double")
+    sum_x = n * (n - 1) / 2
+    spread = n * n * (n * n - 1) / 12  # n times the sum of x squared, less the sum of x, squared
+    ahead = F.array(*[F.struct(F.lit(h).alias("months_ahead"), F.lead(y, h).over(ordered)
+                               .cast("double").alias("actual")) for h in range(1, horizon + 1)])
+    grown = with_growth(filled, by, value=value)
+    fits = grown.select(
+        *by, "period", y.cast("double").alias("last"), n.alias("n"), sum_y.alias("sum_y"),
+        F.coalesce(F.try_divide(n * sum_xy - sum_x * sum_y, spread), F.lit(0.0)).alias("slope"),
+        F.avg("growth").over(upto).alias("g"), ahead.alias("ahead")).where(x >= before)
+    slope, h = F.col("slope"), F.col("months_ahead")
+    mean_x, mean_y = (F.col("n") - 1) / 2, F.col("sum_y") / F.col("n")
+    linear = mean_y + slope * (F.col("n") - 1 + h - mean_x)
+    growth = F.col("last") * F.pow(1 + F.col("g"), h.cast("double"))
+    return fits.select("*", F.inline("ahead")).where(F.col("actual").isNotNull()).select(
+        *by, "period", "months_ahead", "actual", F.greatest(linear, F.lit(0.0)).alias("linear"),
+        F.greatest(growth, F.lit(0.0)).alias("growth"))
+
+
 def _future(fit: DataFrame, horizon: int) -> DataFrame:
     return fit.withColumn("_h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
 

@@ -143,9 +143,9 @@ def history_with_forecast(spark: SparkSession, source_dir: str, horizon: int = 1
 
 def _series_by(model: SalesModel, key: str) -> DataFrame:
     """``(key, year_month, revenue)`` gap-filled per non-null ``key``."""
-    view = model.view()
-    monthly = (view.where(F.col(key).isNotNull() & F.col("year_month").isNotNull())
-                   .groupBy(key, "year_month").agg(amount_sum().alias("revenue")))
+    named = model.per_product_and_month().join(model.products(), "product_id")
+    monthly = (named.where(F.col(key).isNotNull())
+                    .groupBy(key, "year_month").agg(amount_sum().alias("revenue")))
     return S.fill_month_gaps(monthly, [key])
 
 
@@ -189,3 +189,17 @@ def revenue_by_product_month_filled(spark: SparkSession, source_dir: str) -> Dat
     """Gap-filled monthly revenue of every product name."""
     filled = _series_by(SalesModel.open(spark, source_dir), "product_name")
     return _double_revenue(filled).select("product_name", "year_month", "period", "revenue")
+
+
+def compare_forecast_methods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each forecast would have missed in the past, per category and months
+    ahead: the mean absolute error over every past month with at least a year of
+    history, itself included. A shorter series has no rows."""
+    filled = _series_by(SalesModel.open(spark, source_dir), "category_name")
+    past = S.past_forecasts(filled, 12, 11, ["category_name"])
+    methods = F.array(*[F.struct(F.lit(method).alias("method"), F.col(method).alias("forecast"))
+                        for method in ("linear", "growth")])
+    return past.select("category_name", "months_ahead", "actual", F.inline(methods)).groupBy(
+        "category_name", "method", "months_ahead").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mean_abs_error"))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.plans.unify import back_office_lines
 from starledger.plans.views import SalesModel
+from starledger.sources.tables import SourceTables
+
 
 def _flag(df: DataFrame, column: str, flag: str) -> DataFrame:
     return df.select(column).distinct().withColumn(flag, F.lit(True))
@@ -67,6 +70,48 @@ def unmatched_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_side.unionByName(product_side)
 
 
+def _backoffice_misses(src: SourceTables) -> DataFrame:
+    """The misses of the back office's lines in its own orders, members and products."""
+    def sums(key: str) -> DataFrame:
+        return back_office_lines(src).groupBy(key).agg(
+            F.sum("line_total").alias("amount"), F.count(F.lit(1)).alias("lines"))
+
+    def members(contacts: str, column: str, flag: str) -> DataFrame:
+        listed = src.bo_contacts.where(F.col("list") == contacts)
+        return _flag(listed.select(F.col("id").alias(column)), column, flag)
+
+    headers = src.bo_orders.select(
+        "order_id", "customer_id", "employee_id", F.col("order_date").isNull().alias("_no_date"),
+        F.nanvl("shipper_id", F.lit(None)).cast("long").alias("shipper_id"), F.lit(True).alias("_has_order"))
+    orders = sums("order_id").join(headers, "order_id", "left")
+    orders = orders.join(_flag(src.bo_customers.select(F.col("id").alias("customer_id")),
+                               "customer_id", "_c"), "customer_id", "left")
+    orders = orders.join(members("employee", "employee_id", "_e"), "employee_id", "left")
+    orders = orders.join(members("shipper", "shipper_id", "_s"), "shipper_id", "left")
+    has_order = F.coalesce(F.col("_has_order"), F.lit(False))
+    order_side = _misses(orders, {
+        "order": ~has_order,
+        "date": has_order & F.col("_no_date"),
+        "customer": has_order & F.col("_c").isNull(),
+        "employee": has_order & F.col("_e").isNull(),
+        "shipper": has_order & F.col("_s").isNull(),
+    })
+    products = src.bo_products.groupBy(F.col("id").alias("product_id")).agg(
+        F.lit(True).alias("_p"), F.max("category").alias("_k"))
+    return order_side.unionByName(_misses(sums("product_id").join(products, "product_id", "left"), {
+        "product": F.col("_p").isNull(),
+        "category": F.col("_p").isNotNull() & F.col("_k").isNull(),
+    }))
+
+
+def unified_unmatched_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lookup misses of the unified fact for each order system: a line only
+    matches orders, members and products of its own system."""
+    own = unmatched_dimension_keys(spark, source_dir).withColumn("source_system", F.lit("A"))
+    other = _backoffice_misses(SourceTables(spark, source_dir)).withColumn("source_system", F.lit("B"))
+    return own.unionByName(other).select("source_system", "lookup", "lines", "revenue")
+
+
 def repeated_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines extracted more than once, with their number of copies.
     Grouping treats NULLs as equal; copies are combined map-side, so even

@@ -194,6 +194,15 @@ def revenue_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame
                 .groupBy("category_name", "year_month").agg(_sum_revenue()))
 
 
+def sales_slice_by_category_month(spark: SparkSession, source_dir: str, year: int | None = None,
+                                  categories: Sequence[str] = (), products: Sequence[str] = ()
+                                  ) -> DataFrame:
+    """Monthly revenue per category inside a slice: the stacked monthly chart."""
+    lines = SalesModel.open(spark, source_dir).slice(year, categories, products)
+    return (lines.where(F.col("category_name").isNotNull()).groupBy("category_name", "year_month")
+                 .agg(amount_sum()).select("category_name", "year_month", _revenue()))
+
+
 def category_share(spark: SparkSession, source_dir: str, year: int | None = None,
                    categories: Sequence[str] = (), products: Sequence[str] = ()) -> DataFrame:
     """Each category's share of categorised revenue (the pie chart)."""

@@ -28,6 +28,7 @@ from starledger.plans.star import StarBuilder, build_dim_category, order_dates,
 from starledger.plans.views import SalesModel
 from starledger.session import default_output_dir
 from starledger.sources.tables import SourceTables
+from starledger.sources.text_dumps import read_text_dump
 from starledger.sources.warehouse import FACT_PARTITION, warehouse_scan, warehouse_write, \
     with_order_year
 
@@ -74,6 +75,23 @@ def secondary_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_secondary_fact(src.bo_order_lines, src.bo_orders)
 
 
+#: Headings of the back office's text dumps, with the name and kind of each column.
+LINE_HEADINGS = {"Order ID": ("order_id", "id"), "Product ID": ("product_id", "id"),
+                 "Quantity": ("quantity", "number"), "Unit Price": ("unit_price", "number"),
+                 "Discount": ("discount", "number")}
+ORDER_HEADINGS = {"Order ID": ("order_id", "id"), "Customer ID": ("customer_id", "id"),
+                  "Employee ID": ("employee_id", "id"), "Shipper ID": ("shipper_id", "id"),
+                  "Order Date": ("order_date", "time")}
+
+
+def fact_from_text_dumps(spark: SparkSession, orders_path: str, lines_path: str) -> DataFrame:
+    """The back office's order-line fact from text dumps of its orders and lines
+    with the source's own headings. A number or date that can't be read stops the
+    run."""
+    return build_secondary_fact(read_text_dump(spark, lines_path, LINE_HEADINGS),
+                                read_text_dump(spark, orders_path, ORDER_HEADINGS))
+
+
 def union_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source A fact followed by the back-office fact, matched by column
     name; one-sided columns are NULL, nothing is deduplicated."""
@@ -283,6 +301,17 @@ def revenue_by_source_system(spark: SparkSession, source_dir: str) -> DataFrame:
         b.select(F.lit("B").alias("source_system"), "lines", "revenue")).where("lines > 0")
 
 
+def backoffice_top_customers(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` best back-office customer companies by revenue, ties by name."""
+    src = SourceTables(spark, source_dir)
+    companies = src.bo_customers.where(F.col("company").isNotNull()).select(
+        F.col("id").alias("customer_id"), F.col("company").alias("company_name"))
+    revenue = (_b_dated_orders(src).groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
+               .join(companies, "customer_id").groupBy("company_name")
+               .agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")))
+    return top_k(revenue, "revenue", "company_name", n).select("rank", "company_name", "revenue")
+
+
 def _b_dated_orders(src: SourceTables) -> DataFrame:
     """Back-office lines aggregated per order and joined to their order."""
     per_order = back_office_lines(src).groupBy("order_id").agg(

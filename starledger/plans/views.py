@@ -95,6 +95,12 @@ class SalesModel:
         return self.lines().groupBy("product_id").agg(
             F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("lines"))
 
+    def per_product_and_month(self) -> DataFrame:
+        """Dated lines aggregated to one row per product id and month."""
+        months = self.orders().where(F.col("year_month").isNotNull()).select("order_id", "year_month")
+        return self.lines().join(months, "order_id").groupBy("product_id", "year_month").agg(
+            F.sum("amount").alias("amount"))
+
     def dated_orders(self) -> DataFrame:
         """Orders that have at least one line, with their line aggregates."""
         return self.per_order().join(self.orders(), "order_id", "inner")
