@@ -12,12 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.expressions import NO_PRODUCT_LABEL, month_start_of
 from starledger.operators.kpis import headline_figures
 from starledger.operators.ranking import top_k, with_share
+from starledger.operators.series import fill_month_gaps, validate_horizon, validate_method
+from starledger.plans.forecast import forecast_of
 from starledger.sources.warehouse import FACT_PARTITION, ensure_line_total, is_missing_path, \
     table_location
 
@@ -133,3 +135,62 @@ def warehouse_category_share(spark: SparkSession, warehouse_dir: str,
     amounts = (lines.where(F.col("category_name").isNotNull()).groupBy("category_name")
                .agg(F.coalesce(F.sum("line_total"), F.lit(0.0)).alias("revenue")))
     return with_share(amounts, "revenue")
+
+
+def _panel(rows: DataFrame, panel: str, label: str, value: Column) -> DataFrame:
+    """Rows of one panel, numbered by ``position`` (or by ``label`` without one). A
+    panel has as many rows as a chart shows."""
+    if "position" not in rows.columns:
+        rows = rows.withColumn("position", F.row_number().over(Window.orderBy(label)))
+    return rows.select(F.lit(panel).alias("panel"), F.col("position").cast("int"),
+                       F.col(label).cast("string").alias("label"), value.cast("double").alias("value"))
+
+
+def warehouse_dashboard(spark: SparkSession, warehouse_dir: str, year: int | None = None,
+                        categories: Sequence[str] = (), products: Sequence[str] = (),
+                        horizon: int = 12, method: str = "linear", base: str = "all") -> DataFrame:
+    """The sales page from the loaded warehouse, one row per figure shown: ``panel``,
+    ``position``, ``label``, ``value``.
+
+    The slice is one year (the latest by default) of the chosen categories and
+    products. Its panels are the headline figures (``kpi``), revenue per month
+    (``month``), the ten best products (``top_product``) and the categories' shares
+    (``category``). ``forecast`` extends the monthly revenue of all lines, or of the
+    slice with ``base="filtered"``. The slice is added up once per month, product
+    and category, in exact decimals; the panels read these sums."""
+    validate_horizon(horizon)
+    validate_method(method)
+    if base not in ("all", "filtered"):
+        raise ValueError(f"base must be 'all' or 'filtered', got {base!r}")
+    view = warehouse_sales_view(spark, warehouse_dir).withColumn(
+        "amount", F.col("line_total").cast("decimal(28,8)"))
+    lines = warehouse_slice(view, year, categories, products)
+    total = F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(38,8)")).alias("revenue")
+    sums = lines.groupBy("year_month", "product_name", "category_name").agg(
+        total, F.count("amount").alias("lines"))
+
+    def by(name: str) -> DataFrame:
+        return sums.where(F.col(name).isNotNull()).groupBy(name).agg(F.sum("revenue").alias("revenue"))
+
+    revenue = F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0))
+    customers = lines.agg(F.countDistinct("customer_key").alias("customers"))
+    figures = sums.agg(revenue.alias("revenue"), F.coalesce(
+        F.try_divide(revenue, F.sum("lines")), F.lit(0.0)).alias("mean")).crossJoin(customers)  # one row each
+    kpis = figures.select(F.posexplode(F.array(*[
+        F.struct(F.lit(label).alias("label"), F.col(name).cast("double").alias("value")) for label, name in
+        (("revenue", "revenue"), ("avg_line_value", "mean"), ("unique_customers", "customers"))])).alias("at", "kpi"))
+    monthly = by("year_month") if base == "filtered" else view.where(
+        F.col("year_month").isNotNull()).groupBy("year_month").agg(total)
+    panels = [
+        _panel(kpis.select((F.col("at") + 1).alias("position"), "kpi.*"), "kpi", "label", F.col("value")),
+        _panel(by("year_month"), "month", "year_month", F.col("revenue")),
+        _panel(top_k(by("product_name"), "revenue", "product_name", 10, rank="position"),
+               "top_product", "product_name", F.col("revenue")),
+        _panel(with_share(by("category_name"), "revenue"), "category", "category_name", F.col("share")),
+        _panel(forecast_of(fill_month_gaps(monthly), horizon, method), "forecast", "year_month",
+               F.col("forecast")),
+    ]
+    result = panels[0]
+    for panel in panels[1:]:
+        result = result.unionByName(panel)
+    return result
