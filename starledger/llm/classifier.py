@@ -2,12 +2,13 @@
 
 One classifier sees the text: which telling words it has and how it is
 written. The other sees the page's metadata: source, language and length.
-Both learn from labelled documents; then each, round by round, adds the
-unlabelled documents that the other is sure about to its training set. Their
-scores are calibrated on labelled documents that neither has seen and combined
-into the probability that a document is good.
+Both learn from labelled documents. Then, round by round, each learns from all
+unlabelled documents that the other is sure about. Their scores are calibrated on
+labelled documents that neither has seen and combined into the probability that a
+document is good.
 
-The classifiers are fitted on a bounded sample; every document is scored.
+Only the labelled documents are a bounded sample. What the unlabelled ones teach is
+added up by the tasks that hold them, so the driver receives sums and no documents.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.llm.checkpoints import kept
 from starledger.llm.words import MARKS, slices, words_of
 
 TELLING_WORDS = 256
 METADATA_CLASSES = 128
-ROUNDS = 3
+ROUNDS = 4
 
 
 def _ascii(wanted) -> np.ndarray:
@@ -65,19 +67,29 @@ def _metadata_view(batch: pd.DataFrame) -> np.ndarray:
     return found
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
-    """Weights of a ridge logistic regression, the constant last."""
+def lesson_of(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What rows with the labels ``y`` say about a logistic regression: the slope and
+    the curvature of their loss as one array, which adds up over rows."""
     x = np.column_stack([x, np.ones(len(x))])
-    weights = np.zeros(x.shape[1])
-    ridge = np.full(x.shape[1], penalty)
+    p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+    curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x
+    return np.concatenate([x.T @ (p - y), curve.ravel()])
+
+
+def _step(weights: np.ndarray, lesson: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights, the constant last, after one Newton step of a ridge regression."""
+    ridge = np.full(len(weights), penalty)
     ridge[-1] = 1e-3
+    slope, curve = lesson[:len(weights)], lesson[len(weights):].reshape(len(weights), -1)
+    return weights - np.linalg.solve(curve + np.diag(ridge), slope + ridge * weights)
+
+
+def _fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
+    """Weights of a ridge logistic regression, the constant last."""
+    weights = np.zeros(x.shape[1] + 1)
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - y) + ridge * weights
-        curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge)
-        step = np.linalg.solve(curve, slope)
-        weights -= step
-        if np.abs(step).max() < 1e-4:
+        before, weights = weights, _step(weights, lesson_of(x, y, weights), penalty)
+        if np.abs(weights - before).max() < 1e-4:
             break
     return weights
 
@@ -98,18 +110,6 @@ def _has_words(distinct: list[np.ndarray], words: np.ndarray) -> np.ndarray:
     return found
 
 
-def _telling_words(distinct: list[np.ndarray], y: np.ndarray) -> np.ndarray:
-    """The words whose presence differs most clearly between good and bad."""
-    words, at = np.unique(np.concatenate(distinct), return_inverse=True)
-    owner = np.repeat(np.arange(len(distinct)), [len(d) for d in distinct])
-    n = np.bincount(at, minlength=len(words))
-    good = np.bincount(at, y[owner], len(words))
-    share = y.mean()
-    surprise = np.abs(good - n * share) / np.sqrt(n * share * (1 - share) + 1)
-    best = np.argsort(-surprise, kind="stable")[:TELLING_WORDS]
-    return np.sort(words[best[(surprise[best] >= 4) & (n[best] >= 5)]])
-
-
 @dataclass
 class CoTrained:
     """Both views' weights and the weights of their combination."""
@@ -120,76 +120,124 @@ class CoTrained:
     combined: np.ndarray
 
 
-def _sample(docs: DataFrame, size: int, seed: int) -> pd.DataFrame:
-    """About ``size`` rows at most, chosen by their ids, as features."""
-    total = docs.count()
-    part = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20))
-                      < int((1 << 20) * min(1.0, size / max(total, 1))))
+def _telling_words(docs: DataFrame, ids: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """The words whose presence differs most clearly between the good and the bad of
+    the documents ``ids`` (in order). Counted where the documents are."""
+    shared = docs.sparkSession.sparkContext.broadcast((ids, good))
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, good = shared.value
+        for batch in batches:
+            own = np.isin(batch.column("doc_id").to_numpy(zero_copy_only=False), ids)
+            for part in slices(batch.filter(pa.array(own)), "text"):
+                distinct, _ = _text_view(part.column("text"))
+                label = good[np.searchsorted(ids, part.column("doc_id").to_numpy())]
+                words, at = np.unique(np.concatenate(distinct), return_inverse=True)
+                label = np.repeat(label, [len(d) for d in distinct])
+                yield pa.RecordBatch.from_pydict({
+                    "word": words.view(np.int64), "n": np.bincount(at, minlength=len(words)),
+                    "good": np.bincount(at, label, len(words))})
+
+    share = float(good.mean())
+    n, n_good = F.sum("n"), F.sum("good")
+    surprise = F.abs(n_good - n * share) / F.sqrt(n * (share * (1 - share)) + 1)
+    best = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
+        count, "word long, n long, good double").groupBy("word").agg(
+        n.alias("n"), surprise.alias("surprise")).where("surprise >= 4 and n >= 5").orderBy(
+        F.desc("surprise"), "word").limit(TELLING_WORDS).toPandas()
+    return np.sort(best["word"].to_numpy(np.int64).view(np.uint64))
+
+
+def both_views(docs: DataFrame, words: np.ndarray) -> DataFrame:
+    """doc_id and both views of every document, in about a hundred bytes."""
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def view(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text"):
-                distinct, style = _text_view(piece.column("text"))
-                metadata = _metadata_view(piece.select(["source", "lang", "n_chars"]).to_pandas())
+            for part in slices(batch, "text"):
+                distinct, style = _text_view(part.column("text"))
+                metadata = _metadata_view(part.select(["source", "lang", "n_chars"]).to_pandas())
+                has = np.packbits(_has_words(distinct, shared.value).astype(bool), axis=1)
+                columns = (has, style.astype(np.float32), np.packbits(metadata.astype(bool), axis=1))
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), piece.column("good"),
-                     pa.array([d.tobytes() for d in distinct], pa.binary()),
-                     pa.array([row.tobytes() for row in style], pa.binary()),
-                     pa.array([row.tobytes() for row in metadata.astype(np.uint8)], pa.binary())],
-                    names=["doc_id", "good", "words", "style", "metadata"])
+                    [part.column("doc_id"), *(pa.array([row.tobytes() for row in rows], pa.binary())
+                                              for rows in columns)], ["doc_id", "words", "style", "metadata"])
+
+    return docs.mapInArrow(view, "doc_id long, words binary, style binary, metadata binary")
+
 
-    return part.mapInArrow(features, "doc_id long, good double, words binary, style binary,"
-                                     " metadata binary").toPandas().sort_values("doc_id")
+def unpacked_views(rows: pd.DataFrame, n_words: int) -> dict[str, np.ndarray]:
+    """The views that :func:`both_views` packed, as matrices."""
+    def matrix(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(rows[name]), kind).reshape(len(rows), -1)
+
+    has = np.unpackbits(matrix("words", np.uint8), axis=1, count=n_words) if n_words else np.empty((len(rows), 0))
+    return {"text": np.hstack([has, matrix("style", np.float32)]).astype(float),
+            "metadata": np.unpackbits(matrix("metadata", np.uint8), axis=1).astype(float)}
+
+
+def taught_by_others(views: DataFrame, weights: dict[str, np.ndarray], n_words: int, sure: float) -> dict[str, np.ndarray]:
+    """For each view how many documents the other is sure about, and the sum of what
+    these say. Sums are added up in steps, so that the driver receives few."""
+    shared = views.sparkSession.sparkContext.broadcast(weights)
+    least = np.log(sure / (1 - sure))
+
+    def teach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = {name: np.zeros(1 + len(w) + len(w) ** 2) for name, w in shared.value.items()}
+        for batch in batches:
+            x = unpacked_views(batch, n_words) if len(batch) else {}
+            said = {name: _logit(rows, shared.value[name]) for name, rows in x.items()}
+            for own, other in (("text", "metadata"), ("metadata", "text")) if x else ():
+                certain = np.abs(said[other]) > least
+                total[own][0] += certain.sum()
+                total[own][1:] += lesson_of(x[own][certain], said[other][certain] > 0, shared.value[own])
+        yield pd.DataFrame({name: [sums.tobytes()] for name, sums in total.items()})
+
+    sums = views.mapInPandas(teach, "text binary, metadata binary").rdd.map(
+        lambda row: np.concatenate([np.frombuffer(row.text), np.frombuffer(row.metadata)]))
+    text, metadata = np.split(sums.treeReduce(np.add, depth=3), [1 + len(weights["text"]) * (1 + len(weights["text"]))])
+    return {"text": text, "metadata": metadata}
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 12_000,
-                unlabelled: int = 6_000, sure: float = 0.97) -> CoTrained | None:
-    """Fit on about ``labelled`` documents with a label (doc_id, good boolean)
-    and ``unlabelled`` without one. Returns None if the labels name no good or
-    no bad document. Labels that are null or of unknown documents are ignored."""
-    known = labels.dropna(subset=["doc_id", "good"]).groupBy("doc_id").agg(
+                sure: float = 0.97) -> CoTrained | None:
+    """Fit on all documents, of which about ``labelled`` at most bring their label
+    (doc_id, good boolean). In each round both views take one step towards the
+    labels and towards what the other view is ``sure`` about; all such documents
+    together weigh no more than the labelled ones. Returns None if the labels name
+    no good or no bad document. Labels that are null or of unknown documents are
+    ignored."""
+    known = labels.dropna(subset=["doc_id", "good"]).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.bool_and("good").cast("double").alias("good"))
     docs = _columns(docs)
-    sample = _sample(docs.join(known, "doc_id"), labelled, 1)
-    y = sample["good"].to_numpy()
+    known = kept(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < int(
+        (1 << 20) * min(1.0, labelled / max(known.count(), 1)))
+    sample = known.where(drawn).toPandas().sort_values("doc_id")
+    ids, y = sample["doc_id"].to_numpy(), sample["good"].to_numpy()
     if len(set(y)) < 2:
         return None
-    pool = _sample(docs.join(known, "doc_id", "left_anti").withColumn(
-        "good", F.lit(None).cast("double")), unlabelled, 2)
-
-    def views(rows: pd.DataFrame):
-        return ([np.frombuffer(w, np.uint64) for w in rows["words"]],
-                np.array([np.frombuffer(s) for s in rows["style"]]).reshape(len(rows), -1),
-                np.frombuffer(b"".join(rows["metadata"]), np.uint8).reshape(
-                    len(rows), METADATA_CLASSES).astype(float))
-
-    words, style, metadata = views(sample)
-    del sample
     held = np.arange(len(y)) % 4 == 3
     if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
         held[:] = False
-    telling = _telling_words([w for w, h in zip(words, held) if not h], y[~held])
-    texts = np.hstack([_has_words(words, telling), style])
-    if len(pool):
-        words, style, more_metadata = views(pool)
-        more_texts = np.hstack([_has_words(words, telling), style])
-    else:
-        more_texts, more_metadata = texts[:0], metadata[:0]
-    taught = {"text": (texts[~held], y[~held]), "metadata": (metadata[~held], y[~held])}
+    words = _telling_words(docs, ids[~held], y[~held])
+    views = kept(both_views(docs, words).join(known, "doc_id", "left"))
+    own = views.where(drawn & F.col("good").isNotNull()).dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id")
+    held, y = held[np.searchsorted(ids, own["doc_id"])], own["good"].to_numpy()
+    x = unpacked_views(own, len(words))
+    others = views.where("good is null").drop("good")
+    penalty = {"text": 1.0, "metadata": 5.0}
+    weights = {name: _fit_logistic(rows[~held], y[~held], penalty[name]) for name, rows in x.items()}
     for _ in range(ROUNDS):
-        text = _fit_logistic(*taught["text"], penalty=1.0)
-        page = _fit_logistic(*taught["metadata"], penalty=5.0)
-        for name, own, other in (("text", more_texts, _logit(more_metadata, page)),
-                                 ("metadata", more_metadata, _logit(more_texts, text))):
-            certain = np.abs(other) > np.log(sure / (1 - sure))
-            own_x, own_y = (texts, y) if name == "text" else (metadata, y)
-            taught[name] = (np.vstack([own_x[~held], own[certain]]),
-                            np.concatenate([own_y[~held], other[certain] > 0]))
-    text = _fit_logistic(*taught["text"], penalty=1.0)
-    page = _fit_logistic(*taught["metadata"], penalty=5.0)
+        taught = taught_by_others(others, weights, len(words), sure)
+        for name, (count, *_) in taught.items():
+            lesson = taught[name][1:] * min(1.0, (~held).sum() / max(count, 1))
+            lesson += lesson_of(x[name][~held], y[~held], weights[name])
+            weights[name] = _step(weights[name], lesson, penalty[name])
     test = held if held.any() else ~held
-    scores = np.column_stack([_logit(texts[test], text), _logit(metadata[test], page)])
-    return CoTrained(telling, text, page, _fit_logistic(np.clip(scores, -20, 20), y[test], 1.0))
+    scores = np.column_stack([_logit(x[name][test], weights[name]) for name in ("text", "metadata")])
+    return CoTrained(words, weights["text"], weights["metadata"],
+                     _fit_logistic(np.clip(scores, -20, 20), y[test], 1.0))
 
 
 def _columns(docs: DataFrame) -> DataFrame:

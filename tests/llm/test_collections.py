@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_group, mix_to_weights
 from starledger.llm import vector_copies
-from starledger.llm.classifier import fit_quality, keep_good, score_quality
+from starledger.llm.classifier import both_views, fit_quality, keep_good, lesson_of, score_quality, \
+    taught_by_others, unpacked_views
 from starledger.llm.line_copies import remove_repeated_lines, repeated_lines
 from starledger.llm.mixture import mix_sources
 from starledger.llm.near_copies import link_copies
@@ -244,3 +245,20 @@ def test_classifier_on_unseen_documents(spark, data_dir):
     assert score_quality(odd, model).count() == 3
     assert {r.doc_id for r in keep_good(odd, None).collect()} == {3}
     assert fit_quality(docs, labels.limit(0)) is None
+
+
+def test_all_unlabelled_documents_teach(spark):
+    draw = random.Random(9)
+    docs = [(i, " ".join(draw.choice(["the", "of", "$$$", "Buy"]) for _ in range(draw.randrange(40))),
+             draw.choice(["a", "b", None]), "en", float(i)) for i in range(500)]
+    docs += docs[:5] + [(None, "no id", None, None, None), (901, None, "a", "en", None)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, source string, lang string, n_chars double")
+    views = both_views(frame.repartition(7), np.array([5, 9], np.uint64))
+    x = unpacked_views(views.toPandas(), 2)
+    weights = {name: np.random.default_rng(1).normal(size=rows.shape[1] + 1) for name, rows in x.items()}
+    taught = taught_by_others(views, weights, 2, 0.8)
+    for own, other in (("text", "metadata"), ("metadata", "text")):
+        said = x[other] @ weights[other][:-1] + weights[other][-1]
+        sure = np.abs(said) > math.log(4)
+        assert 0 < sure.sum() < len(docs) and taught[own][0] == sure.sum()
+        assert np.allclose(taught[own][1:], lesson_of(x[own][sure], said[sure] > 0, weights[own]))
