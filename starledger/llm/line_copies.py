@@ -5,7 +5,9 @@ least 75 percent of what they have together (the Jaccard similarity). The join
 is exact: words are put in one order, rare ones first, and two matching lines
 must share a word among the first few of each. Only lines with such a word in
 common are compared, after filters on their lengths, on the places of the
-common word and on a 128-bit sketch of their words.
+common word and on a 64-bit sketch of their words. Each word flips one bit of the
+sketch, so two sketches never differ in more bits than the sets do in words, and no
+filter drops a match.
 
 Lines with equal sets are one entry. Every entry is first compared with the
 earliest ones that have one of its rarest words in common, which settles large
@@ -30,7 +32,7 @@ from starledger.llm.words import mix, slices, words_of
 CLASSES = 1 << 20
 #: So many of an entry's rarest words lead to the earliest entries that have them.
 FIRST_WORDS = 4
-SKETCH_BITS = 128
+SKETCH_BITS = 64
 #: Bits of the table that tells which entries a join can concern, 2 MB.
 SLOTS = 1 << 24
 
@@ -129,10 +131,11 @@ def _possibly_in(ids: DataFrame) -> Column:
 
 
 def _rare_words(entries: DataFrame, order, percent: int, most: int | None = None) -> DataFrame:
-    """A row (word, entry) for each of an entry's rare words that a matching entry
-    may share with it, or for the ``most`` rarest of them. Words that no other
-    entry has are left out. ``n`` is the entry's number of words, below zero if it is
-    ``settled`` and needs no earlier match."""
+    """A row for each of an entry's rare words that a matching entry may share with
+    it, or for the ``most`` rarest of them, dealt by ``word``. Words that no other
+    entry has are left out. ``at`` holds the entry's number of words (below zero if it
+    is ``settled`` and needs no earlier match) in its upper half and the word's place
+    in its lower one. There are many such rows, so they are kept narrow."""
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, alone = order.value
@@ -157,20 +160,18 @@ def _rare_words(entries: DataFrame, order, percent: int, most: int | None = None
                 chosen = np.flatnonzero(wanted)
                 bits = np.bincount(owner * SKETCH_BITS + (sort % np.uint64(SKETCH_BITS)).astype(
                     np.int64), minlength=part.num_rows * SKETCH_BITS).astype(np.uint8) & 1
-                sketch = np.packbits(bits).view(np.int64).reshape(part.num_rows, 2)
+                sketch = np.packbits(bits).view(np.int64)
                 rows = owner[chosen]
+                size = np.where(settled, -n, n)[rows].astype(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(sort[chosen].astype(np.uint32).view(np.int32)),
                     part.column("doc_id").take(pa.array(rows)),
                     part.column("line").take(pa.array(rows)),
-                    pa.array(np.where(settled, -n, n)[rows], pa.int32()),
-                    pa.array(place[chosen], pa.int32()),
-                    pa.array(sketch[rows, 0]), pa.array(sketch[rows, 1])],
-                    names=["word", "doc_id", "line", "n", "place", "low", "high"])
+                    pa.array(size << 32 | place[chosen]), pa.array(sketch[rows])],
+                    names=["word", "doc_id", "line", "at", "sketch"])
 
-    rows = entries.select("doc_id", "line", "words", "settled").mapInArrow(
-        prefix, "word int, doc_id long, line int, n int, place int, low long, high long")
-    return rows.select("word", F.struct(*rows.columns[1:]).alias("entry"))
+    return entries.select("doc_id", "line", "words", "settled").mapInArrow(
+        prefix, "word int, doc_id long, line int, at long, sketch long").repartition("word")
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
@@ -178,18 +179,14 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     and passes the length, positional and sketch filters."""
     before = (F.col(f"{a}.doc_id") < F.col(f"{b}.doc_id")) | (
         (F.col(f"{a}.doc_id") == F.col(f"{b}.doc_id")) & (F.col(f"{a}.line") < F.col(f"{b}.line")))
-    n_a, n_b = F.abs(f"{a}.n"), F.col(f"{b}.n")
+    n_a, n_b = (F.shiftright(f"{side}.at", 32) for side in (a, b))
+    place_a, place_b = (F.col(f"{side}.at").bitwiseAND(0xFFFFFFFF) for side in (a, b))
+    unsettled, n_a = n_b > 0, F.abs(n_a)
     needed = percent / (100 + percent) * (n_a + n_b)  # words in common
-    most = (F.least(f"{a}.place", f"{b}.place") + F.least(
-        n_a - F.col(f"{a}.place"), n_b - F.col(f"{b}.place")))
-    apart = (100 - percent) / (100 + percent) * (n_a + n_b)
-    decay = F.exp(-4 / SKETCH_BITS * apart)
-    spread = F.sqrt(F.greatest(SKETCH_BITS / 4 * (1 - decay) - apart * decay, F.lit(1.0)))
-    bits = SKETCH_BITS / 2 * (1 - F.exp(-2 / SKETCH_BITS * apart)) + 5 * spread
-    different = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}")))
-                    for half in ("low", "high"))
-    return (before & (100 * n_a >= percent * n_b) & (100 * n_b >= percent * n_a)
-            & (most + 1e-9 >= needed) & (different <= bits))
+    most = F.least(place_a, place_b) + F.least(n_a - place_a, n_b - place_b)
+    different = F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")))
+    return (before & unsettled & (100 * n_a >= percent * n_b) & (100 * n_b >= percent * n_a)
+            & (most + 1e-9 >= needed) & (different <= n_a + n_b - 2 * needed + 1e-9))
 
 
 def _matched(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
@@ -228,14 +225,15 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.min(F.struct("doc_id", "line")).alias("first"), F.first("words").alias("words"))
         .select("sum", "mixed", "first.doc_id", "first.line", "words"))
     order = docs.sparkSession.sparkContext.broadcast(_rarity_order(entries))
-    pair = lambda earlier: (F.struct(f"{earlier}.doc_id", f"{earlier}.line").alias("earlier"),
-                            F.struct("entry.doc_id", "entry.line").alias("later"))
+    pair = lambda earlier, later: (F.struct(f"{earlier}.doc_id", f"{earlier}.line").alias("earlier"),
+                                   F.struct(f"{later}.doc_id", f"{later}.line").alias("later"))
 
     fresh = entries.withColumn("settled", F.lit(False))
+    entry = F.struct("doc_id", "line", "at", "sketch")
     first = _rare_words(fresh, order, percent, FIRST_WORDS).select(
-        "entry", F.min("entry").over(Window.partitionBy("word")).alias("least"))
+        entry.alias("entry"), F.min(entry).over(Window.partitionBy("word")).alias("least"))
     settled = kept(_matched(first.where(_may_match("least", "entry", percent)).select(
-        *pair("least")).distinct(), entries, percent).select("id.doc_id", "id.line"))
+        *pair("least", "entry")).distinct(), entries, percent).select("id.doc_id", "id.line"))
 
     in_doubt = _possibly_in(settled)
     marked = fresh.where(~in_doubt).unionByName(fresh.drop("settled").where(in_doubt).join(
@@ -243,10 +241,9 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
         .fillna(False, ["settled"]))
     rare = _rare_words(marked, order, percent)
     # Both sides are the same rows, so that they are shuffled once.
-    met = rare.alias("b").join(rare.alias("a"), F.col("a.word") == F.col("b.word")).select(
-        F.col("a.entry").alias("other"), F.col("b.entry").alias("entry"))
-    more = _matched(met.where(_may_match("other", "entry", percent)).select(
-        *pair("other")).distinct(), entries, percent).select("id.doc_id", "id.line")
+    met = rare.alias("b").join(rare.alias("a"), F.col("a.word") == F.col("b.word"))
+    more = _matched(met.where(_may_match("a", "b", percent)).select(
+        *pair("a", "b")).distinct(), entries, percent).select("id.doc_id", "id.line")
 
     matched = settled.union(more).withColumn("matched", F.lit(True))
     fate = entries.drop("words").join(matched, ["doc_id", "line"], "left").select(
