@@ -9,9 +9,9 @@ in 8 symbols on average and fail to meet once in 50,000 times.
 
 Pairs that meet pass two cheap tests before their whole sets are compared: the
 distance of their signatures, and a bit sketch that holds for each of 512
-classes of runs whether the document has an odd number of them. Two sketches
-differ in more bits the more runs are in only one of the documents, so they
-tell a shared passage from a copy.
+classes of runs whether the document has an odd number of them. A run that only
+one of the documents has flips one bit, so two sketches never differ in more bits
+than the sets do in runs, and the sketch drops no pair that is similar enough.
 
 Documents with equal sets are one entry. Each entry is first compared with the
 smallest one under its keys, which ties large groups of copies together with
@@ -107,18 +107,14 @@ def _may_be_copies(least_percent: int) -> Column:
     their sizes, sketches and signatures."""
     n_left, n_right = F.col("left.n_shingles"), F.col("right.n_shingles")
     sizes = 100 * F.least(n_left, n_right) >= least_percent * F.greatest(n_left, n_right)
-    # The most runs that may be in only one of the two, the bits in which the
-    # sketches then differ on average, and four standard deviations more.
-    apart = (n_left + n_right) * ((100 - least_percent) / (100 + least_percent))
-    bits = SKETCH_BITS / 2 * (1 - F.exp(-2 / SKETCH_BITS * apart))
-    decay = F.exp(-4 / SKETCH_BITS * apart)
-    spread = F.sqrt(F.greatest(SKETCH_BITS / 4 * (1 - decay) - apart * decay, F.lit(1.0)))
+    # The most runs that may be in only one of the two.
+    apart = (n_left + n_right) * ((100 - least_percent) / (100 + least_percent)) + 1e-9
     different = sum(F.bit_count(F.get("left.sketch", F.lit(at)).bitwiseXOR(
         F.get("right.sketch", F.lit(at)))) for at in range(SKETCH_BITS // 64))
     symbols = sum((F.get("left.signature", F.lit(chunk)).bitwiseXOR(
         F.get("right.signature", F.lit(chunk))).bitwiseAND(F.lit(_signed(mask))) != 0).cast("int")
         for chunk in range(CHUNKS) for mask in SYMBOL_MASKS)
-    return sizes & (different <= bits + 4 * spread) & (symbols <= MOST_DIFFERENT)
+    return sizes & (different <= apart) & (symbols <= MOST_DIFFERENT)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
