@@ -5,7 +5,7 @@ least 75 percent of what they have together (the Jaccard similarity). The join
 is exact: words are put in one order, rare ones first, and two matching lines
 must share a word among the first few of each. Only lines with such a word in
 common are compared, after filters on their lengths, on the places of the
-common word and on a 64-bit sketch of their words. Each word flips one bit of the
+common word and on a 128-bit sketch of their words. Each word flips one bit of the
 sketch, so two sketches never differ in more bits than the sets do in words, and no
 filter drops a match.
 
@@ -32,7 +32,7 @@ from starledger.llm.words import mix, slices, words_of
 CLASSES = 1 << 20
 #: So many of an entry's rarest words lead to the earliest entries that have them.
 FIRST_WORDS = 4
-SKETCH_BITS = 64
+SKETCH_BITS = 128
 #: Bits of the table that tells which entries a join can concern, 2 MB.
 SLOTS = 1 << 24
 
@@ -160,18 +160,19 @@ def _rare_words(entries: DataFrame, order, percent: int, most: int | None = None
                 chosen = np.flatnonzero(wanted)
                 bits = np.bincount(owner * SKETCH_BITS + (sort % np.uint64(SKETCH_BITS)).astype(
                     np.int64), minlength=part.num_rows * SKETCH_BITS).astype(np.uint8) & 1
-                sketch = np.packbits(bits).view(np.int64)
+                sketch = np.packbits(bits).view(np.int64).reshape(part.num_rows, 2)
                 rows = owner[chosen]
                 size = np.where(settled, -n, n)[rows].astype(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(sort[chosen].astype(np.uint32).view(np.int32)),
                     part.column("doc_id").take(pa.array(rows)),
                     part.column("line").take(pa.array(rows)),
-                    pa.array(size << 32 | place[chosen]), pa.array(sketch[rows])],
-                    names=["word", "doc_id", "line", "at", "sketch"])
+                    pa.array(size << 32 | place[chosen]),
+                    pa.array(sketch[rows, 0]), pa.array(sketch[rows, 1])],
+                    names=["word", "doc_id", "line", "at", "low", "high"])
 
     return entries.select("doc_id", "line", "words", "settled").mapInArrow(
-        prefix, "word int, doc_id long, line int, at long, sketch long").repartition("word")
+        prefix, "word int, doc_id long, line int, at long, low long, high long").repartition("word")
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
@@ -184,7 +185,8 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     unsettled, n_a = n_b > 0, F.abs(n_a)
     needed = percent / (100 + percent) * (n_a + n_b)  # words in common
     most = F.least(place_a, place_b) + F.least(n_a - place_a, n_b - place_b)
-    different = F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch")))
+    different = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}")))
+                    for half in ("low", "high"))
     return (before & unsettled & (100 * n_a >= percent * n_b) & (100 * n_b >= percent * n_a)
             & (most + 1e-9 >= needed) & (different <= n_a + n_b - 2 * needed + 1e-9))
 
@@ -229,7 +231,7 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
                                    F.struct(f"{later}.doc_id", f"{later}.line").alias("later"))
 
     fresh = entries.withColumn("settled", F.lit(False))
-    entry = F.struct("doc_id", "line", "at", "sketch")
+    entry = F.struct("doc_id", "line", "at", "low", "high")
     first = _rare_words(fresh, order, percent, FIRST_WORDS).select(
         entry.alias("entry"), F.min(entry).over(Window.partitionBy("word")).alias("least"))
     settled = kept(_matched(first.where(_may_match("least", "entry", percent)).select(
