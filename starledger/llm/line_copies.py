@@ -35,6 +35,8 @@ FIRST_WORDS = 4
 SKETCH_BITS = 128
 #: Bits of the table that tells which entries a join can concern, 2 MB.
 SLOTS = 1 << 24
+#: A column name that no table has by chance.
+GONE = "numbers of the lines taken out"
 
 
 def _distinct_by_group(groups: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,11 +105,11 @@ def _rarity_order(entries: DataFrame) -> tuple[np.ndarray, int]:
     return order, int((total <= 1).sum())
 
 
-def _possibly_in(ids: DataFrame) -> Column:
-    """A condition on doc_id and line that holds for all ``ids`` and for few other
-    entries. It keeps most sets of words out of a join's shuffle. Tasks mark the ids
-    in bit tables of fixed size, which are united in a tree."""
-    slot = F.pmod(F.xxhash64("doc_id", "line"), F.lit(SLOTS)).cast("int")
+def _possibly_in(ids: DataFrame, *key: str) -> Column:
+    """A condition on the columns ``key`` that holds for all ``ids`` and for few other
+    rows. It keeps most texts and sets of words out of a join's shuffle. Tasks mark
+    the ids in bit tables of fixed size, which are united in a tree."""
+    slot = F.pmod(F.xxhash64(*[F.col(name).cast("long") for name in key]), F.lit(SLOTS)).cast("int")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(SLOTS, bool)
@@ -182,12 +184,14 @@ def _may_match(a: str, b: str, percent: int) -> Column:
         (F.col(f"{a}.doc_id") == F.col(f"{b}.doc_id")) & (F.col(f"{a}.line") < F.col(f"{b}.line")))
     n_a, n_b = (F.shiftright(f"{side}.at", 32) for side in (a, b))
     place_a, place_b = (F.col(f"{side}.at").bitwiseAND(0xFFFFFFFF) for side in (a, b))
-    unsettled, n_a = n_b > 0, F.abs(n_a)
+    n_a = F.abs(n_a)
     needed = percent / (100 + percent) * (n_a + n_b)  # words in common
     most = F.least(place_a, place_b) + F.least(n_a - place_a, n_b - place_b)
     different = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}")))
                     for half in ("low", "high"))
-    return (before & unsettled & (100 * n_a >= percent * n_b) & (100 * n_b >= percent * n_a)
+    # The length filter also rules out a settled b. No condition concerns one side
+    # alone, so both sides of a join stay the same rows and are shuffled once.
+    return (before & (100 * n_a >= percent * n_b) & (100 * n_b >= percent * n_a)
             & (most + 1e-9 >= needed) & (different <= n_a + n_b - 2 * needed + 1e-9))
 
 
@@ -211,7 +215,7 @@ def _matched(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
 
     pairs = kept(pairs)
     concerned = _possibly_in(pairs.select(F.explode(F.array("earlier", "later")).alias("id"))
-                             .select("id.doc_id", "id.line"))
+                             .select("id.doc_id", "id.line"), "doc_id", "line")
     sets = entries.where(concerned).select(F.struct("doc_id", "line").alias("id"), "words")
     return (pairs.join(sets.toDF("earlier", "left"), "earlier")
             .join(sets.toDF("later", "right"), "later")
@@ -237,7 +241,7 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     settled = kept(_matched(first.where(_may_match("least", "entry", percent)).select(
         *pair("least", "entry")).distinct(), entries, percent).select("id.doc_id", "id.line"))
 
-    in_doubt = _possibly_in(settled)
+    in_doubt = _possibly_in(settled, "doc_id", "line")
     marked = fresh.where(~in_doubt).unionByName(fresh.drop("settled").where(in_doubt).join(
         settled.withColumn("settled", F.lit(True)), ["doc_id", "line"], "left")
         .fillna(False, ["settled"]))
@@ -261,13 +265,17 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     Adds ``n_removed``, the number of lines taken out. Texts without such lines
     stay as they are, null and empty ones included; a text may become empty.
     """
-    gone = repeated_lines(docs, percent).groupBy("doc_id").agg(
-        F.collect_set("line").alias("_gone"))
+    gone = kept(repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
+    concerned = _possibly_in(gone, "doc_id")
+    rows = docs.drop("n_removed")
+    whole = rows.where(~concerned).withColumn("n_removed", F.lit(0))
+    rows = rows.where(concerned).join(gone.toDF("doc_id", GONE), "doc_id", "left")
     text = F.array_join(F.filter(F.split("text", "\n"), lambda line, at:
-                                 ~F.array_contains("_gone", at)), "\n")
-    return docs.drop("n_removed").join(gone, "doc_id", "left").withColumns({
-        "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text),
-        "n_removed": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone"))}).drop("_gone")
+                                 ~F.array_contains(GONE, at)), "\n")
+    cut = rows.withColumns({
+        "text": F.when(F.col(GONE).isNull(), F.col("text")).otherwise(text),
+        "n_removed": F.when(F.col(GONE).isNull(), 0).otherwise(F.size(GONE))}).drop(GONE)
+    return whole.unionByName(cut)
 
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_one_of_each_group, mix_to_weights
+from corpus_pipeline import drop_repeated_lines, keep_one_of_each_group, mix_to_weights
 from starledger.llm import vector_copies
 from starledger.llm.classifier import both_views, fit_quality, keep_good, lesson_of, score_quality, \
     taught_by_others, unpacked_views
@@ -192,6 +192,17 @@ def test_mixture_meets_its_targets(spark):
     assert mix_sources(frame.limit(0)).count() == 0
 
 
+def test_stages_keep_columns_whose_names_they_use(spark):
+    rows = [(i, text, "a", len(text), 7, 8, "x") for i, text in enumerate(_families(7, 5, 2, (0,)))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, n_chars long, copies int,"
+                                       " n_removed int, _gone string")
+    for stage in (drop_repeated_lines, keep_one_of_each_group, mix_to_weights):
+        docs = stage(spark, docs, "")
+        assert docs.columns == ["doc_id", "text", "source", "n_chars", "copies", "n_removed", "_gone"]
+    left = docs.collect()
+    assert left and all((r.copies, r.n_removed, r._gone) == (7, 8, "x") for r in left)
+
+
 def test_repeated_rows_count_once_in_the_mix(spark):
     texts = _families(5, 6, 1, (0,))
     rows = [(i, text, "a") for i, text in enumerate(texts)]
