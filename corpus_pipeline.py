@@ -33,10 +33,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without repeated lines; documents that had nothing else go."""
+    own = "n_removed of the documents"  # they may have a column of that name
+    docs = docs.withColumnRenamed("n_removed", own)
     lines = remove_repeated_lines(docs)
     left = (F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
     changed = F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
-    return lines.where(left).withColumn("n_chars", changed.cast("long")).select(docs.columns)
+    return lines.where(left).withColumn("n_chars", changed.cast("long")).select(
+        docs.columns).withColumnRenamed(own, "n_removed")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +51,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn(
-        "copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    times = "times taken by the mix"  # the documents may have a column "copies"
+    taken = mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").alias(times))
+    return docs.join(taken, "doc_id").withColumn(
+        times, F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
