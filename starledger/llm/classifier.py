@@ -28,6 +28,8 @@ from starledger.llm.words import MARKS, slices, words_of
 TELLING_WORDS = 256
 METADATA_CLASSES = 128
 ROUNDS = 4
+#: Documents whose views a task holds as matrices at a time.
+BLOCK_ROWS = 1024
 
 
 def _ascii(wanted) -> np.ndarray:
@@ -184,10 +186,10 @@ def taught_by_others(views: DataFrame, weights: dict[str, np.ndarray], n_words:
 
     def teach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = {name: np.zeros(1 + len(w) + len(w) ** 2) for name, w in shared.value.items()}
-        for batch in batches:
-            x = unpacked_views(batch, n_words) if len(batch) else {}
-            said = {name: _logit(rows, shared.value[name]) for name, rows in x.items()}
-            for own, other in (("text", "metadata"), ("metadata", "text")) if x else ():
+        for rows in (batch.iloc[at:at + BLOCK_ROWS] for batch in batches for at in range(0, len(batch), BLOCK_ROWS)):
+            x = unpacked_views(rows, n_words)
+            said = {name: _logit(view, shared.value[name]) for name, view in x.items()}
+            for own, other in (("text", "metadata"), ("metadata", "text")):
                 certain = np.abs(said[other]) > least
                 total[own][0] += certain.sum()
                 total[own][1:] += lesson_of(x[own][certain], said[other][certain] > 0, shared.value[own])
