@@ -192,6 +192,47 @@ def test_mixture_meets_its_targets(spark):
     assert mix_sources(frame.limit(0)).count() == 0
 
 
+def _plain_targets(sizes, weights=(3, 1, 2), total=1.5, most=2):
+    """Targets by handing out what is left until no source is above its limit."""
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weight = {name: weights[i % 3] for i, name in enumerate(names)}
+    left, free, target = total * sum(sizes.values()), set(names), {}
+    while free:
+        level = left / sum(weight[n] for n in free)
+        full = {n for n in free if level * weight[n] > most * sizes[n]}
+        for name in full or free:
+            target[name] = most * sizes[name] if full else level * weight[name]
+        left -= sum(target[n] for n in full)
+        free = free - full if full else set()
+    return target
+
+
+def test_longer_documents_are_drawn_more_often(spark):
+    draw = random.Random(3)
+    docs = [(i, draw.choice(["a", "a", "a", "b", None, "c"]), "w " * int(2 ** draw.uniform(0, 10)))
+            for i in range(6000)]
+    rows = mix_sources(spark.createDataFrame(docs, "doc_id long, source string, text string")).collect()
+    sizes = {}
+    for r in rows:
+        sizes[r.source] = sizes.get(r.source, 0) + r.size
+    for source, target in _plain_targets(sizes).items():
+        own = [r for r in rows if r.source == source]
+        whole = int(target / sizes[source])
+        assert all(math.isclose(r.target, target) for r in own)
+        assert math.isclose(sum(r.size * (whole + r.chance) for r in own), target)
+        assert abs(sum(r.taken for r in own) - target) <= 20
+        by_length = {}
+        for r in own:
+            by_length.setdefault(r.size.bit_length(), []).append(r)
+        chances = [by_length[step][0].chance for step in sorted(by_length)]
+        assert chances == sorted(chances)
+        for alike in by_length.values():  # they come as often as their chance says
+            n, chance = len(alike), alike[0].chance
+            more = sum(r.copies - whole for r in alike)
+            assert abs(more - n * chance) <= 4 * math.sqrt(n * chance * (1 - chance)) + 2
+    assert any(0 < r.chance < 1 for r in rows)
+
+
 def test_stages_keep_columns_whose_names_they_use(spark):
     rows = [(i, text, "a", len(text), 7, 8, "x") for i, text in enumerate(_families(7, 5, 2, (0,)))]
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string, n_chars long, copies int,"
