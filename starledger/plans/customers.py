@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starledger.functions.expressions import money_sum
+from starledger.functions.expressions import amount_sum, money_sum
+from starledger.operators.keys import dense_keys
 from starledger.plans.views import SalesModel
+from starledger.session import ensure_checkpoint_dir
 
 
 def monthly_purchases(model: SalesModel) -> DataFrame:
@@ -34,3 +38,48 @@ def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     cohort = F.max("customers").over(Window.partitionBy("cohort_month"))
     return counted.select("cohort_month", "months_after", "customers",
                           (F.col("customers") / cohort).alias("retention"), "revenue")
+
+
+def share_scores(rated: DataFrame, measures: Sequence[str], best: int = 5) -> DataFrame:
+    """Add ``<measure>_score`` from 1 to ``best`` for each measure (more is better):
+    1 + floor(best * w / n), where w of the n rows have a strictly lower value.
+
+    A score depends only on which of ``best - 1`` values of the sorted column lie
+    below a row's own. Those are found by sorting all measures in one distributed
+    pass; only they reach the driver."""
+    ensure_checkpoint_dir(rated.sparkSession)
+    rated = rated.checkpoint()
+    n = rated.count()
+    values = rated.select(F.posexplode(F.array(*[F.col(m).cast("decimal(38,8)") for m in measures]))
+                          .alias("measure", "value"))
+    places = [[i * n + -(-k * n // best) for k in range(1, best)] for i in range(len(measures))]
+    sorted_values = dense_keys(values, ["measure", "value"], "place")
+    at = {r.place: r.value for r in
+          sorted_values.where(F.col("place").isin(sum(places, []))).collect()} if n else {}
+    for measure, own in zip(measures, places):
+        above = [(F.col(measure) > F.lit(at[place])).cast("int") for place in own if n]
+        rated = rated.withColumn(f"{measure}_score", sum(above, F.lit(1)))
+    return rated
+
+
+def customer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate every known customer who bought by how recently, how often and for how
+    much, each from 1 to 5 (best), to choose whom to keep, win back or reward.
+
+    Customers with equal figures get equal scores. Orders without a date don't
+    count; lines without a price, quantity or discount count as a purchase but add
+    no revenue."""
+    model = SalesModel.open(spark, source_dir)
+    names = model.src.customer_master.select("customer_code", "company_name")
+    bought = (model.dated_orders().where(F.col("order_date").isNotNull())
+              .groupBy("customer_code").agg(F.max(F.to_date("order_date")).alias("last"),
+                                            F.count(F.lit(1)).alias("orders"), amount_sum())
+              .join(names, "customer_code"))
+    # days since a fixed date stand for recency, so that more is better here too
+    rated = share_scores(bought.withColumn("recency", F.unix_date("last")),
+                         ["recency", "orders", "amount"])
+    latest = rated.agg(F.max("recency")).first()[0]
+    return rated.select(
+        "customer_code", "company_name", (F.lit(latest) - F.col("recency")).cast("int").alias("days_since_last"),
+        "orders", F.col("amount").cast("double").alias("revenue"), "recency_score",
+        F.col("orders_score").alias("frequency_score"), F.col("amount_score").alias("revenue_score"))

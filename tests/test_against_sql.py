@@ -8,12 +8,12 @@ import os
 
 import pytest
 
-from starledger.plans import baskets, customers, forecast, quality, reports, star, unify, views
+from starledger.plans import baskets, cleaning, customers, forecast, quality, reports, star, unify, views
 from starledger.plans.sql import available, reference_sql
 from tests.compare import compare_with_sql
 
 QUERIES = {}
-for module in (star, views, reports, forecast, unify, quality, customers, baskets):
+for module in (star, views, reports, forecast, unify, quality, customers, baskets, cleaning):
     for name in available():
         if hasattr(module, name):
             QUERIES[name] = getattr(module, name)
