@@ -9,11 +9,13 @@ large. The lists of all shards are united. A greedy
 search then walks from the shard's medoid towards every vector and, once there,
 goes on from everything within range until nothing new is.
 
-The search finds which vectors belong together. Inside these groups all links
-are then counted exactly, in double precision and in blocks of bounded size.
-An audit compares a sample of vectors with all others, those in small groups
-apart from those in large ones. As long as too few of their links are found, the
-search is repeated with more overlap; at last all vectors are compared.
+Two near vectors can still miss each other between the shards. The search is
+therefore repeated with other centres, each time missing only a part of what was
+missed before, until it joins nothing more. It finds which vectors belong
+together; inside these groups all links are then counted exactly, in double
+precision and in blocks of bounded size. At last an audit compares a sample of
+vectors with all others, those in small groups apart from those in large ones.
+Only if too few of their links are found are all vectors compared.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ from starledger.llm.components import connected_components
 SHARD_ROWS = 2000
 #: At most so many centres, 2 MB at 64 dimensions, go to every task.
 MOST_CENTRES = 4096
+#: Each vector lies in the shards of so many centres.
+OVERLAP = 2
+#: The search is repeated at most so often; each time finds most of what is left.
+MOST_SEARCHES = 10
 BLOCK_ROWS = 2048
 #: A search compares so many numbers at a time.
 BLOCK_VALUES = 1 << 23
@@ -56,22 +62,22 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
             .select("vec_id", "label", F.transform("v", lambda x: x / F.col("length")).alias("v")))
 
 
-def _centres(entries: DataFrame, shard_rows: int, overlap: int) -> dict:
-    """For each label, vectors drawn by their ids, so many that shards with
-    ``overlap`` have about ``shard_rows``; dense regions get their share of them."""
+def _centres(entries: DataFrame, shard_rows: int, search: int) -> dict:
+    """For each label, vectors drawn by their ids, others for each ``search``, so many
+    that shards have about ``shard_rows``; dense regions get their share of them."""
     total = entries.count()
-    wanted = min(MOST_CENTRES, 1 + overlap * total // shard_rows)
+    wanted = min(MOST_CENTRES, 1 + OVERLAP * total // shard_rows)
     share = int((1 << 30) * min(1.0, wanted / max(total, 1)))
-    drawn = entries.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share).limit(2 * MOST_CENTRES)
+    drawn = entries.where(F.pmod(F.xxhash64("id", F.lit(search)), F.lit(1 << 30)) < share).limit(2 * MOST_CENTRES)
     centres: dict = {}
     for row in drawn.select("label", "v").orderBy("id").toLocalIterator():
         centres.setdefault(row["label"], []).append(row["v"])
     return {label: np.array(rows) for label, rows in centres.items()}
 
 
-def _deal(entries: DataFrame, centres: dict, overlap: int) -> DataFrame:
-    """Each entry in the shards of its ``overlap`` nearest centres; ``home`` marks
-    the first. A label without a centre is one shard."""
+def _deal(entries: DataFrame, centres: dict) -> DataFrame:
+    """Each entry in the shards of its nearest centres. A label without a centre is
+    one shard."""
     shared = entries.sparkSession.sparkContext.broadcast(centres)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,13 +85,13 @@ def _deal(entries: DataFrame, centres: dict, overlap: int) -> DataFrame:
             for label, group in batch.groupby("label"):
                 known = shared.value.get(label)
                 if known is None or len(known) == 1:
-                    yield group.assign(shard=0, home=True)
+                    yield group.assign(shard=0)
                     continue
                 near = np.argsort(-np.stack(group["v"].to_list()) @ known.T, axis=1, kind="stable")
-                for place in range(min(overlap, len(known))):
-                    yield group.assign(shard=near[:, place], home=place == 0)
+                for place in range(min(OVERLAP, len(known))):
+                    yield group.assign(shard=near[:, place])
 
-    return entries.mapInPandas(deal, "id long, label long, v array<double>, shard int, home boolean")
+    return entries.mapInPandas(deal, "id long, label long, v array<double>, shard int")
 
 
 def _parts(x: np.ndarray) -> Iterator[np.ndarray]:
@@ -312,39 +318,54 @@ def audit(entries: DataFrame, groups: DataFrame, least: float) -> float:
     return float(shares.min()) if len(shares) else 1.0
 
 
+def find_groups(entries: DataFrame, least: float, shard_rows: int) -> DataFrame:
+    """Rows (id, component) of all entries that searches of the graph link with
+    others. They end with one that joins nothing more."""
+    groups = entries.sparkSession.createDataFrame([], "id long, component long")
+    before = (0, 0)
+    for search in range(MOST_SEARCHES):
+        centres = _centres(entries, shard_rows, search)
+        shards = kept(_deal(entries, centres))
+        links = search_graph(shards, build_graph(shards), least)
+        groups = kept(connected_components(links.union(groups)))
+        # a link between groups, or with a new vector, changes one of these
+        state = tuple(groups.agg(F.count(F.lit(1)), F.count_if(F.col("id") == F.col("component"))).first())
+        one_shard_each = all(len(known) == 1 for known in centres.values())
+        if state == before or one_shard_each:  # another search would be the same
+            break
+        before = state
+    return groups
+
+
 def link_vectors(vectors: DataFrame, least: float = 0.93, recall: float = 0.98,
                  shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``least``.
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the
-    smallest vec_id reachable) and kept (true for that vector) for every row of
-    ``vectors`` (vec_id, embedding, label; ids are unique). Vectors that are null,
+    smallest vec_id reachable) and kept (true for that vector) for every id of
+    ``vectors`` (vec_id, embedding, label). Vectors that are null,
     zero or hold a null or non-finite component, and those without a label, are
-    linked with nothing and kept. The vectors of one label have one length.
+    linked with nothing and kept. Repeated rows count once. If an id stands for
+    different vectors, it gets the most links and the smallest component of them.
+    The vectors of one label have one length.
     """
-    units = kept(unit_vectors(vectors).withColumn("label", F.col("label").cast("long")))
+    units = kept(unit_vectors(vectors).withColumn("label", F.col("label").cast("long")).distinct())
     entries = kept(units.groupBy("label", "v").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
         .select("id", "label", "v", "copies"))
     bare = entries.drop("copies")
-    links = None
-    for overlap in (2, 4, 8, 16):
-        shards = kept(_deal(bare, _centres(bare, shard_rows, overlap), overlap))
-        more = kept(search_graph(shards, build_graph(shards), least))
-        links = more if links is None else links.union(more)
-        groups = connected_components(links)
-        if audit(bare, groups, least) >= recall:
-            break
-    else:
+    groups = find_groups(bare, least, shard_rows)
+    if audit(bare, groups, least) < recall:
         groups = connected_components(compare_all(bare, least))
     grouped = entries.join(groups.withColumnRenamed("component", "group"), "id")
     counted = count_links(grouped.select("group", "id", "v", "copies"), least)
     found = entries.join(groups, "id", "left").join(counted, "id", "left").select(
         "label", "v", F.coalesce("component", "id").alias("component"),
         (F.coalesce("linked", "copies") - 1).alias("n_links"))
-    own = units.join(found, ["label", "v"]).select("vec_id", "n_links", "component")
+    own = units.join(found, ["label", "v"]).groupBy("vec_id").agg(
+        F.max("n_links").alias("n_links"), F.min("component").alias("component"))
     component = F.coalesce("component", "vec_id")
-    return vectors.select("vec_id").join(own, "vec_id", "left").select(
+    return vectors.select("vec_id").distinct().join(own, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
 

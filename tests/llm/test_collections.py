@@ -148,6 +148,26 @@ def test_groups_joined_by_weak_links(spark):
     assert got == expected and {component for _, component in got.values()} == {0}
 
 
+def test_pairs_near_the_limit(spark):
+    draw = np.random.default_rng(5)
+    one, across = draw.normal(size=(2, 5000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    across -= (across * one).sum(axis=1, keepdims=True) * one
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    cosine = draw.uniform(0.92, 0.96, size=(5000, 1))
+    other = cosine * one + np.sqrt(1 - cosine ** 2) * across
+    got, expected = _linked(spark, draw.permutation(np.vstack([one, other])))
+    right = sum(got[i] == expected[i] for i in expected)
+    assert len(got) == 10_000 and right >= 9950, right
+
+
+def test_repeated_vectors_count_once(spark):
+    near, far = [1.0, 0.1], [0.0, 1.0]
+    rows = [(1, near, 0), (1, near, 0), (2, near, 0), (3, far, 0), (3, far, 0), (4, None, 0), (4, None, 0)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
+
+
 def test_lost_small_groups_are_noticed_and_found(spark, monkeypatch):
     draw = np.random.default_rng(3)
     x = np.vstack([np.repeat(draw.normal(size=(1, 32)), 100, axis=0),
