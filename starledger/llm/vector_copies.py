@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from starledger.llm.checkpoints import kept
 from starledger.llm.components import connected_components
 
-SHARD_ROWS = 2000
+SHARD_ROWS = 1000
 #: At most so many centres, 2 MB at 64 dimensions, go to every task.
 MOST_CENTRES = 4096
 #: Each vector lies in the shards of so many centres.
