@@ -5,9 +5,9 @@ least 75 percent of what they have together (the Jaccard similarity). The join
 is exact: words are put in one order, rare ones first, and two matching lines
 must share a word among the first few of each. Only lines with such a word in
 common are compared, after filters on their lengths, on the places of the
-common word and on a 128-bit sketch of their words. Each word flips one bit of the
-sketch, so two sketches never differ in more bits than the sets do in words, and no
-filter drops a match.
+common word and on a sketch of their words, of 128 to 512 bits by the line's length.
+Each word flips one bit of the sketch, so two sketches never differ in more bits than
+the sets do in words, and no filter drops a match.
 
 Lines with equal sets are one entry. Every entry is first compared with the
 earliest ones that have one of its rarest words in common, which settles large
@@ -33,6 +33,8 @@ CLASSES = 1 << 20
 #: So many of an entry's rarest words lead to the earliest entries that have them.
 FIRST_WORDS = 4
 SKETCH_BITS = 128
+#: Sets of more words than this have a sketch of twice the bits, up to its last size.
+WIDER_FROM = (128, 256)
 #: Bits of the table that tells which entries a join can concern, 2 MB.
 SLOTS = 1 << 24
 #: A column name that no table has by chance.
@@ -132,6 +134,46 @@ def _possibly_in(ids: DataFrame, *key: str) -> Column:
     return marked(slot)
 
 
+def _sketches(words: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The sketch of each set: the 128 bits that all have, and for large sets what
+    tells a wider sketch from its narrower one. Folding a sketch's upper half onto the
+    lower one gives the sketch of half the width, so only upper halves are added."""
+    most = SKETCH_BITS << len(WIDER_FROM)
+    bits = np.zeros((len(sizes), most // 64), np.int64)
+    for begin in range(0, len(sizes), 512):
+        a, b = np.searchsorted(owner, (begin, min(begin + 512, len(sizes))))
+        rows = min(512, len(sizes) - begin)
+        odd = np.bincount((owner[a:b] - begin) * most + (words[a:b] % np.uint64(most)).astype(np.int64),
+                          minlength=rows * most).astype(np.uint8) & 1
+        bits[begin:begin + rows] = np.packbits(odd).view(np.int64).reshape(rows, -1)
+    uppers = []
+    while bits.shape[1] > SKETCH_BITS // 64:
+        half = bits.shape[1] // 2
+        uppers.insert(0, bits[:, half:])
+        bits = bits[:, :half] ^ bits[:, half:]
+    lengths = sum(np.where(sizes > least, upper.shape[1], 0)
+                  for least, upper in zip(WIDER_FROM, uppers))
+    more = np.hstack(uppers)
+    ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return bits, pa.ListArray.from_arrays(
+        pa.array(ends), pa.array(more[np.arange(more.shape[1]) < lengths[:, None]], pa.int64()))
+
+
+def _different_bits(a: str, b: str) -> Column:
+    """In how many bits the sketches of two entries differ, at the greatest width
+    that both have."""
+    apart = [F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}")) for half in ("low", "high")]
+    counts = [sum(map(F.bit_count, apart))]
+    begin = 0
+    for _ in WIDER_FROM:
+        upper = [F.get(f"{a}.more", F.lit(at)).bitwiseXOR(F.get(f"{b}.more", F.lit(at)))
+                 for at in range(begin, begin + len(apart))]
+        begin += len(apart)
+        apart = [both.bitwiseXOR(one) for both, one in zip(apart, upper)] + upper
+        counts.append(sum(map(F.bit_count, apart)))
+    return F.coalesce(*reversed(counts))
+
+
 def _rare_words(entries: DataFrame, order, percent: int, most: int | None = None) -> DataFrame:
     """A row for each of an entry's rare words that a matching entry may share with
     it, or for the ``most`` rarest of them, dealt by ``word``. Words that no other
@@ -160,9 +202,7 @@ def _rare_words(entries: DataFrame, order, percent: int, most: int | None = None
                     own = np.bincount(owner[~shared], minlength=part.num_rows)
                     wanted &= place - own[owner] < most
                 chosen = np.flatnonzero(wanted)
-                bits = np.bincount(owner * SKETCH_BITS + (sort % np.uint64(SKETCH_BITS)).astype(
-                    np.int64), minlength=part.num_rows * SKETCH_BITS).astype(np.uint8) & 1
-                sketch = np.packbits(bits).view(np.int64).reshape(part.num_rows, 2)
+                sketch, more = _sketches(sort, owner, n)
                 rows = owner[chosen]
                 size = np.where(settled, -n, n)[rows].astype(np.int64)
                 yield pa.RecordBatch.from_arrays([
@@ -170,29 +210,29 @@ def _rare_words(entries: DataFrame, order, percent: int, most: int | None = None
                     part.column("doc_id").take(pa.array(rows)),
                     part.column("line").take(pa.array(rows)),
                     pa.array(size << 32 | place[chosen]),
-                    pa.array(sketch[rows, 0]), pa.array(sketch[rows, 1])],
-                    names=["word", "doc_id", "line", "at", "low", "high"])
+                    pa.array(sketch[rows, 0]), pa.array(sketch[rows, 1]), more.take(pa.array(rows))],
+                    names=["word", "doc_id", "line", "at", "low", "high", "more"])
 
     return entries.select("doc_id", "line", "words", "settled").mapInArrow(
-        prefix, "word int, doc_id long, line int, at long, low long, high long").repartition("word")
+        prefix, "word int, doc_id long, line int, at long, low long, high long, more array<long>") \
+        .repartition("word")
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
     """Whether entry ``a`` comes before an unsettled entry ``b``, with which it has a word in common,
-    and passes the length, positional and sketch filters."""
+    and passes the length, positional and sketch filters. A matching pair passes at the rarest
+    word it has in common, from which on each side still has all the words that they share."""
     before = (F.col(f"{a}.doc_id") < F.col(f"{b}.doc_id")) | (
         (F.col(f"{a}.doc_id") == F.col(f"{b}.doc_id")) & (F.col(f"{a}.line") < F.col(f"{b}.line")))
     n_a, n_b = (F.shiftright(f"{side}.at", 32) for side in (a, b))
     place_a, place_b = (F.col(f"{side}.at").bitwiseAND(0xFFFFFFFF) for side in (a, b))
     n_a = F.abs(n_a)
-    needed = percent / (100 + percent) * (n_a + n_b)  # words in common
-    most = F.least(place_a, place_b) + F.least(n_a - place_a, n_b - place_b)
-    different = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}")))
-                    for half in ("low", "high"))
+    needed = F.ceil(percent * (n_a + n_b) / (100 + percent))  # words in common
     # The length filter also rules out a settled b. No condition concerns one side
     # alone, so both sides of a join stay the same rows and are shuffled once.
     return (before & (100 * n_a >= percent * n_b) & (100 * n_b >= percent * n_a)
-            & (most + 1e-9 >= needed) & (different <= n_a + n_b - 2 * needed + 1e-9))
+            & (F.least(n_a - place_a, n_b - place_b) >= needed)
+            & (_different_bits(a, b) <= n_a + n_b - 2 * needed))
 
 
 def _matched(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
@@ -235,7 +275,7 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
                                    F.struct(f"{later}.doc_id", f"{later}.line").alias("later"))
 
     fresh = entries.withColumn("settled", F.lit(False))
-    entry = F.struct("doc_id", "line", "at", "low", "high")
+    entry = F.struct("doc_id", "line", "at", "low", "high", "more")
     first = _rare_words(fresh, order, percent, FIRST_WORDS).select(
         entry.alias("entry"), F.min(entry).over(Window.partitionBy("word")).alias("least"))
     settled = kept(_matched(first.where(_may_match("least", "entry", percent)).select(
