@@ -12,3 +12,9 @@ def kept(df: DataFrame) -> DataFrame:
     that later steps neither repeat the work nor depend on a lost executor."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def task_per_core(df: DataFrame) -> DataFrame:
+    """The stored ``df`` in no more partitions than the cluster has cores, without a
+    shuffle. For sums and bit tables of fixed size, of which each task hands one on."""
+    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starledger.llm.checkpoints import kept
+from starledger.llm.checkpoints import kept, task_per_core
 from starledger.llm.words import mix, slices, words_of
 
 #: Words are counted in so many classes; the order needs no exact counts.
@@ -99,7 +99,7 @@ def _rarity_order(entries: DataFrame) -> tuple[np.ndarray, int]:
             total += np.bincount(_packed(batch.column(0))[0] % CLASSES, minlength=CLASSES)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
-    counts = entries.select("words").mapInArrow(count, "counts binary").rdd.map(
+    counts = task_per_core(entries).select("words").mapInArrow(count, "counts binary").rdd.map(
         lambda row: np.frombuffer(row[0], np.int64))
     total = counts.treeReduce(np.add, depth=3) if not entries.isEmpty() else np.zeros(CLASSES)
     order = np.empty(CLASSES, np.uint32)
@@ -120,7 +120,7 @@ def _possibly_in(ids: DataFrame, *key: str) -> Column:
         yield pa.RecordBatch.from_arrays(
             [pa.array([np.packbits(table).tobytes()], pa.binary())], ["marks"])
 
-    tables = ids.select(slot.alias("slot")).mapInArrow(mark, "marks binary").rdd.map(
+    tables = task_per_core(ids).select(slot.alias("slot")).mapInArrow(mark, "marks binary").rdd.map(
         lambda row: np.frombuffer(row[0], np.uint8))
     unite = lambda a, b: a | b
     marks = ids.sparkSession.sparkContext.broadcast(
