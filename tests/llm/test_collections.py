@@ -94,6 +94,21 @@ def test_repeated_lines_equal_brute_force(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_long_lines_at_the_limit_are_compared(spark):
+    draw = random.Random(5)
+    lines = []
+    for n in (100, 129, 250, 257, 400, 900):  # on both sides of each width of a sketch
+        words = [f"w{draw.randrange(10 ** 6)}" for _ in range(n)]
+        for changed in (0, n // 7, n // 7 + 1):
+            lines.append(words[changed:] + [f"x{draw.randrange(10 ** 6)}" for _ in range(changed)])
+        lines += [words[:-(-3 * n // 4)], words[:-(-3 * n // 4) - 1]]
+    sets = [set(line) for line in lines]
+    expected = {(i, 0) for i, s in enumerate(sets)
+                if any(100 * len(s & t) >= 75 * len(s | t) for t in sets[:i])}
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], DOC)
+    assert {tuple(r) for r in repeated_lines(docs).collect()} == expected
+
+
 @pytest.mark.parametrize("shard_rows", [2000, 40])
 def test_linked_vectors_equal_brute_force(spark, shard_rows):
     draw = np.random.default_rng(6)
