@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 from starledger.session import ensure_checkpoint_dir
 from starledger.sources.tables import SourceTables
 
+#: Longer names, by their three-character parts, meet by one part and not by two.
+LONG_NAME = 100
+
 
 @F.pandas_udf(T.StringType())
 def _decomposed(names: pd.Series) -> pd.Series:
@@ -25,45 +28,69 @@ def reduced_name(name: Column) -> Column:
     return F.when(words != "", F.concat(F.lit(" "), words, F.lit(" ")))
 
 
+def _grams(form: str) -> str:
+    """The distinct three-character parts of the column ``form``, as SQL."""
+    return f"array_distinct(transform(sequence(1, length({form}) - 2), i -> substring({form}, i, 3)))"
+
+
 def with_grams(names: DataFrame) -> DataFrame:
     """Add ``grams``, the distinct three-character parts of each ``form``."""
-    return names.withColumn("grams", F.expr(
-        "array_distinct(transform(sequence(1, length(form) - 2), i -> substring(form, i, 3)))"))
+    return names.withColumn("grams", F.expr(_grams("form")))
+
 
+def _meeting_keys(names: DataFrame, frequency: DataFrame, at_least: float) -> DataFrame:
+    """form, its number of grams, a sketch of them, and in a row each the keys of which a
+    similar name has one too.
 
-def _rarest_grams(names: DataFrame, frequency: DataFrame, at_least: float) -> DataFrame:
-    """form, grams and, in a row each, those of its rarest grams of which a similar
-    name must share one: it can lack at most 1 - ``at_least`` of them."""
-    ranked = (names.select("form", "grams", F.explode("grams").alias("gram")).join(frequency, "gram")
-              .groupBy("form").agg(F.first("grams").alias("grams"),
-                                   F.array_sort(F.collect_list(F.struct("names", "gram"))).alias("ranked")))
+    A similar name lacks at most 1 - ``at_least`` of the grams, so two that it shares are
+    among the rarest ones and one more: every two of these are a key. Single grams are keys
+    of names so short that one can be enough, and of those that a long name can match, which
+    would have too many twos. Each gram flips one bit of the sketch, so that two sketches
+    never differ in more bits than the names do in grams."""
+    ranked = (names.select("form", F.explode("grams").alias("gram")).join(frequency, "gram")
+              .groupBy("form").agg(F.array_sort(F.collect_list(F.struct("names", "gram"))).alias("ranked"))
+              .select("form", F.size("ranked").alias("n"), F.col("ranked.gram").alias("grams")))
     # the small amount keeps a rounded-up product from costing a gram
-    needed = F.ceil(F.size("grams") * F.lit(at_least) - 1e-9)
-    prefix = F.slice("ranked", F.lit(1), (F.size("grams") - needed + 1).cast("int"))
-    return ranked.select("form", "grams", F.explode(prefix.getField("gram")).alias("gram"))
+    needed = F.ceil(F.col("n") * F.lit(at_least) - 1e-9).cast("int")
+    rare = ranked.withColumn("needed", needed).select("form", "n", "needed", F.expr(
+        "aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, cast(pmod(xxhash64(gram), 64) as int)))")
+        .alias("sketch"), F.expr("slice(grams, 1, n - needed + 2)").alias("rare"))
+    return rare.select(
+        "form", "n", "sketch",
+        F.explode(F.concat(
+            F.when(F.col("n") <= LONG_NAME, F.expr(
+                "flatten(transform(rare, (a, i) -> transform(slice(rare, i + 2, n), b -> xxhash64(a, b))))"))
+            .otherwise(F.expr("array()")),
+            F.when((F.col("needed") <= 1) | (F.col("n") >= LONG_NAME * at_least - 1), F.expr(
+                "transform(rare, a -> xxhash64(a))")).otherwise(F.expr("array()")))).alias("key"))
 
 
 def similar_names(left: DataFrame, right: DataFrame, at_least: float) -> DataFrame:
     """All pairs (left_form, right_form, similarity) of the distinct ``form`` of both
     sides that share ``at_least`` this part of all their three-character parts.
 
-    Only names that share one of their rarest parts are compared, which loses no
-    pair: parts such as those of a legal form, which most names have, seldom count."""
+    Only names that share two of their rarest parts are compared, which loses no
+    pair: parts such as those of a legal form, which most names have, seldom count.
+    The rows that meet are narrow but many, so neither side is sent whole to all tasks."""
     if not 0 < at_least <= 1:
         raise ValueError("at_least must be above 0 and at most 1")
     left, right = with_grams(left), with_grams(right)
     frequency = left.unionByName(right).select(F.explode("grams").alias("gram")) \
         .groupBy("gram").agg(F.count(F.lit(1)).alias("names"))
-    sides = [_rarest_grams(side, frequency, at_least).withColumnsRenamed(
-        {"form": f"{name}_form", "grams": f"{name}_grams"})
+    sides = [_meeting_keys(side, frequency, at_least).withColumnsRenamed(
+        {"form": f"{name}_form", "n": f"{name}_n", "sketch": f"{name}_sketch"})
         for name, side in (("left", left), ("right", right))]
-    n_left, n_right = F.size("left_grams"), F.size("right_grams")
-    shared = F.size(F.array_intersect("left_grams", "right_grams"))
-    return (sides[0].join(sides[1], "gram")
-            .where(F.least(n_left, n_right) >= at_least * F.greatest(n_left, n_right) - 1e-9)
-            .withColumn("similarity", shared / (n_left + n_right - shared))
-            .where(F.col("similarity") >= at_least)
-            .select("left_form", "right_form", "similarity").distinct())
+    n_left, n_right = F.col("left_n"), F.col("right_n")
+    shared = F.ceil((n_left + n_right) * (at_least / (1 + at_least)) - 1e-9)  # by similar names, at least
+    apart = F.bit_count(F.col("left_sketch").bitwiseXOR(F.col("right_sketch")))
+    pairs = (sides[0].join(sides[1].hint("merge"), "key")
+             .where(F.least(n_left, n_right) >= at_least * F.greatest(n_left, n_right) - 1e-9)
+             .where(apart <= n_left + n_right - 2 * shared)
+             .groupBy("left_form", "right_form").agg(F.first(n_left + n_right).alias("both")))
+    common = F.size(F.array_intersect(F.expr(_grams("left_form")), F.expr(_grams("right_form"))))
+    # needs ``both``, so it is worked out for these pairs only and not for all that meet
+    return (pairs.withColumn("similarity", common / (F.col("both") - common))
+            .where(F.col("similarity") >= at_least).select("left_form", "right_form", "similarity"))
 
 
 def match_customers(spark: SparkSession, source_dir: str, at_least: float = 0.7) -> DataFrame:

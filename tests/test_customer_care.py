@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+import re
 import unicodedata
 
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from starledger.plans.cleaning import clean_order_lines
 from starledger.plans.customer_history import customer_versions, load_customer_versions
 from starledger.plans.customers import customer_scores, share_scores
-from starledger.plans.matching import match_customers
+from starledger.plans.matching import match_customers, similar_names
 from starledger.sources.loads import Load, StoredTables
 from tests.builders import dec, ts, write_sources
 
@@ -101,6 +103,22 @@ def test_companies_match_like_a_plain_comparison(spark, data_dir, tmp_path, at_l
         assert found == expected and found
 
 
+def test_similar_names_are_joined_without_a_broadcast(spark):
+    rng = random.Random(5)
+    made = [" " + "".join(rng.choices("ab c", k=rng.choice((1, 2, 9, 60, 130)))) + " " for _ in range(60)]
+    made += [name[:-3] + "ab " for name in made if len(name) > 5]  # made up, as are the long ones below
+    made += [" " + "".join(rng.choices("abcdefgh", k=n)) + " " for n in (90, 110, 150)]
+    made += [name[:-20] + " " for name in made[-3:]]
+    names = spark.createDataFrame([(name,) for name in sorted(set(made))], "form string")
+    grams = {name: {name[i:i + 3] for i in range(len(name) - 2)} for name in made}
+    for at_least in (0.3, 0.7):
+        pairs = similar_names(names, names, at_least)
+        assert {(r.left_form, r.right_form) for r in pairs.collect()} == {
+            (a, b) for a in made for b in made if len(grams[a] & grams[b]) >= at_least * len(grams[a] | grams[b])}
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"SortMergeJoin \[key#", plan)
+
+
 def test_scores_count_the_strictly_worse(spark):
     for values in ([], [3], [1, 1, 1], [5, 1, 4, 2, 3], [0, 0, 7, 7, 7, 9, 12], list(range(23))):
         rows = spark.createDataFrame([(v, -v) for v in values], "a long, b long")
