@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starledger.functions.expressions import exact_line_total
+from starledger.functions.expressions import amount_sum, exact_line_total
 from starledger.operators.ranking import top_k
 from starledger.plans.reports import kpi_report_of
 from starledger.plans.star import DIMENSION_COLUMNS, StarBuilder, build_fact_order, \
@@ -271,16 +272,23 @@ def sales_dashboard(spark: SparkSession, source_dir: str, year: int | None = Non
     model = SalesModel.open(spark, source_dir)
     cut = dict(year=year, categories=categories, products=products)
     monthly_all = rp.monthly_amounts(model).select("year_month", rp._revenue())
-    monthly_slice = rp.monthly_amounts(model, sliced=True, **cut).select("year_month",
-                                                                         rp._revenue())
-    top = rp._ranked(rp.amounts_by_product_name(model, sliced=True, **cut), "product_name", 10)
-    shares = with_share(rp.amounts_by_category(model, sliced=True, **cut), "amount") \
-        .select("category_name", rp._revenue(), "share")
-    for name, df in (("revenue_by_month_all", monthly_all),
-                     ("revenue_by_month_slice", monthly_slice), ("top_products", top),
-                     ("category_share", shares),
-                     ("filter_options", filter_options(spark, source_dir))):
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    # The slice is joined once and read by its three charts and the KPI row.
+    lines = model.slice(**cut).select("year_month", "category_name", "product_name", "customer_code",
+                                      "amount").persist(StorageLevel.DISK_ONLY)
+    by = lambda column: lines.where(F.col(column).isNotNull()).groupBy(column).agg(amount_sum())
+    monthly_slice = by("year_month").select("year_month", rp._revenue())
+    top = rp._ranked(by("product_name"), "product_name", 10)
+    shares = with_share(by("category_name"), "amount").select("category_name", rp._revenue(), "share")
+    kpis = rp._kpis(model, lines)
+    try:
+        for name, df in (("revenue_by_month_all", monthly_all),
+                         ("revenue_by_month_slice", monthly_slice), ("top_products", top),
+                         ("category_share", shares),
+                         ("filter_options", filter_options(spark, source_dir))):
+            df.write.mode("overwrite").parquet(f"{out}/{name}")
+        kpis = spark.createDataFrame(kpis.collect(), kpis.schema)  # one row
+    finally:
+        lines.unpersist()
     fc.forecast_revenue(spark, source_dir, horizon, method, base, year, categories, products,
                         output_dir=out).collect()
-    return rp.sales_kpis(spark, source_dir, year, categories, products)
+    return kpis

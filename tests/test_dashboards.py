@@ -9,8 +9,10 @@ import os
 import pytest
 
 from starledger.plans import forecast, jobs, reports, unify, views
+from starledger.plans.views import SalesModel
 from starledger.plans.warehouse_views import warehouse_dashboard
 from starledger.sources.csv import csv_scan
+from tests.builders import kpi_fixture
 
 FILTERS = [{}, {"year": 2022, "categories": ["Beverages", "Bakery", "Fruit"]}]
 
@@ -68,3 +70,15 @@ def test_page_of_an_empty_slice(spark, data_dir, scratch_dir):
     for wrong in ({"horizon": 0}, {"method": "guess"}, {"base": "some"}):
         with pytest.raises(ValueError):
             warehouse_dashboard(spark, "nowhere", **wrong)
+
+
+def test_the_dashboard_joins_its_slice_once(spark, tmp_path, monkeypatch):
+    slices = []
+    whole = SalesModel.slice
+    monkeypatch.setattr(SalesModel, "slice", lambda *args, **cut: slices.append(cut) or whole(*args, **cut))
+    stored = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = stored()
+    source = kpi_fixture(spark, str(tmp_path / "source"))
+    row = jobs.sales_dashboard(spark, source, output_dir=str(tmp_path / "page")).first()
+    assert (row.revenue, row.unique_customers, row.top_product) == (250.0, 2, "Apple")
+    assert len(slices) == 1 and stored() == before
