@@ -385,20 +385,22 @@ def unified_lines_by_year(src: SourceTables) -> DataFrame:
     """Dated lines of both systems: ``(year, customer, product_name,
     line_total)`` where ``customer`` identifies a known customer of either
     system (NULL when the line's customer is unknown)."""
-    model = SalesModel(src)
-    known_a = src.customer_master.select("customer_code").withColumn("_known", F.lit(True))
-    a = model.view().where(F.col("year").isNotNull())
-    a = a.join(known_a, "customer_code", "left").select(
-        "year", F.when(F.col("_known"), F.concat(F.lit("A:"), "customer_code")).alias("customer"),
-        "product_name", "line_total")
-    known_b = src.bo_customers.select(F.col("id").alias("customer_id")).distinct() \
-        .withColumn("_known", F.lit(True))
-    orders = src.bo_orders.select("order_id", "customer_id", F.year("order_date").alias("year"))
-    b = back_office_lines(src).join(orders, "order_id", "inner").where(F.col("year").isNotNull())
-    b = b.join(known_b, "customer_id", "left")
-    b = lookup(b, _b_product_names(src), "product_id").select(
-        "year", F.when(F.col("_known"), F.concat(F.lit("B:"), F.col("customer_id").cast("string")))
-        .alias("customer"), "product_name", "line_total")
+    def dated(orders: DataFrame, known: DataFrame, code: str, system: str) -> DataFrame:
+        """Dated orders with their known customer, who is looked up here: there are fewer orders than lines."""
+        orders = orders.select("order_id", code, F.year("order_date").alias("year")).where(F.col("year").isNotNull())
+        return lookup(orders, known.select(code).distinct().withColumn("_known", F.lit(True)), code).select(
+            "order_id", "year", F.when(F.col("_known"), F.concat(F.lit(f"{system}:"), F.col(code).cast("string")))
+            .alias("customer"))
+
+    def sold(lines: DataFrame, orders: DataFrame, names: DataFrame) -> DataFrame:
+        lines = lines.select("order_id", "product_id", "line_total").join(orders, "order_id")
+        return lookup(lines, names, "product_id").select("year", "customer", "product_name", "line_total")
+
+    a = sold(SalesModel(src).lines(), dated(src.order_headers, src.customer_master, "customer_code", "A"),
+             src.product_master.select("product_id", "product_name"))
+    b = sold(back_office_lines(src), dated(
+        src.bo_orders, src.bo_customers.select(F.col("id").alias("customer_id")), "customer_id", "B"),
+        _b_product_names(src))
     return a.unionByName(b)
 
 

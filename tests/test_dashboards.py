@@ -12,6 +12,7 @@ from starledger.plans import forecast, jobs, reports, unify, views
 from starledger.plans.views import SalesModel
 from starledger.plans.warehouse_views import warehouse_dashboard
 from starledger.sources.csv import csv_scan
+from starledger.sources.tables import SourceTables
 from tests.builders import kpi_fixture
 
 FILTERS = [{}, {"year": 2022, "categories": ["Beverages", "Bakery", "Fruit"]}]
@@ -82,3 +83,18 @@ def test_the_dashboard_joins_its_slice_once(spark, tmp_path, monkeypatch):
     row = jobs.sales_dashboard(spark, source, output_dir=str(tmp_path / "page")).first()
     assert (row.revenue, row.unique_customers, row.top_product) == (250.0, 2, "Apple")
     assert len(slices) == 1 and stored() == before
+
+
+def test_customers_are_looked_up_per_order_and_not_per_line(spark, tmp_path):
+    lines = unify.unified_lines_by_year(SourceTables(spark, kpi_fixture(spark, str(tmp_path))))
+
+    def joined(node):
+        """The left columns and the condition of every join."""
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        own = [(children[0].output().mkString(","), node.condition().toString())] if node.nodeName() == "Join" else []
+        return own + [join for child in children for join in joined(child)]
+
+    by_customer = [left for left, on in joined(lines._jdf.queryExecution().optimizedPlan())
+                   if "customer_code" in on or "customer_id" in on]
+    assert len(by_customer) == 2
+    assert not any("product_id" in left for left in by_customer)
