@@ -16,7 +16,8 @@ The header store is partitioned by micro-batch and by a hash bucket of
 the order key. Lines carry the same bucket; each batch collects the set
 of buckets its lines fall in (at most ``buckets`` numbers) and reads only
 those partitions of the store, so a small batch does not scan the whole
-history.
+history. A large batch is joined in more tasks, so that no task's share grows
+with the batch.
 
 Every write goes to a folder named after the micro-batch id and replaces
 it. Structured Streaming re-runs an unfinished batch with the same id and
@@ -116,12 +117,14 @@ class LineHeaderJoin:
     """The stateful per-batch join. ``root`` holds the header store, the
     waiting lines, the monthly partial sums and the output table. With
     ``keep_lines`` off only the monthly partial sums are kept (lines whose
-    header never comes have no month, so they never count)."""
+    header never comes have no month, so they never count). A batch of more than
+    ``rows_per_task`` rows for each shuffle partition is joined in more partitions."""
 
     spark: SparkSession
     root: str
     buckets: int = DEFAULT_BUCKETS
     keep_lines: bool = True
+    rows_per_task: int = 1_000_000
 
     @property
     def output_path(self) -> str:
@@ -172,6 +175,9 @@ class LineHeaderJoin:
             waiting = self._read_or_none(self._path("waiting", batch_id - 1)) \
                 if batch_id > 0 else None
             candidates = lines if waiting is None else lines.unionByName(waiting)
+            tasks = (batch.count() if waiting is None else batch.count() + waiting.count()) // self.rows_per_task
+            if tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions")):
+                candidates = candidates.repartition(tasks, *KEY, "_bucket")
             needed = [row[0] for row in candidates.select("_bucket").distinct().collect()]
             # The declared schema also reads a store without any header yet.
             store = (self.spark.read.schema(self._store_schema()).parquet(f"{self.root}/headers")

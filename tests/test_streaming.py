@@ -154,3 +154,19 @@ def test_a_replaced_extract_is_read_anew(spark, tmp_path):
                                order_headers=[_order(1, "2020-01-10")])
         assert [r.revenue for r in S.stream_revenue_by_month(spark, source).collect()] == [
             float(price)]
+
+
+def test_a_large_batch_is_joined_in_more_tasks(spark, tmp_path):
+    source = write_sources(
+        spark, str(tmp_path / "source"),
+        order_headers=[{"order_id": i, "order_date": ts("2024-01-01"), "entered_at": ts("2024-01-01")}
+                       for i in range(0, 300, 2)],
+        order_lines=[{"order_id": i, "product_id": 1, "unit_price": dec("2"), "quantity": 1,
+                      "discount": dec("0")} for i in range(300)])
+    root = str(tmp_path / "stream")
+    job = S.LineHeaderJoin(spark, root, rows_per_task=20)
+    S.run_line_stream(spark, list(S.source_a_envelopes(spark, source)), root, job=job)
+    assert job.lines().count() == 300
+    assert job.lines().where("order_date is not null").count() == 150
+    parts = list((tmp_path / "stream" / "lines").glob("batch=0*/part-*"))
+    assert len(parts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
