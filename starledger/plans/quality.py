@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.operators.counting import count_equal
 from starledger.plans.unify import back_office_lines
 from starledger.plans.views import SalesModel
 from starledger.sources.tables import SourceTables
@@ -114,9 +115,7 @@ def unified_unmatched_dimension_keys(spark: SparkSession, source_dir: str) -> Da
 
 def repeated_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines extracted more than once, with their number of copies.
-    Grouping treats NULLs as equal; copies are combined map-side, so even
-    a very large group of copies costs one row per task."""
-    lines = SalesModel.open(spark, source_dir).src.order_lines
-    keys = ["order_id", "product_id", "unit_price", "quantity", "discount"]
-    return (lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-                 .where(F.col("copies") >= 2))
+    NULLs count as equal."""
+    lines = SalesModel.open(spark, source_dir).src.order_lines.select(
+        "order_id", "product_id", "unit_price", "quantity", "discount")
+    return count_equal(lines, "copies").where(F.col("copies") >= 2)
