@@ -118,7 +118,8 @@ class LineHeaderJoin:
     waiting lines, the monthly partial sums and the output table. With
     ``keep_lines`` off only the monthly partial sums are kept (lines whose
     header never comes have no month, so they never count). A batch of more than
-    ``rows_per_task`` rows for each shuffle partition is joined in more partitions."""
+    ``rows_per_task`` rows is dealt out by order before the join, to tasks of about so many rows at most.
+    The batch is read again for each step, not cached: cached parts are as large as files."""
 
     spark: SparkSession
     root: str
@@ -161,47 +162,44 @@ class LineHeaderJoin:
                            + LINE_FIELDS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        if self.keep_lines:
+            # Lines given up by an earlier ``finish`` may find their header now.
+            self._write_unmatched(self._no_lines())
+        headers = batch.where(F.col("kind") == "header") \
+            .select(*KEY, *[n for n, _ in HEADER_FIELDS], _bucket(self.buckets))
+        (headers.write.mode("overwrite").partitionBy("_bucket")
+                .parquet(self._path("headers", batch_id)))
+        lines = batch.where(F.col("kind") == "line") \
+            .select(*KEY, *[n for n, _ in LINE_FIELDS], _bucket(self.buckets))
+        waiting = self._read_or_none(self._path("waiting", batch_id - 1)) \
+            if batch_id > 0 else None
+        candidates = lines if waiting is None else lines.unionByName(waiting)
+        rows = batch.count() if waiting is None else batch.count() + waiting.count()
+        if rows > self.rows_per_task:
+            tasks = max(-(-rows // self.rows_per_task), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+            candidates = candidates.repartition(tasks, *KEY, "_bucket")
+        needed = [row[0] for row in candidates.select("_bucket").distinct().collect()]
+        # The declared schema also reads a store without any header yet.
+        store = (self.spark.read.schema(self._store_schema()).parquet(f"{self.root}/headers")
+                 .where((F.col("batch") <= batch_id) & F.col("_bucket").isin(needed))
+                 .drop("batch").withColumn("_found", F.lit(True)))
+        joined = candidates.join(store, [*KEY, "_bucket"], "left").persist()
         try:
+            found = joined.where(F.col("_found").isNotNull()).drop("_found", "_bucket")
             if self.keep_lines:
-                # Lines given up by an earlier ``finish`` may find their header now.
-                self._write_unmatched(self._no_lines())
-            headers = batch.where(F.col("kind") == "header") \
-                .select(*KEY, *[n for n, _ in HEADER_FIELDS], _bucket(self.buckets))
-            (headers.write.mode("overwrite").partitionBy("_bucket")
-                    .parquet(self._path("headers", batch_id)))
-            lines = batch.where(F.col("kind") == "line") \
-                .select(*KEY, *[n for n, _ in LINE_FIELDS], _bucket(self.buckets))
-            waiting = self._read_or_none(self._path("waiting", batch_id - 1)) \
-                if batch_id > 0 else None
-            candidates = lines if waiting is None else lines.unionByName(waiting)
-            tasks = (batch.count() if waiting is None else batch.count() + waiting.count()) // self.rows_per_task
-            if tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions")):
-                candidates = candidates.repartition(tasks, *KEY, "_bucket")
-            needed = [row[0] for row in candidates.select("_bucket").distinct().collect()]
-            # The declared schema also reads a store without any header yet.
-            store = (self.spark.read.schema(self._store_schema()).parquet(f"{self.root}/headers")
-                     .where((F.col("batch") <= batch_id) & F.col("_bucket").isin(needed))
-                     .drop("batch").withColumn("_found", F.lit(True)))
-            joined = candidates.join(store, [*KEY, "_bucket"], "left").persist()
-            try:
-                found = joined.where(F.col("_found").isNotNull()).drop("_found", "_bucket")
-                if self.keep_lines:
-                    found.write.mode("overwrite").parquet(self._path("lines", batch_id))
-                (joined.where(F.col("_found").isNull())
-                       .select(*KEY, *[n for n, _ in LINE_FIELDS], "_bucket")
-                       .write.mode("overwrite").parquet(self._path("waiting", batch_id)))
-                monthly = (found.where(F.col("order_date").isNotNull())
-                           .groupBy("source_system",
-                                    month_start(F.col("order_date")).alias("year_month"))
-                           .agg(F.sum("amount").alias("amount"),
-                                F.sum("line_total").alias("line_total")))
-                monthly.write.mode("overwrite").parquet(self._path("monthly", batch_id))
-                self.spark.range(1).write.mode("overwrite").parquet(self._path("done", batch_id))
-            finally:
-                joined.unpersist()
+                found.write.mode("overwrite").parquet(self._path("lines", batch_id))
+            (joined.where(F.col("_found").isNull())
+                   .select(*KEY, *[n for n, _ in LINE_FIELDS], "_bucket")
+                   .write.mode("overwrite").parquet(self._path("waiting", batch_id)))
+            monthly = (found.where(F.col("order_date").isNotNull())
+                       .groupBy("source_system",
+                                month_start(F.col("order_date")).alias("year_month"))
+                       .agg(F.sum("amount").alias("amount"),
+                            F.sum("line_total").alias("line_total")))
+            monthly.write.mode("overwrite").parquet(self._path("monthly", batch_id))
+            self.spark.range(1).write.mode("overwrite").parquet(self._path("done", batch_id))
         finally:
-            batch.unpersist()
+            joined.unpersist()
 
     def last_batch(self) -> int | None:
         """The newest finished batch; its waiting lines may well be none."""

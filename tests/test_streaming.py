@@ -170,3 +170,13 @@ def test_a_large_batch_is_joined_in_more_tasks(spark, tmp_path):
     assert job.lines().where("order_date is not null").count() == 150
     parts = list((tmp_path / "stream" / "lines").glob("batch=0*/part-*"))
     assert len(parts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_batch_in_one_file_is_dealt_out(spark, tmp_path):
+    source = write_sources(spark, str(tmp_path / "source"), order_headers=[_order(1, "2024-01-01")],
+                           order_lines=[_line(i, "2") for i in range(300)])
+    root = str(tmp_path / "stream")
+    job = S.LineHeaderJoin(spark, root, rows_per_task=200)
+    S.run_line_stream(spark, list(S.source_a_envelopes(spark, source)), root, job=job)
+    assert job.lines().count() == 300
+    assert len(list((tmp_path / "stream" / "waiting").glob("batch=0*/part-*"))) > 2
