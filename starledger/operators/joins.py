@@ -19,6 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.counting import dealt
+
+
 def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column,
            how: str = "left") -> DataFrame:
     """Join ``fact`` to ``dim`` (left by default: a miss gives NULLs and
@@ -40,14 +43,15 @@ def hot_keys(fact: DataFrame, key: str, min_share: float) -> DataFrame:
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame, salts: int = 16,
-                how: str = "left") -> DataFrame:
+                how: str = "left", rows: int | None = None) -> DataFrame:
     """Equi-join on ``key`` that splits the rows of hot keys over ``salts``
     tasks. Fact rows of a hot key get a salt from a hash of the whole row
     (deterministic, so a recomputed task sends each row to the same place);
     the dimension's rows for hot keys are copied once per salt; every other
     key keeps salt 0. ``hot`` lists the hot keys (see :func:`hot_keys`) and
     must be small. For sessions without adaptive skew handling, or when
-    the skew must be split regardless of shuffle statistics."""
+    the skew must be split regardless of shuffle statistics. With ``rows``, the
+    number of fact rows, a large fact is joined in more tasks."""
     flagged = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
     salted_fact = (fact.join(flagged, key, "left")
@@ -59,6 +63,8 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame, salts
                   .withColumn("_salt", F.explode(F.when(F.col("_hot"), all_salts)
                                                  .otherwise(F.array(F.lit(0)))))
                   .drop("_hot"))
+    if rows is not None:
+        salted_fact, salted_dim = (dealt(side, rows, key, "_salt") for side in (salted_fact, salted_dim))
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 

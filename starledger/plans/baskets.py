@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.operators.counting import count_equal
 from starledger.operators.joins import hot_keys, salted_join
 from starledger.operators.ranking import top_k
 from starledger.sources.tables import SourceTables
@@ -16,10 +17,11 @@ HUGE_ORDER = 0.001
 def pair_counts(baskets: DataFrame) -> DataFrame:
     """How many orders hold both products, for all pairs (product_id < companion_id)
     of ``baskets`` (order_id, product_id; no row twice). Each task adds up its own
-    pairs before they are shuffled, so a popular product is never gathered."""
+    pairs before they are shuffled, so a popular product is never gathered. Large tables
+    are joined in more tasks, so that a task's pairs don't grow with them."""
     others = baskets.withColumnRenamed("product_id", "companion_id")
     pairs = salted_join(baskets, others, "order_id", hot_keys(baskets, "order_id", HUGE_ORDER),
-                        how="inner").where(F.col("product_id") < F.col("companion_id"))
+                        how="inner", rows=baskets.count()).where(F.col("product_id") < F.col("companion_id"))
     return pairs.groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together"))
 
 
@@ -29,7 +31,7 @@ def products_bought_together(spark: SparkSession, source_dir: str, n: int = 5) -
     of its lines name a product; ties go to the smaller companion id."""
     src = SourceTables(spark, source_dir)
     products = src.product_master.select("product_id", "product_name")
-    baskets = src.order_lines.select("order_id", "product_id").distinct().join(
+    baskets = count_equal(src.order_lines.select("order_id", "product_id"), "lines").drop("lines").join(
         products.select("product_id"), "product_id", "left_semi")
     pairs = pair_counts(baskets)
     both = pairs.unionByName(pairs.select(F.col("companion_id").alias("product_id"),
