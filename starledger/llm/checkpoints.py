@@ -7,11 +7,25 @@ from pyspark.sql import DataFrame
 from starledger.session import ensure_checkpoint_dir
 
 
+#: Spark's setting that shuffle files go as soon as their query has ended.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def kept(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored where every executor can read it, so
-    that later steps neither repeat the work nor depend on a lost executor."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    that later steps neither repeat the work nor depend on a lost executor.
+    What was shuffled for it is not needed any more and leaves the disks."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(DROP_SHUFFLES, None)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()  # a new query, which the setting concerns
+    finally:
+        if before is None:
+            spark.conf.unset(DROP_SHUFFLES)
+        else:
+            spark.conf.set(DROP_SHUFFLES, before)
 
 
 def task_per_core(df: DataFrame) -> DataFrame:
