@@ -9,8 +9,8 @@ common word and on a sketch of their words, of 128 to 512 bits by the line's len
 Each word flips one bit of the sketch, so two sketches never differ in more bits than
 the sets do in words, and no filter drops a match.
 
-Lines with equal sets are one entry. Every entry is first compared with the
-earliest ones that have one of its rarest words in common, which settles large
+Lines with equal sets are one entry. Every entry is first compared with a few
+earlier ones that have two of its rarest words in common, which settles large
 families of copies with a few comparisons a line; the rest are compared with all
 earlier ones.
 """
@@ -30,12 +30,15 @@ from starledger.llm.words import mix, slices, words_of
 
 #: Words are counted in so many classes; the order needs no exact counts.
 CLASSES = 1 << 20
-#: So many of an entry's rarest words lead to the earliest entries that have them.
-FIRST_WORDS = 4
+#: So many of an entry's rarest words lead, each with the next one, to earlier entries.
+FIRST_WORDS = 12
+#: Of the entries with such a pair of words, the earliest and so many just before are tried.
+NEIGHBOURS = 3
 SKETCH_BITS = 128
 #: Sets of more words than this have a sketch of twice the bits, up to its last size.
 WIDER_FROM = (128, 256)
-#: Bits of the table that tells which entries a join can concern, 2 MB.
+#: Bits of the tables that tell which entries a join can concern and which words
+#: several entries have, 2 MB.
 SLOTS = 1 << 24
 #: A column name that no table has by chance.
 GONE = "numbers of the lines taken out"
@@ -88,23 +91,42 @@ def _packed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words, np.repeat(np.arange(len(column)), np.diff(sizes))
 
 
-def _rarity_order(entries: DataFrame) -> tuple[np.ndarray, int]:
+def _rarity_order(entries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The place of every class of words when ordered by how many entries have
-    them, and how many classes are in one entry at most. Tasks count into arrays
-    of fixed size, which are added up in a tree."""
+    them, and a bit table that holds all words of two entries or more and few others.
+    Tasks count into arrays of fixed size, which are added up in a tree."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES, np.int64)
+        once, twice = np.zeros(SLOTS, bool), np.zeros(SLOTS, bool)
         for batch in batches:
-            total += np.bincount(_packed(batch.column(0))[0] % CLASSES, minlength=CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
-
-    counts = task_per_core(entries).select("words").mapInArrow(count, "counts binary").rdd.map(
-        lambda row: np.frombuffer(row[0], np.int64))
-    total = counts.treeReduce(np.add, depth=3) if not entries.isEmpty() else np.zeros(CLASSES)
+            words = _packed(batch.column(0))[0]
+            total += np.bincount(words % CLASSES, minlength=CLASSES)
+            slots = np.sort(words % SLOTS)
+            twice[slots[1:][slots[1:] == slots[:-1]]] = True
+            twice[slots[once[slots]]] = True
+            once[slots] = True
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([table.tobytes()], pa.binary())
+             for table in (total, np.packbits(once), np.packbits(twice))], ["counts", "once", "twice"])
+
+    def add(a: tuple, b: tuple) -> tuple:
+        return a[0] + b[0], a[1] | b[1], a[2] | b[2] | a[1] & b[1]
+
+    counts = task_per_core(entries).select("words").mapInArrow(
+        count, "counts binary, once binary, twice binary").rdd.map(lambda row: (
+            np.frombuffer(row[0], np.int64), np.frombuffer(row[1], np.uint8), np.frombuffer(row[2], np.uint8)))
+    none = np.zeros(SLOTS // 8, np.uint8)
+    total, _, shared = counts.treeReduce(add, depth=3) if not entries.isEmpty() \
+        else (np.zeros(CLASSES), none, none)
     order = np.empty(CLASSES, np.uint32)
     order[np.argsort(total, kind="stable")] = np.arange(CLASSES)
-    return order, int((total <= 1).sum())
+    return order, shared
+
+
+def _marked(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Whether the bits ``slots`` of a packed table are set."""
+    return (table[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)
 
 
 def _possibly_in(ids: DataFrame, *key: str) -> Column:
@@ -128,8 +150,7 @@ def _possibly_in(ids: DataFrame, *key: str) -> Column:
 
     @F.pandas_udf("boolean")
     def marked(slots: pd.Series) -> pd.Series:
-        at = slots.to_numpy()
-        return pd.Series((marks.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+        return pd.Series(_marked(marks.value, slots.to_numpy()))
 
     return marked(slot)
 
@@ -176,13 +197,14 @@ def _different_bits(a: str, b: str) -> Column:
 
 def _rare_words(entries: DataFrame, order, percent: int, most: int | None = None) -> DataFrame:
     """A row for each of an entry's rare words that a matching entry may share with
-    it, or for the ``most`` rarest of them, dealt by ``word``. Words that no other
-    entry has are left out. ``at`` holds the entry's number of words (below zero if it
-    is ``settled`` and needs no earlier match) in its upper half and the word's place
-    in its lower one. There are many such rows, so they are kept narrow."""
+    it, dealt by ``word``. With ``most``, only for so many of the rarest, and ``word``
+    stands for the word and the next one together. Words that no other entry has are
+    left out. ``at`` holds the entry's number of words (below zero if it is ``settled``
+    and needs no earlier match) in its upper half and the word's place in its lower one.
+    There are many such rows, so they are kept narrow."""
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank, alone = order.value
+        rank, several = order.value
         for batch in batches:
             for begin in range(0, batch.num_rows, 4096):
                 part = batch.slice(begin, 4096)
@@ -196,17 +218,20 @@ def _rare_words(entries: DataFrame, order, percent: int, most: int | None = None
                 n = np.bincount(owner, minlength=part.num_rows)
                 settled = part.column("settled").to_numpy(zero_copy_only=False)
                 place = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
-                shared = (sort >> np.uint64(32) & np.uint64(CLASSES - 1)) >= alone
-                wanted = shared & (place <= (n - -(-percent * n // 100))[owner])
+                chosen = np.flatnonzero(place <= (n - -(-percent * n // 100))[owner])
+                chosen = chosen[_marked(several, (sort[chosen] % np.uint64(SLOTS)).astype(np.int64))]
+                word = sort[chosen] & np.uint64(0xFFFFFFFF)
                 if most is not None:
-                    own = np.bincount(owner[~shared], minlength=part.num_rows)
-                    wanted &= place - own[owner] < most
-                chosen = np.flatnonzero(wanted)
+                    here = owner[chosen]
+                    followed = np.append(here[1:] == here[:-1], False)
+                    word = mix(word << np.uint64(32) | np.where(followed, np.roll(word, -1), word))
+                    first = np.arange(len(here)) - np.searchsorted(here, here) < most
+                    chosen, word = chosen[first], word[first]
                 sketch, more = _sketches(sort, owner, n)
                 rows = owner[chosen]
                 size = np.where(settled, -n, n)[rows].astype(np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(sort[chosen].astype(np.uint32).view(np.int32)),
+                    pa.array(word.astype(np.uint32).view(np.int32)),
                     part.column("doc_id").take(pa.array(rows)),
                     part.column("line").take(pa.array(rows)),
                     pa.array(size << 32 | place[chosen]),
@@ -235,6 +260,24 @@ def _may_match(a: str, b: str, percent: int) -> Column:
             & (_different_bits(a, b) <= n_a + n_b - 2 * needed))
 
 
+def _pair(earlier: str, later: str) -> tuple[Column, Column]:
+    return (F.struct(f"{earlier}.doc_id", f"{earlier}.line").alias("earlier"),
+            F.struct(f"{later}.doc_id", f"{later}.line").alias("later"))
+
+
+def _likely_pairs(entries: DataFrame, order, percent: int) -> DataFrame:
+    """Pairs (earlier, later) that have two of their rarest words in common and may
+    match. Their number grows with the entries, however many have the same words."""
+    entry = F.struct("doc_id", "line", "at", "low", "high", "more")
+    by_age = Window.partitionBy("word").orderBy("doc_id", "line")
+    tried = [F.first(entry).over(by_age), *(F.lag(entry, back).over(by_age)
+                                            for back in range(1, NEIGHBOURS + 1))]
+    return _rare_words(entries, order, percent, FIRST_WORDS).select(
+        entry.alias("entry"), F.array(tried).alias("tried")).where(F.col("tried")[1].isNotNull()) \
+        .select("entry", F.explode("tried").alias("other")) \
+        .where(_may_match("other", "entry", percent)).select(*_pair("other", "entry")).distinct()
+
+
 def _matched(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
     """The later entries (id) of those pairs (earlier, later) that match."""
 
@@ -271,15 +314,10 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.min(F.struct("doc_id", "line")).alias("first"), F.first("words").alias("words"))
         .select("sum", "mixed", "first.doc_id", "first.line", "words"))
     order = docs.sparkSession.sparkContext.broadcast(_rarity_order(entries))
-    pair = lambda earlier, later: (F.struct(f"{earlier}.doc_id", f"{earlier}.line").alias("earlier"),
-                                   F.struct(f"{later}.doc_id", f"{later}.line").alias("later"))
 
     fresh = entries.withColumn("settled", F.lit(False))
-    entry = F.struct("doc_id", "line", "at", "low", "high", "more")
-    first = _rare_words(fresh, order, percent, FIRST_WORDS).select(
-        entry.alias("entry"), F.min(entry).over(Window.partitionBy("word")).alias("least"))
-    settled = kept(_matched(first.where(_may_match("least", "entry", percent)).select(
-        *pair("least", "entry")).distinct(), entries, percent).select("id.doc_id", "id.line"))
+    settled = kept(_matched(_likely_pairs(fresh, order, percent), entries, percent).select(
+        "id.doc_id", "id.line"))
 
     in_doubt = _possibly_in(settled, "doc_id", "line")
     marked = fresh.where(~in_doubt).unionByName(fresh.drop("settled").where(in_doubt).join(
@@ -289,7 +327,7 @@ def repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     # Both sides are the same rows, so that they are shuffled once.
     met = rare.alias("b").join(rare.alias("a"), F.col("a.word") == F.col("b.word"))
     more = _matched(met.where(_may_match("a", "b", percent)).select(
-        *pair("a", "b")).distinct(), entries, percent).select("id.doc_id", "id.line")
+        *_pair("a", "b")).distinct(), entries, percent).select("id.doc_id", "id.line")
 
     matched = settled.union(more).withColumn("matched", F.lit(True))
     fate = entries.drop("words").join(matched, ["doc_id", "line"], "left").select(

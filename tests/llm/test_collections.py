@@ -16,6 +16,7 @@ from corpus_pipeline import drop_repeated_lines, keep_one_of_each_group, mix_to_
 from starledger.llm import vector_copies
 from starledger.llm.classifier import both_views, fit_quality, keep_good, lesson_of, score_quality, \
     taught_by_others, unpacked_views
+from starledger.llm import line_copies
 from starledger.llm.line_copies import remove_repeated_lines, repeated_lines
 from starledger.llm.mixture import mix_sources
 from starledger.llm.near_copies import link_copies
@@ -94,6 +95,27 @@ def test_repeated_lines_equal_brute_force(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_large_families_of_lines_need_few_comparisons(spark, monkeypatch):
+    """Other lines come first with each of the rare words that the family shares."""
+    groups = [" ".join(f"g{i}x{k}" for k in range(4)) for i in range(6)]
+    others = [f"{rare} {group}" for rare, group in zip("abcdef", groups)]
+    shared = " ".join(f"w{k}" for k in range(14))
+    common = f"a b c d e f {shared}"
+    filler = [" ".join([shared, *groups, *(f"f{i}x{k}" for k in range(38))]) for i in range(80)]
+    family = [f"{common} own{i}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(others + filler + family)), DOC)
+    compared = []
+    matched = line_copies._matched
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return matched(pairs, *rest)
+
+    monkeypatch.setattr(line_copies, "_matched", counted)
+    assert repeated_lines(docs).count() == 59
+    assert sum(compared) < 10 * 60
+
+
 def test_long_lines_at_the_limit_are_compared(spark):
     draw = random.Random(5)
     lines = []
