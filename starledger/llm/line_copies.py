@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starledger.llm.checkpoints import kept, task_per_core
+from starledger.llm.checkpoints import added_up, kept, task_per_core
 from starledger.llm.words import mix, slices, words_of
 
 #: Words are counted in so many classes; the order needs no exact counts.
@@ -111,14 +111,16 @@ def _rarity_order(entries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
              for table in (total, np.packbits(once), np.packbits(twice))], ["counts", "once", "twice"])
 
     def add(a: tuple, b: tuple) -> tuple:
-        return a[0] + b[0], a[1] | b[1], a[2] | b[2] | a[1] & b[1]
-
-    counts = task_per_core(entries).select("words").mapInArrow(
-        count, "counts binary, once binary, twice binary").rdd.map(lambda row: (
-            np.frombuffer(row[0], np.int64), np.frombuffer(row[1], np.uint8), np.frombuffer(row[2], np.uint8)))
-    none = np.zeros(SLOTS // 8, np.uint8)
-    total, _, shared = counts.treeReduce(add, depth=3) if not entries.isEmpty() \
-        else (np.zeros(CLASSES), none, none)
+        (total_a, once_a, twice_a), (total_b, once_b, twice_b) = map(tables_of, (a, b))
+        return tuple(table.tobytes() for table in (
+            total_a + total_b, once_a | once_b, twice_a | twice_b | once_a & once_b))
+
+    def tables_of(row: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return np.frombuffer(row[0], np.int64), np.frombuffer(row[1], np.uint8), np.frombuffer(row[2], np.uint8)
+
+    counts = added_up(task_per_core(entries).select("words").mapInArrow(
+        count, "counts binary, once binary, twice binary"), add)
+    total, _, shared = tables_of(counts or (bytes(8 * CLASSES), bytes(SLOTS // 8), bytes(SLOTS // 8)))
     order = np.empty(CLASSES, np.uint32)
     order[np.argsort(total, kind="stable")] = np.arange(CLASSES)
     return order, shared
@@ -142,11 +144,12 @@ def _possibly_in(ids: DataFrame, *key: str) -> Column:
         yield pa.RecordBatch.from_arrays(
             [pa.array([np.packbits(table).tobytes()], pa.binary())], ["marks"])
 
-    tables = task_per_core(ids).select(slot.alias("slot")).mapInArrow(mark, "marks binary").rdd.map(
-        lambda row: np.frombuffer(row[0], np.uint8))
-    unite = lambda a, b: a | b
+    def unite(a: tuple, b: tuple) -> tuple:
+        return ((np.frombuffer(a[0], np.uint8) | np.frombuffer(b[0], np.uint8)).tobytes(),)
+
+    united = added_up(task_per_core(ids).select(slot.alias("slot")).mapInArrow(mark, "marks binary"), unite)
     marks = ids.sparkSession.sparkContext.broadcast(
-        tables.treeAggregate(np.zeros(SLOTS // 8, np.uint8), unite, unite, depth=3))
+        np.frombuffer(united[0] if united else bytes(SLOTS // 8), np.uint8))
 
     @F.pandas_udf("boolean")
     def marked(slots: pd.Series) -> pd.Series:

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+#: Arrays of eight bytes for each byte of a slice are held at a time.
+SLICE_BYTES = 1 << 18
 BREAKS = np.zeros(256, bool)
 BREAKS[[0x20, 9, 10, 11, 12, 13]] = True
 BYTES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -47,7 +48,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that a slice's texts have about a megabyte; a longer text
+    """Cut a batch so that a slice's texts have about ``SLICE_BYTES``; a longer text
     is a slice of its own."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     begin = size = 0
