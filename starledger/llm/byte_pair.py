@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -214,6 +215,7 @@ def encode(docs: DataFrame, rank_path: str, text: str = "text", into: str = "tok
         for batch in batches:
             for part in encoder.encode(batch):
                 yield pd.Series(part, dtype=object)
+        pa.default_memory_pool().release_unused()  # later steps run in the same worker
 
     return docs.withColumn(into, encoded(F.coalesce(F.col(f"`{text}`"), F.lit(""))))
 
@@ -231,6 +233,7 @@ def decode(tokens: DataFrame, rank_path: str, ids: str = "token_ids",
             for begin in range(0, len(batch), 500):
                 yield pd.Series([b"".join(map(token, np.frombuffer(packed, "<u4").tolist()))
                                  for packed in batch.iloc[begin:begin + 500]], dtype=object)
+        pa.default_memory_pool().release_unused()
 
     return tokens.withColumn(into, decoded(F.coalesce(F.col(f"`{ids}`"), F.lit(b""))))
 

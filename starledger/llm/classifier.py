@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm.checkpoints import kept, task_per_core
+from starledger.llm.checkpoints import added_up, kept, task_per_core
 from starledger.llm.words import MARKS, slices, words_of
 
 TELLING_WORDS = 256
@@ -195,10 +195,11 @@ def taught_by_others(views: DataFrame, weights: dict[str, np.ndarray], n_words:
                 total[own][1:] += lesson_of(x[own][certain], said[other][certain] > 0, shared.value[own])
         yield pd.DataFrame({name: [sums.tobytes()] for name, sums in total.items()})
 
-    sums = task_per_core(views).mapInPandas(teach, "text binary, metadata binary").rdd.map(
-        lambda row: np.concatenate([np.frombuffer(row.text), np.frombuffer(row.metadata)]))
-    text, metadata = np.split(sums.treeReduce(np.add, depth=3), [1 + len(weights["text"]) * (1 + len(weights["text"]))])
-    return {"text": text, "metadata": metadata}
+    def add(a: tuple, b: tuple) -> tuple:
+        return tuple((np.frombuffer(x) + np.frombuffer(y)).tobytes() for x, y in zip(a, b))
+
+    sums = added_up(task_per_core(views).mapInPandas(teach, "text binary, metadata binary"), add)
+    return {name: np.frombuffer(total) for name, total in zip(("text", "metadata"), sums)}
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = 12_000,
